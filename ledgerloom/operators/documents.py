@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KEY = "_id"
 
@@ -41,3 +42,16 @@ def trade_lines(buckets: DataFrame, extra: list[str] | None = None) -> DataFrame
     keep = [KEY, "account_id"] + list(extra or [])
     lines = unnest(distinct_documents(buckets.select(*keep, "transactions")), "transactions", keep)
     return lines.select(*keep, "_list_idx", *[F.col(f"_element.{f}").alias(f) for f in TRADE_FIELDS])
+
+
+def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """1-based position of each row of a globally sorted DataFrame, computed in parallel.
+
+    A window without partitioning would pull every row into one task; instead
+    each partition is numbered locally and offset by the sizes of the
+    partitions before it (``zipWithIndex`` counts those in one extra pass).
+    """
+    spark = ordered.sparkSession
+    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
+    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
+    return spark.createDataFrame(indexed, schema)
