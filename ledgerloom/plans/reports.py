@@ -28,7 +28,14 @@ TOP_N = 10
 
 def clean_trades_from(buckets: DataFrame) -> DataFrame:
     """Typed trade lines with a positive volume and a lower-cased side."""
-    lines = trade_lines(buckets)
+    return clean_lines(trade_lines(buckets))
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Clean trade lines; a price sent as a JSON number (``price__v_double``) counts by its value."""
+    price = parse_decimal("price")
+    if "price__v_double" in lines.columns:
+        price = F.coalesce(price, F.col("price__v_double"))
     return lines.where(F.col("amount") > 0).select(
         "_id",
         "_list_idx",
@@ -37,7 +44,7 @@ def clean_trades_from(buckets: DataFrame) -> DataFrame:
         F.lower("transaction_code").alias("type"),
         F.col("symbol").alias("stock"),
         F.col("amount").alias("volume"),
-        parse_decimal("price").alias("unit_price"),
+        price.alias("unit_price"),
         parse_decimal("total").alias("total_value"),
     )
 
