@@ -33,15 +33,20 @@ def unnest(df: DataFrame, array_col: str, keep: list[str | Column], idx: str = "
 TRADE_FIELDS = ["date", "amount", "transaction_code", "symbol", "price", "total"]
 
 
-def trade_lines(buckets: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def trade_lines(buckets: DataFrame, fields: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
     """Trade lines of distinct bucket documents.
 
-    Columns: ``_id``, ``_list_idx``, ``account_id`` (the bucket's), the six
-    trade fields as sent, plus any ``extra`` bucket columns.
+    Columns: ``_id``, ``_list_idx``, ``account_id`` (the bucket's), the trade
+    ``fields`` as sent (all six by default), plus any ``extra`` bucket columns.
+    The trades are cut down to ``fields`` before documents are de-duplicated,
+    so the shuffle on ``_id`` carries only what the caller uses.
     """
+    fields = list(fields or TRADE_FIELDS)
     keep = [KEY, "account_id"] + list(extra or [])
-    lines = unnest(distinct_documents(buckets.select(*keep, "transactions")), "transactions", keep)
-    return lines.select(*keep, "_list_idx", *[F.col(f"_element.{f}").alias(f) for f in TRADE_FIELDS])
+    trades = F.transform("transactions", lambda t: F.struct(*[t[f].alias(f) for f in fields]))
+    docs = distinct_documents(buckets.select(*keep, trades.alias("transactions")))
+    lines = unnest(docs, "transactions", keep)
+    return lines.select(*keep, "_list_idx", *[F.col(f"_element.{f}").alias(f) for f in fields])
 
 
 def number_rows(ordered: DataFrame, name: str) -> DataFrame:

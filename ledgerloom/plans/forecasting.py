@@ -53,7 +53,7 @@ WHERE (SELECT max(ds) FROM d) IS NOT NULL
 
 def symbol_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forecast per stock symbol with at least two observed days."""
-    lines = trade_lines(read_table(spark, data_dir, "trade_buckets")).where(
+    lines = trade_lines(read_table(spark, data_dir, "trade_buckets"), ["date", "symbol"]).where(
         F.col("date").isNotNull() & F.col("symbol").isNotNull()
     )
     series = lines.groupBy("symbol", utc_date("date").alias("ds")).agg(F.count(F.lit(1)).alias("y"))

@@ -26,14 +26,25 @@ TOP_N = 10
 # --------------------------------------------------------------------------- trades
 
 
-def clean_trades_from(buckets: DataFrame) -> DataFrame:
+# Trade fields each report needs; trades are cut down to these before the shuffle.
+CLEAN_FIELDS = ["date", "amount", "transaction_code", "symbol", "price", "total"]
+VOLUME_FIELDS = ["date", "amount", "transaction_code", "symbol"]
+
+
+def clean_trades_from(buckets: DataFrame, fields: list[str] = CLEAN_FIELDS) -> DataFrame:
     """Typed trade lines with a positive volume and a lower-cased side."""
-    return clean_lines(trade_lines(buckets))
+    return clean_lines(trade_lines(buckets, fields))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Clean trade lines; a price sent as a JSON number (``price__v_double``) counts by its value."""
-    price = parse_decimal("price")
+    """Clean trade lines; a price sent as a JSON number (``price__v_double``) counts by its value.
+
+    Fields the lines do not carry come out NULL.
+    """
+    def text(name: str):
+        return F.col(name) if name in lines.columns else F.lit(None).cast("string")
+
+    price = parse_decimal(text("price"))
     if "price__v_double" in lines.columns:
         price = F.coalesce(price, F.col("price__v_double"))
     return lines.where(F.col("amount") > 0).select(
@@ -45,7 +56,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         F.col("symbol").alias("stock"),
         F.col("amount").alias("volume"),
         price.alias("unit_price"),
-        parse_decimal("total").alias("total_value"),
+        parse_decimal(text("total")).alias("total_value"),
     )
 
 
@@ -74,8 +85,8 @@ def summarise_trades(clean: DataFrame, period: str = "transaction_date") -> Data
     )
 
 
-def daily_stock_summary_from(buckets: DataFrame) -> DataFrame:
-    return summarise_trades(clean_trades_from(buckets))
+def daily_stock_summary_from(buckets: DataFrame, fields: list[str] = CLEAN_FIELDS) -> DataFrame:
+    return summarise_trades(clean_trades_from(buckets, fields))
 
 
 def daily_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +131,7 @@ def top_n(df: DataFrame, measure: str, key: str, n: int = TOP_N) -> DataFrame:
 
 
 def top_stocks_from(buckets: DataFrame, side: str, n: int = TOP_N) -> DataFrame:
-    ranked = top_n(volume_by_stock(daily_stock_summary_from(buckets), side), "total_volume", "stock", n)
+    ranked = top_n(volume_by_stock(daily_stock_summary_from(buckets, VOLUME_FIELDS), side), "total_volume", "stock", n)
     return ranked.select("rank", "stock", "total_volume", compact_label("total_volume").alias("label"))
 
 
@@ -148,7 +159,7 @@ TOP_BOUGHT_STOCKS_SQL = _top_stocks_sql("buy")
 
 def stock_volume_by_side_from(buckets: DataFrame) -> DataFrame:
     return (
-        daily_stock_summary_from(buckets)
+        daily_stock_summary_from(buckets, VOLUME_FIELDS)
         .groupBy("stock", "type")
         .agg(
             F.sum("total_volume").cast("bigint").alias("total_volume"),
@@ -181,7 +192,7 @@ SELECT stock, type, total_volume, {label_sql('total_volume')} AS label FROM by_s
 
 def daily_trade_counts_from(buckets: DataFrame) -> DataFrame:
     """Trades per UTC day, every line counted; days without trades are absent."""
-    lines = trade_lines(buckets).where(F.col("date").isNotNull())
+    lines = trade_lines(buckets, ["date"]).where(F.col("date").isNotNull())
     return lines.groupBy(utc_date("date").alias("ds")).agg(F.count(F.lit(1)).alias("y"))
 
 

@@ -29,7 +29,7 @@ def distinct_estimate(col: str):
 
 
 def approx_symbol_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = trade_lines(read_table(spark, data_dir, "trade_buckets")).where(F.col("symbol").isNotNull())
+    lines = trade_lines(read_table(spark, data_dir, "trade_buckets"), ["symbol"]).where(F.col("symbol").isNotNull())
     return lines.groupBy("symbol").agg(distinct_estimate("account_id").alias("accounts_estimate"))
 
 
@@ -40,7 +40,7 @@ SELECT symbol, count(DISTINCT account_id) AS accounts FROM lines WHERE symbol IS
 
 
 def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = trade_lines(read_table(spark, data_dir, "trade_buckets")).where(F.col("date").isNotNull())
+    lines = trade_lines(read_table(spark, data_dir, "trade_buckets"), ["date"]).where(F.col("date").isNotNull())
     return lines.groupBy(utc_date("date").alias("ds")).agg(distinct_estimate("account_id").alias("accounts_estimate"))
 
 
@@ -51,7 +51,8 @@ FROM lines WHERE date IS NOT NULL GROUP BY ds
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_trades_from(read_table(spark, data_dir, "trade_buckets")).where(
+    fields = ["date", "amount", "transaction_code", "symbol", "price"]
+    clean = clean_trades_from(read_table(spark, data_dir, "trade_buckets"), fields).where(
         F.col("stock").isNotNull() & F.col("type").isNotNull() & F.col("unit_price").isNotNull()
     )
     q = F.percentile_approx("unit_price", [0.5, 0.95], QUANTILE_ACCURACY)
@@ -76,7 +77,7 @@ def approx_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     With one counter per symbol the hash aggregate is already a single pass
     with map-side combining, and its counts carry no error at all.
     """
-    lines = trade_lines(read_table(spark, data_dir, "trade_buckets")).where(F.col("symbol").isNotNull())
+    lines = trade_lines(read_table(spark, data_dir, "trade_buckets"), ["symbol"]).where(F.col("symbol").isNotNull())
     counts = lines.groupBy("symbol").agg(F.count(F.lit(1)).alias("count_estimate"))
     return top_n(counts, "count_estimate", "symbol").select("rank", "symbol", "count_estimate")
 
