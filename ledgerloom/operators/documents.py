@@ -39,11 +39,17 @@ def trade_lines(buckets: DataFrame, fields: list[str] | None = None, extra: list
     Columns: ``_id``, ``_list_idx``, ``account_id`` (the bucket's), the trade
     ``fields`` as sent (all six by default), plus any ``extra`` bucket columns.
     The trades are cut down to ``fields`` before documents are de-duplicated,
-    so the shuffle on ``_id`` carries only what the caller uses.
+    so the shuffle on ``_id`` carries only what the caller uses; the cut is
+    built from ``transactions.<field>`` projections, which the optimizer
+    prunes down to the Parquet scan. (A NULL element then reads as a trade
+    whose fields are all NULL, which is how a trade line reports it anyway.)
     """
     fields = list(fields or TRADE_FIELDS)
     keep = [KEY, "account_id"] + list(extra or [])
-    trades = F.transform("transactions", lambda t: F.struct(*[t[f].alias(f) for f in fields]))
+    if fields == TRADE_FIELDS:
+        trades = F.col("transactions")
+    else:
+        trades = F.arrays_zip(*[F.col(f"transactions.{f}").alias(f) for f in fields])
     docs = distinct_documents(buckets.select(*keep, trades.alias("transactions")))
     lines = unnest(docs, "transactions", keep)
     return lines.select(*keep, "_list_idx", *[F.col(f"_element.{f}").alias(f) for f in fields])

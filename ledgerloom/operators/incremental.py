@@ -91,12 +91,17 @@ class CursorState:
         return self.last_value(), ([] if keys is None else sorted(r[0] for r in keys.collect()))
 
     def select_new(self, docs: DataFrame, dedupe: bool = True, end_value: Any = None) -> DataFrame:
-        """Documents past the saved position (or the initial value on a first run)."""
-        if dedupe:
-            docs = distinct_documents(docs)
+        """Documents past the saved position (or the initial value on a first run).
+
+        The cursor predicate is applied before repeated rows are collapsed, so
+        it reaches the Parquet scan; copies of a document share its cursor, so
+        the order does not change the result.
+        """
         last = self.last_value()
         start = self.initial_value if last is None else last
         batch = cursor_range(docs, self.cursor, self.rising, start, end_value)
+        if dedupe:
+            batch = distinct_documents(batch)
         keys = self.boundary_keys() if (last is not None and self.boundary) else None
         if keys is not None:
             on_boundary = (batch[self.key] == keys[self.key]) & (batch[self.cursor] == F.lit(last))

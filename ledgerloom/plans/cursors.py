@@ -96,7 +96,7 @@ SELECT DISTINCT ON (_id) _id, movie_id, date FROM comment_docs WHERE date <= TIM
 
 def backfill(state: CursorState, docs: DataFrame, initial_value: Any, end_value: Any) -> DataFrame:
     """Documents in ``[initial_value, end_value)``; reads no state and saves none."""
-    return cursor_range(distinct_documents(docs), state.cursor, state.rising, initial_value, end_value)
+    return distinct_documents(cursor_range(docs, state.cursor, state.rising, initial_value, end_value))
 
 
 def backfill_comments_window(
@@ -117,7 +117,7 @@ def cursor_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next cursor value of each example collection after a full load, and the keys on it."""
     rows = []
     for collection, (docs, cursor) in cursor_sources(spark, data_dir).items():
-        batch = cursor_range(distinct_documents(docs.select("_id", cursor)), cursor)
+        batch = distinct_documents(cursor_range(docs.select("_id", cursor), cursor))
         value, keys = next_state(batch, cursor)
         ids = [] if keys is None else sorted(r[0] for r in keys.collect())
         rows.append((collection, value, ids))
@@ -176,7 +176,7 @@ def filtered_projection_scan(spark: SparkSession, data_dir: str, movie_id: str |
         movie_id = most_commented_movie(comments)
     caller_filter = (F.col("movie_id") == F.lit(movie_id)) & (F.col("date") < F.lit(SCAN_FILTER_BEFORE))
     projection = ["name"]
-    scanned = cursor_range(distinct_documents(comments), "date", True, BACKFILL_START).where(caller_filter)
+    scanned = distinct_documents(cursor_range(comments, "date", True, BACKFILL_START).where(caller_filter))
     return scanned.select("_id", "date", *[c for c in projection if c not in ("_id", "date")])
 
 
@@ -197,7 +197,8 @@ def cursor_ordered_limited_scan(
     can resume from the last row it returned. The limit is the feature here,
     planned as a per-task top-n merge.
     """
-    docs = cursor_range(distinct_documents(read_table(spark, data_dir, "comment_docs").select("_id", "date")), "date", True, last_value)
+    comments = read_table(spark, data_dir, "comment_docs").select("_id", "date")
+    docs = distinct_documents(cursor_range(comments, "date", True, last_value))
     order = [F.col("date").asc(), F.col("_id").asc()]
     cap = limit_value(n)
     if cap:
