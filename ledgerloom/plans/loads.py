@@ -138,6 +138,30 @@ UNION ALL SELECT 'transactions__transactions', coalesce(sum(len(transactions)),
 """
 
 
+def lineage_problems(store: TableStore, root: str, children: list[str]) -> DataFrame:
+    """Child rows whose parent or root row is missing from the root table."""
+    roots = store.read(root).select(F.col("_row_id").alias("_key"))
+    parts = []
+    for name in children:
+        child = store.read(name)
+        for column, problem in (("_parent_id", "missing_parent"), ("_root_id", "missing_root")):
+            lost = child.join(roots, child[column] == roots["_key"], "left_anti")
+            parts.append(lost.select(F.lit(name).alias("table_name"), "_row_id", F.lit(problem).alias("problem")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both collections, then list child rows that lost their parent (expected: none)."""
+    store = TableStore(spark, run_dir(spark, "load_lineage_check"))
+    load_documents_into(store, read_table(spark, data_dir, "account_docs"), read_table(spark, data_dir, "trade_buckets"))
+    return lineage_problems(store, "accounts", ["accounts__products"]).unionByName(
+        lineage_problems(store, "transactions", ["transactions__transactions"])
+    )
+
+
 def replace_load(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """Replace the accounts tables with the account documents of one export batch.
 

@@ -142,3 +142,14 @@ def test_rebuild_restores_documents(spark, sf001):
     rebuilt = rebuilt.withColumn("transactions", F.coalesce("transactions", F.array().cast(original.schema["transactions"].dataType)))
     assert rebuilt.exceptAll(original.select(*rebuilt.columns)).count() == 0
     assert original.count() == rebuilt.count()
+
+
+def test_lineage_check_is_empty_after_load_and_finds_orphans(spark, sf001):
+    assert loads.load_lineage_check(spark, sf001).count() == 0
+    store = TableStore(spark, run_dir(spark, "test_lineage"))
+    schema = "_id string, account_id bigint, `limit` bigint, products array<string>"
+    tables = account_tables(spark.createDataFrame([(oid(1), 1, 10, ["A", "B"])], schema), "x")
+    tables["accounts"] = tables["accounts"].limit(0)
+    store.commit(tables, "x")
+    problems = loads.lineage_problems(store, "accounts", ["accounts__products"]).collect()
+    assert sorted(r["problem"] for r in problems) == ["missing_parent"] * 2 + ["missing_root"] * 2

@@ -114,3 +114,9 @@ def test_forecast_recovers_trend_and_week(spark):
     assert future.ds.min() == (days[keep][-1] + pd.Timedelta(days=1)).date()
     weekday_gap = future[pd.to_datetime(future.ds).dt.dayofweek < 5].yhat.mean() - future[pd.to_datetime(future.ds).dt.dayofweek >= 5].yhat.mean()
     assert 6 < weekday_gap < 10
+
+
+def test_per_account_segments_have_one_row_per_account(spark, sf001):
+    seg = segments.account_segments_per_account(spark, sf001)
+    assert seg.count() == seg.select("account_id").distinct().count()
+    assert {r[0] for r in seg.select("cluster").distinct().collect()} <= set(range(5))

@@ -55,8 +55,7 @@ def test_parse_requests_and_quarantine(spark, tables):
     data = tables(inbox_listings=scenario())
     valid = {(r["poll_id"], r["filename"], r["sensor_data"]) for r in requests.parse_requests(spark, data).collect()}
     assert valid == {(1, "a.json", "abc"), (2, "override.json", "x"), (3, "a.json", "abc"), (7, "a.json", "abc")}
-    from ledgerloom.sources import read_table
-    bad = {(r["poll_id"], r["reason"]) for r in requests.request_quarantine(read_table(spark, data, "inbox_listings")).collect()}
+    bad = {(r["poll_id"], r["reason"]) for r in requests.request_quarantine(spark, data).collect()}
     assert bad == {(4, "no_sensor_data"), (6, "unknown_keys"), (6, "malformed")}
 
 
