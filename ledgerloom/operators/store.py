@@ -37,6 +37,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._versions: dict[str, int] | None = None
 
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -54,8 +55,11 @@ class TableStore:
         return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def current_versions(self) -> dict[str, int]:
-        rows = self.commits().groupBy("table_name").agg(F.max("version").alias("v")).collect()
-        return {r["table_name"]: r["v"] for r in rows}
+        """Latest committed version of each table (read once, then kept up to date by commits)."""
+        if self._versions is None:
+            rows = self.commits().groupBy("table_name").agg(F.max("version").alias("v")).collect()
+            self._versions = {r["table_name"]: r["v"] for r in rows}
+        return dict(self._versions)
 
     def read(self, table: str) -> DataFrame | None:
         version = self.current_versions().get(table)
@@ -74,6 +78,8 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc)
         log = self.spark.createDataFrame([(n, v, load_id, now) for n, v in written.items()], COMMIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self._path("_commits"))
+        if self._versions is not None:
+            self._versions.update(written)
         return written
 
     def row_counts(self, tables: list[str]) -> DataFrame:

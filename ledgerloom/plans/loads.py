@@ -10,6 +10,7 @@ the same tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,9 +113,20 @@ def replace_load_tables(store: TableStore, tables: dict[str, DataFrame], root: s
 
 
 def load_documents_into(store: TableStore, accounts: DataFrame, buckets: DataFrame) -> dict[str, int]:
+    """Merge-load both collections under one load id.
+
+    The de-duplicated documents feed a root and a child table each, so they
+    are persisted for the duration of the load instead of being shuffled once
+    per table; a lost executor's blocks are recomputed from lineage.
+    """
     load_id = new_load_id()
-    versions = merge_load(store, account_tables(accounts, load_id), "accounts", load_id)
-    versions.update(merge_load(store, bucket_tables(buckets, load_id), "transactions", load_id))
+    versions = {}
+    for docs, fields, root in ((accounts, ACCOUNT_FIELDS, "accounts"), (buckets, BUCKET_FIELDS, "transactions")):
+        distinct = distinct_documents(docs.select(*fields)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            versions.update(merge_load(store, normalize(distinct, root, load_id=load_id), root, load_id))
+        finally:
+            distinct.unpersist()
     return versions
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,26 +67,56 @@ def holdout_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("_id", "_list_idx", "type", test_flag().alias("is_test"))
 
 
-def fit_and_score(rows: DataFrame) -> DataFrame:
-    """Fit per side on ``is_test = false`` rows and score the ``is_test = true`` rows."""
-    spark = rows.sparkSession
-    train = rows.where(~F.col("is_test"))
-    test = rows.where(F.col("is_test"))
-    coef = fit_groups(train, ["type"], "total_value", "volume", "unit_price").select(
+COEF_SCHEMA = "type string, coef_volume double, coef_unit_price double, intercept double, n_train bigint"
+RESULT_SCHEMA = (
+    "type string, coef_volume double, coef_unit_price double, intercept double, mse double, r2 double, "
+    "n_train bigint, n_test bigint"
+)
+
+
+def side_coefficients(train: DataFrame) -> DataFrame:
+    """Per-side least-squares coefficients, computed once and held as a small table.
+
+    The table has one row per side, so it is collected and re-created rather
+    than recomputed wherever it is used.
+    """
+    spark = train.sparkSession
+    fit = fit_groups(train, ["type"], "total_value", "volume", "unit_price").select(
         "type", F.col("b1").alias("coef_volume"), F.col("b2").alias("coef_unit_price"),
         F.col("b0").alias("intercept"), F.col("n").alias("n_train"),
     )
-    scored = test.join(F.broadcast(coef), "type", "left").withColumn(
-        "predicted", predict(F.col("intercept"), F.col("coef_volume"), F.col("coef_unit_price"), F.col("volume"), F.col("unit_price"))
-    )
-    metrics = holdout_metrics(scored, ["type"], "total_value", "predicted")
-    sides = spark.createDataFrame([(s,) for s in SIDES], "type string")
-    out = sides.join(coef, "type", "left").join(metrics, "type", "left")
-    return out.select(
-        "type", "coef_volume", "coef_unit_price", "intercept", "mse", "r2",
-        F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
-        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
-    )
+    return spark.createDataFrame([tuple(r) for r in fit.collect()], COEF_SCHEMA)
+
+
+def fit_and_score(rows: DataFrame) -> DataFrame:
+    """Fit per side on ``is_test = false`` rows and score the ``is_test = true`` rows.
+
+    The rows are persisted for the two passes (fit, then score), so the
+    snapshot is scanned and de-duplicated once. The result has one row per
+    side and is returned as a small table.
+    """
+    spark = rows.sparkSession
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        coef = side_coefficients(rows.where(~F.col("is_test")))
+        scored = rows.where(F.col("is_test")).join(F.broadcast(coef), "type", "left").withColumn(
+            "predicted",
+            predict(F.col("intercept"), F.col("coef_volume"), F.col("coef_unit_price"), F.col("volume"), F.col("unit_price")),
+        )
+        metrics = {r["type"]: r for r in holdout_metrics(scored, ["type"], "total_value", "predicted").collect()}
+    finally:
+        rows.unpersist()
+    fitted = {r["type"]: r for r in coef.collect()}
+    out = []
+    for side in SIDES:
+        c, m = fitted.get(side), metrics.get(side)
+        out.append((
+            side,
+            c["coef_volume"] if c else None, c["coef_unit_price"] if c else None, c["intercept"] if c else None,
+            m["mse"] if m else None, m["r2"] if m else None,
+            c["n_train"] if c else 0, m["n_test"] if m else 0,
+        ))
+    return spark.createDataFrame(out, RESULT_SCHEMA)
 
 
 def regression_time_holdout(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
@@ -102,11 +133,12 @@ def regression_holdout_predictions(spark: SparkSession, data_dir: str, cutoff: d
     rows = regression_rows(read_table(spark, data_dir, "trade_buckets"))
     train = rows.where(F.col("transaction_date") <= F.lit(cutoff))
     test = rows.where(F.col("transaction_date") > F.lit(cutoff))
-    coef = fit_groups(train, ["type"], "total_value", "volume", "unit_price").select("type", "b0", "b1", "b2")
+    coef = side_coefficients(train)
     scored = test.join(F.broadcast(coef), "type", "left")
     return scored.select(
         "_id", "_list_idx", "type", "transaction_date", F.col("total_value").alias("actual"),
-        predict(F.col("b0"), F.col("b1"), F.col("b2"), F.col("volume"), F.col("unit_price")).alias("predicted"),
+        predict(F.col("intercept"), F.col("coef_volume"), F.col("coef_unit_price"), F.col("volume"), F.col("unit_price"))
+        .alias("predicted"),
     )
 
 

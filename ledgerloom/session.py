@@ -46,3 +46,25 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+# Settings for large clusters: adaptive execution sizes shuffle partitions at
+# run time (coalescing small ones, splitting skewed join partitions), scans
+# read splits of a predictable size, and Arrow batches feed the few Python
+# tasks (k-means passes, forecast fits, the stream state function).
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": UTC,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+}
+
+
+def apply_cluster_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply :data:`CLUSTER_CONF` (plus ``overrides``) to a session's SQL settings."""
+    for key, value in {**CLUSTER_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)

@@ -120,3 +120,17 @@ def test_per_account_segments_have_one_row_per_account(spark, sf001):
     seg = segments.account_segments_per_account(spark, sf001)
     assert seg.count() == seg.select("account_id").distinct().count()
     assert {r[0] for r in seg.select("cluster").distinct().collect()} <= set(range(5))
+
+
+def test_distributed_and_in_task_fits_agree(spark):
+    df, _ = blobs(spark, k=4, per=30, seed=11)
+    base = weighted_points(df, FEATURES)
+    one = base.coalesce(1).checkpoint(eager=True)
+    many = base.repartition(5).checkpoint(eager=True)
+    assert one.rdd.getNumPartitions() == 1 and many.rdd.getNumPartitions() == 5
+    a = fit_many(one, FEATURES, [3, 4], n_init=3)
+    b = fit_many(many, FEATURES, [3, 4], n_init=3)
+    for ra, rb in zip(a, b):
+        assert ra.iterations == rb.iterations
+        assert np.allclose(ra.centers, rb.centers, rtol=1e-9, atol=1e-9)
+        assert abs(ra.inertia - rb.inertia) <= 1e-9 * max(1.0, ra.inertia)
