@@ -6,32 +6,46 @@ of every ``_id`` by (stage, batch, export time). That rule gives the same
 table whatever the micro-batch boundaries, late lines included, and applying
 a batch twice changes nothing.
 
-``foreachBatch`` delivers a micro-batch at least once, so each batch commits
-under the load id ``epoch-<id>``; a replayed epoch finds its commit and is
-skipped. Optional derived tables (rankings, summaries) are recomputed from
-the merged documents and committed in the same step, so a replaced document's
-old trades never count.
+The merged versions are stored partitioned by a hash bucket of ``_id``. A
+micro-batch reads only the buckets its documents fall in, merges them, and
+rewrites just those partitions (dynamic partition overwrite), so its cost
+follows the batch, not the table.
+
+For the trading reports the daily stock summary is kept as additive state
+(volume, value sum, price sum and count, trade count per day, stock and
+side). A batch changes it by the summary of its touched buckets after the
+merge minus the same before the merge, so a replaced bucket's old trades are
+retracted exactly; groups whose trades all went away disappear.
+
+``foreachBatch`` delivers a micro-batch at least once. The summary delta is
+committed first under ``epoch-<id>-summary``, then the buckets are
+rewritten, then ``epoch-<id>`` is committed. A replay skips whatever was
+committed: a summary already applied is not applied twice, and rewriting the
+buckets again gives the same partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.store import TableStore
+from ledgerloom.session import shared_dir
 from ledgerloom.plans.exports import (
     ACCOUNT_COLUMNS,
     BUCKET_COLUMNS,
     ORDER_COLUMNS,
     as_documents,
     change_versions,
+    merged_trade_lines,
     newest,
     snapshot_buckets_typed,
     snapshot_versions,
 )
+from ledgerloom.plans.reports import clean_lines
 from ledgerloom.sources.extended_json import quarantine, typed_documents
 
 EXPORT_SCHEMA = T.StructType(
@@ -44,68 +58,129 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 COLLECTION_COLUMNS = {"accounts": ACCOUNT_COLUMNS, "transactions": BUCKET_COLUMNS}
-VERSIONS = "{}__versions"
+SUMMARY_KEYS = ["transaction_date", "stock", "type"]
+SUMMARY_SUMS = ["total_volume", "value_sum", "price_sum", "price_n", "transactions"]
+
+
+def summary_state(buckets: DataFrame) -> DataFrame:
+    """Additive daily-summary state of bucket documents (price numbers count by value)."""
+    clean = clean_lines(merged_trade_lines(buckets))
+    clean = clean.where(F.col("transaction_date").isNotNull() & F.col("stock").isNotNull() & F.col("type").isNotNull())
+    return clean.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("volume").cast("bigint").alias("total_volume"),
+        F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("value_sum"),
+        F.coalesce(F.sum("unit_price"), F.lit(0.0)).alias("price_sum"),
+        F.count("unit_price").alias("price_n"),
+        F.count(F.lit(1)).alias("transactions"),
+    )
 
 
-def start_from_snapshot(store: TableStore, collection: str, snapshot: DataFrame) -> None:
-    """Seed the merged table with the snapshot documents (once)."""
-    name = VERSIONS.format(collection)
-    if store.read(name) is not None:
-        return
-    if collection == "transactions":
-        snapshot = snapshot_buckets_typed(snapshot.dropDuplicates(["_id"]))
-    else:
-        snapshot = snapshot.select("_id", "account_id", "limit", "products").withColumn(
-            "limit__v_text", F.lit(None).cast("string")).withColumn("tier", F.lit(None).cast("string"))
-    store.commit({name: snapshot_versions(snapshot, COLLECTION_COLUMNS[collection])}, "snapshot")
+def apply_delta(state: DataFrame, after: DataFrame, before: DataFrame) -> DataFrame:
+    """``state + after - before`` per summary group; emptied groups are dropped."""
+    retracted = before.select(*SUMMARY_KEYS, *[(-F.col(c)).alias(c) for c in SUMMARY_SUMS])
+    both = state.unionByName(after).unionByName(retracted)
+    out = both.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_SUMS])
+    return out.where(F.col("transactions") > 0).select(
+        *SUMMARY_KEYS, F.col("total_volume").cast("bigint").alias("total_volume"), "value_sum", "price_sum",
+        F.col("price_n").cast("bigint").alias("price_n"), F.col("transactions").cast("bigint").alias("transactions"),
+    )
 
 
-def current_documents(store: TableStore, collection: str) -> DataFrame:
-    return as_documents(store.read(VERSIONS.format(collection)), COLLECTION_COLUMNS[collection])
+def daily_summary(state: DataFrame) -> DataFrame:
+    """The daily stock summary from its additive state."""
+    return state.select(
+        *SUMMARY_KEYS, "total_volume", F.col("value_sum").alias("total_value"),
+        F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("avg_price"), "transactions",
+    )
 
 
-def merge_batch(
-    store: TableStore,
-    collection: str,
-    batch: DataFrame,
-    epoch_id: int,
-    derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
-) -> None:
-    """Merge one micro-batch of export rows; a replayed epoch is a no-op."""
-    load_id = f"epoch-{epoch_id}"
-    done = {r[0] for r in store.commits().where(F.col("load_id").startswith(load_id)).select("load_id").distinct().collect()}
-    if load_id not in done:
-        _merge(store, collection, batch, load_id)
-    if derive is not None and load_id + "-derived" not in done:
-        store.commit(derive(current_documents(store, collection)), load_id + "-derived")
-
-
-def _merge(store: TableStore, collection: str, batch: DataFrame, load_id: str) -> None:
-    name = VERSIONS.format(collection)
-    columns = COLLECTION_COLUMNS[collection]
-    changes = typed_documents(batch).where(F.col("collection") == collection)
-    merged = newest(store.read(name).unionByName(change_versions(changes, columns)), columns)
-    merged = merged.select(*columns, *ORDER_COLUMNS)
-    tables = {name: merged}
-    bad = quarantine(batch)
-    old_bad = store.read("export_quarantine")
-    tables["export_quarantine"] = bad if old_bad is None else old_bad.unionByName(bad)
-    store.commit(tables, load_id)
+class MergedCollection:
+    """Current documents of one collection, kept in hash buckets of ``_id``."""
+
+    def __init__(self, spark: SparkSession, root: str, collection: str, buckets: int = 64, summary: bool = False):
+        self.spark = spark
+        self.collection = collection
+        self.columns = COLLECTION_COLUMNS[collection]
+        self.buckets = buckets
+        self.summary = summary
+        self.path = os.path.join(root, "versions")
+        self.store = TableStore(spark, os.path.join(root, "log"))
+        shared_dir(spark)
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("_id"), F.lit(self.buckets)).cast("int").alias("_bucket")
+
+    def _done(self, prefix: str) -> set[str]:
+        rows = self.store.commits().where(F.col("load_id").startswith(prefix)).select("load_id").distinct().collect()
+        return {r[0] for r in rows}
+
+    def versions(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def documents(self) -> DataFrame:
+        return as_documents(self.versions(), self.columns)
+
+    def start_from_snapshot(self, snapshot: DataFrame) -> None:
+        """Seed the buckets with the snapshot documents (once)."""
+        if "snapshot" in self._done("snapshot"):
+            return
+        if self.collection == "transactions":
+            docs = snapshot_buckets_typed(snapshot.dropDuplicates(["_id"]))
+        else:
+            docs = snapshot.select("_id", "account_id", "limit", "products").withColumn(
+                "limit__v_text", F.lit(None).cast("string")).withColumn("tier", F.lit(None).cast("string"))
+        versions = snapshot_versions(docs, self.columns)
+        versions.select("*", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+        tables = {"quarantine": quarantine(self.spark.createDataFrame([], EXPORT_SCHEMA))}
+        if self.summary:
+            tables["summary_state"] = summary_state(self.documents())
+        self.store.commit(tables, "snapshot")
+
+    def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Merge one micro-batch; see the module notes for the replay rules."""
+        load_id = f"epoch-{epoch_id}"
+        done = self._done(load_id)
+        if load_id in done:
+            return
+        changes = change_versions(
+            typed_documents(batch).where(F.col("collection") == self.collection), self.columns
+        ).select("*", self._bucket())
+        touched = [r[0] for r in changes.select("_bucket").distinct().collect()]
+        if touched:
+            before = self.versions().where(F.col("_bucket").isin(touched)).drop("_bucket")
+            merged = newest(before.unionByName(changes.drop("_bucket")), self.columns)
+            after = merged.select(*self.columns, *ORDER_COLUMNS, self._bucket()).checkpoint(eager=True)
+            if self.summary and load_id + "-summary" not in done:
+                state = apply_delta(
+                    self.store.read("summary_state"),
+                    summary_state(as_documents(after, self.columns)),
+                    summary_state(as_documents(before, self.columns)),
+                )
+                self.store.commit({"summary_state": state}, load_id + "-summary")
+            (
+                after.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("_bucket")
+                .parquet(self.path)
+            )
+        old_bad = self.store.read("quarantine")
+        self.store.commit({"quarantine": old_bad.unionByName(quarantine(batch))}, load_id)
+
+    def daily_summary(self) -> DataFrame:
+        return daily_summary(self.store.read("summary_state"))
 
 
 def run_merge_stream(
     spark: SparkSession,
     source_dir: str,
-    store: TableStore,
+    target: MergedCollection,
     checkpoint_dir: str,
-    collection: str,
-    derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
     files_per_batch: int = 1,
 ) -> None:
     """Merge every export file available now, then stop; call again to resume."""
     lines = spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        lines.writeStream.foreachBatch(lambda df, epoch: merge_batch(store, collection, df, epoch, derive))
+        lines.writeStream.foreachBatch(lambda df, epoch: target.merge_batch(df, epoch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -1,4 +1,9 @@
-"""Reports kept current while bucket documents stream in and replace earlier versions."""
+"""Top sold and bought stocks kept current while bucket documents stream in.
+
+The rankings are recomputed after each micro-batch from the daily summary
+state, which is small (one row per day, stock and side) whatever the number
+of trades behind it.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +18,7 @@ SIDES = ["sell", "buy"]
 
 
 def summary_of_buckets(buckets: DataFrame) -> DataFrame:
-    """Daily stock summary of the current bucket documents (price numbers count by value)."""
+    """Daily stock summary of whole bucket documents (price numbers count by value)."""
     clean = clean_lines(merged_trade_lines(buckets))
     return summarise_trades(clean.where(F.col("transaction_date").isNotNull()))
 
@@ -26,9 +31,3 @@ def rankings_of_summary(summary: DataFrame) -> DataFrame:
             F.lit(side).alias("side"), "rank", "stock", "total_volume", compact_label("total_volume").alias("label")
         ))
     return parts[0].unionByName(parts[1])
-
-
-def derived_reports(buckets: DataFrame) -> dict[str, DataFrame]:
-    """The tables refreshed after each merged micro-batch."""
-    summary = summary_of_buckets(buckets)
-    return {"daily_stock_summary": summary, "top_stocks": rankings_of_summary(summary)}

@@ -44,8 +44,8 @@ def test_cursor_bound_is_pushed_to_the_scan(spark, sf001):
 
 
 def test_only_bounded_sides_are_broadcast(spark, sf001):
-    text = plan(regression.regression_time_holdout(spark, sf001))
-    assert "BroadcastHashJoin" in text
+    text = plan(regression.regression_holdout_predictions(spark, sf001))
+    assert "BroadcastHashJoin" in text and "BroadcastNestedLoopJoin" not in text
     text = plan(cursors.filtered_projection_scan(spark, sf001))
     assert "PushedFilters" in text
 
