@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,11 +148,18 @@ def run_monthly(store: TableStore, out_dir: str) -> DataFrame:
     """
     spark = store.spark
     accounts, buckets = loaded_collections(store)
+    # Every output starts from the re-nested documents: build them once for the run.
+    accounts = accounts.persist(StorageLevel.MEMORY_AND_DISK)
+    buckets = buckets.persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
-    for name, df in monthly_outputs(accounts, buckets).items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+    try:
+        for name, df in monthly_outputs(accounts, buckets).items():
+            path = os.path.join(out_dir, name)
+            df.write.mode("overwrite").parquet(path)
+            counts.append((name, spark.read.parquet(path).count()))
+    finally:
+        accounts.unpersist()
+        buckets.unpersist()
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 

@@ -153,3 +153,29 @@ def test_lineage_check_is_empty_after_load_and_finds_orphans(spark, sf001):
     store.commit(tables, "x")
     problems = loads.lineage_problems(store, "accounts", ["accounts__products"]).collect()
     assert sorted(r["problem"] for r in problems) == ["missing_parent"] * 2 + ["missing_root"] * 2
+
+
+def test_schema_drift_adds_columns_and_conflict_siblings(spark, tables):
+    data = tables(
+        account_docs=[account(1, 1, 1000, ["A"])],
+        trade_buckets=[bucket(2, 1, [trade(ts(2015, 1, 1), 1, "buy", "x")])],
+        doc_exports=[
+            (5, "accounts", EXPORTED, line({"_id": {"$oid": oid(1)}, "account_id": 1, "limit": 5, "score": 3})),
+            (6, "accounts", EXPORTED, line({"_id": {"$oid": oid(1)}, "limit": "9000", "score": "high",
+                                            "products": ["A", 7]})),
+            (7, "transactions", EXPORTED, line({"_id": {"$oid": oid(2)}, "transactions": [
+                {"date": {"$date": "2015-01-01T00:00:00Z"}, "price": 1.5, "venue": "x"}]})),
+            (8, "accounts", EXPORTED, line({"_id": {"$oid": oid(1)}, "tier": "Gold"})),
+        ],
+    )
+    got = {(r["table_name"], r["column_name"]): (r["data_type"], r["first_batch_id"])
+           for r in exports.schema_drift_columns(spark, data).collect()}
+    assert got[("accounts", "limit")] == ("bigint", None)
+    assert got[("accounts", "score")] == ("bigint", 5)
+    assert got[("accounts", "score__v_text")] == ("string", 6)
+    assert got[("accounts", "limit__v_text")] == ("string", 6)
+    assert got[("accounts", "tier")] == ("string", 8)
+    assert got[("accounts__products", "value__v_double")] == ("double", 6)
+    assert got[("transactions__transactions", "price__v_double")] == ("double", 7)
+    assert got[("transactions__transactions", "venue")] == ("string", 7)
+    assert ("accounts", "products") not in got
