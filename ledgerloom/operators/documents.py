@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 KEY = "_id"
 
@@ -55,14 +54,27 @@ def trade_lines(buckets: DataFrame, fields: list[str] | None = None, extra: list
     return lines.select(*keep, "_list_idx", *[F.col(f"_element.{f}").alias(f) for f in fields])
 
 
-def number_rows(ordered: DataFrame, name: str) -> DataFrame:
-    """1-based position of each row of a globally sorted DataFrame, computed in parallel.
+def number_rows(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in ``order``, computed in parallel without Python.
 
-    A window without partitioning would pull every row into one task; instead
-    each partition is numbered locally and offset by the sizes of the
-    partitions before it (``zipWithIndex`` counts those in one extra pass).
+    A window without partitioning would pull every row into one task. Instead
+    the rows are range-partitioned on the order, checkpointed so partition
+    membership is fixed, and counted per partition (one small row each); a
+    row's position is its rank inside its partition plus the sizes of the
+    partitions before it.
     """
-    spark = ordered.sparkSession
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return spark.createDataFrame(indexed, schema)
+    spark = df.sparkSession
+    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = (
+        df.repartitionByRange(parts, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for part, n in sizes:
+        offsets += [F.lit(part), F.lit(total)]
+        total += n
+    offset = F.create_map(*offsets)[F.col("_part")] if offsets else F.lit(0)
+    rank = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return ranged.select("*", (offset + rank).cast("bigint").alias(name)).drop("_part")

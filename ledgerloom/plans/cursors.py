@@ -204,7 +204,7 @@ def cursor_ordered_limited_scan(
     if cap:
         first = docs.orderBy(*order).limit(cap)
         return first.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("pos"), "_id", "date")
-    return number_rows(docs.orderBy(*order), "pos").select("pos", "_id", "date")
+    return number_rows(docs, ["date", "_id"], "pos").select("pos", "_id", "date")
 
 
 CURSOR_ORDERED_LIMITED_SCAN_SQL = """

@@ -106,3 +106,13 @@ def test_pending_count_caps(spark, sf001):
     uncapped = {r[0]: r[1] for r in cursors.pending_document_count(spark, sf001).collect()}
     capped = {r[0]: r[1] for r in cursors.pending_document_count(spark, sf001, limit=-3).collect()}
     assert capped == {k: min(v, 3) for k, v in uncapped.items()}
+
+
+def test_number_rows_matches_a_sort(spark):
+    from ledgerloom.operators.documents import number_rows
+    rows = [(f"k{i % 37:03d}", (i * 7919) % 101) for i in range(500)]
+    df = spark.createDataFrame(rows, "a string, b int").repartition(7)
+    got = [(r["a"], r["b"], r["pos"]) for r in number_rows(df, ["a", "b"], "pos", partitions=5).orderBy("pos").collect()]
+    want = sorted(rows)
+    assert [g[2] for g in got] == list(range(1, 501))
+    assert [(g[0], g[1]) for g in got] == want
