@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions import parse_decimal, parse_nano_text_timestamp
+from ledgerloom.functions import parse_nano_text_timestamp
 from ledgerloom.operators.documents import distinct_documents, number_rows
 from ledgerloom.operators.incremental import CursorState, cursor_range, limit_value, next_state
-from ledgerloom.operators.normalize import flatten, normalize
+from ledgerloom.operators.normalize import normalize
 from ledgerloom.operators.store import TableStore, new_load_id
 from ledgerloom.plans.loads import merge_load
 from ledgerloom.session import run_dir
-from ledgerloom.sources import COLLECTION_TABLES, read_collection, read_table
+from ledgerloom.sources import COLLECTION_TABLES, read_table
+from ledgerloom.sources.collections import scan_collection, scan_database
 
 UTC = dt.timezone.utc
 COMMENT_FIELDS = ["_id", "name", "email", "movie_id", "text", "date"]
@@ -171,13 +172,12 @@ def most_commented_movie(comments: DataFrame) -> str | None:
 
 def filtered_projection_scan(spark: SparkSession, data_dir: str, movie_id: str | None = None) -> DataFrame:
     """Cursor bound AND caller filter, then a projection that always keeps key and cursor."""
-    comments = read_table(spark, data_dir, "comment_docs")
     if movie_id is None:
-        movie_id = most_commented_movie(comments)
+        movie_id = most_commented_movie(read_table(spark, data_dir, "comment_docs"))
     caller_filter = (F.col("movie_id") == F.lit(movie_id)) & (F.col("date") < F.lit(SCAN_FILTER_BEFORE))
-    projection = ["name"]
-    scanned = distinct_documents(cursor_range(comments, "date", True, BACKFILL_START).where(caller_filter))
-    return scanned.select("_id", "date", *[c for c in projection if c not in ("_id", "date")])
+    return scan_collection(
+        spark, data_dir, "comments", cursor="date", start=BACKFILL_START, where=caller_filter, include=["name"]
+    )
 
 
 FILTERED_PROJECTION_SCAN_SQL = """
@@ -195,15 +195,15 @@ def cursor_ordered_limited_scan(
 
     Ordering by the key as well makes the cut deterministic, so a limited run
     can resume from the last row it returned. The limit is the feature here,
-    planned as a per-task top-n merge.
+    planned as a per-task top-n merge; without one, positions are numbered in
+    parallel.
     """
-    comments = read_table(spark, data_dir, "comment_docs").select("_id", "date")
-    docs = distinct_documents(cursor_range(comments, "date", True, last_value))
     order = [F.col("date").asc(), F.col("_id").asc()]
-    cap = limit_value(n)
-    if cap:
-        first = docs.orderBy(*order).limit(cap)
+    if limit_value(n):
+        first = scan_collection(spark, data_dir, "comments", cursor="date", start=last_value, include=["date"],
+                                ordered=True, limit=n)
         return first.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("pos"), "_id", "date")
+    docs = scan_collection(spark, data_dir, "comments", cursor="date", start=last_value, include=["date"])
     return number_rows(docs, ["date", "_id"], "pos").select("pos", "_id", "date")
 
 
@@ -217,14 +217,12 @@ def database_scan(
     spark: SparkSession, data_dir: str, collection_names: list[str] | None = None, limit: int | None = None
 ) -> DataFrame:
     """Scan every (or each named) collection with the same options applied to each separately."""
-    cap = limit_value(limit)
-    parts = []
-    for collection in collection_names or list(COLLECTION_TABLES):
-        docs = read_collection(spark, data_dir, collection).select("_id")
-        if cap:
-            docs = docs.limit(cap)
-        parts.append(docs.agg(F.count(F.lit(1)).alias("documents"), F.count_distinct("_id").alias("distinct_ids"))
-                     .select(F.lit(collection).alias("collection"), "documents", "distinct_ids"))
+    scans = scan_database(spark, data_dir, collection_names, include=["_id"], distinct=False, limit=limit)
+    parts = [
+        docs.agg(F.count(F.lit(1)).alias("documents"), F.count_distinct("_id").alias("distinct_ids"))
+        .select(F.lit(name).alias("collection"), "documents", "distinct_ids")
+        for name, docs in scans.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -258,25 +256,7 @@ ENFORCED_BUCKET_SCHEMA = T.StructType(
 )
 
 
-def enforce_schema(df: DataFrame, schema: T.StructType, projection: list[str] | None = None) -> DataFrame:
-    """Select and type the declared fields; the schema wins over any projection.
-
-    Text fields declared DOUBLE are parsed as decimal text (NULL when they do not parse).
-    """
-
-    def conform(col, source: T.DataType, target: T.DataType):
-        if isinstance(target, T.StructType):
-            fields = {f.name: f.dataType for f in source.fields}
-            return F.when(col.isNotNull(), F.struct(*[conform(col.getField(f.name), fields[f.name], f.dataType).alias(f.name) for f in target.fields]))
-        if isinstance(target, T.ArrayType):
-            return F.transform(col, lambda x: conform(x, source.elementType, target.elementType))
-        if isinstance(source, T.StringType) and isinstance(target, T.DoubleType):
-            return parse_decimal(col)
-        return col.cast(target)
-
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[conform(F.col(f.name), types[f.name], f.dataType).alias(f.name) for f in schema.fields])
-
-
-def schema_enforced_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enforce_schema(read_table(spark, data_dir, "trade_buckets"), ENFORCED_BUCKET_SCHEMA)
+def schema_enforced_scan(spark: SparkSession, data_dir: str, projection: list[str] | None = None) -> DataFrame:
+    """Buckets as the declared schema has them; the schema wins over any projection, repeats kept."""
+    return scan_collection(spark, data_dir, "transactions", schema=ENFORCED_BUCKET_SCHEMA, include=projection,
+                           distinct=False)
