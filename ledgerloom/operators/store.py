@@ -106,3 +106,17 @@ def drop_children(old: DataFrame | None, replaced_roots: DataFrame, root_col: st
 
 def unique_id() -> str:
     return uuid.uuid4().hex
+
+
+# Largest table, in rows, that a job broadcasts to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is known to be within ``max_rows``.
+
+    Beyond the bound the table is returned unmarked and Spark plans an
+    ordinary shuffle join (or broadcasts on its own measured size).
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df

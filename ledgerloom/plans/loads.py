@@ -72,7 +72,12 @@ def rebuild_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_load(store: TableStore, tables: dict[str, DataFrame], root: str, load_id: str) -> dict[str, int]:
-    """Upsert root rows on ``_id``; every child row of a re-sent document is replaced.
+    """Upsert root rows on ``_id``; every child row of a re-sent document is replaced."""
+    return store.commit(merged_tables(store, tables, root), load_id)
+
+
+def merged_tables(store: TableStore, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """The tables a merge load writes, not yet committed.
 
     Child rows are removed by their ``_root_id``, so an array that shrank or
     emptied leaves no orphans behind.
@@ -90,7 +95,7 @@ def merge_load(store: TableStore, tables: dict[str, DataFrame], root: str, load_
             continue
         old_child = drop_children(store.read(name), new_root)
         merged[name] = new_child if old_child is None else old_child.unionByName(new_child, allowMissingColumns=True)
-    return store.commit(merged, load_id)
+    return merged
 
 
 def append_load(store: TableStore, tables: dict[str, DataFrame], load_id: str) -> dict[str, int]:
@@ -113,21 +118,24 @@ def replace_load_tables(store: TableStore, tables: dict[str, DataFrame], root: s
 
 
 def load_documents_into(store: TableStore, accounts: DataFrame, buckets: DataFrame) -> dict[str, int]:
-    """Merge-load both collections under one load id.
+    """Merge-load both collections under one load id, committed together.
 
     The de-duplicated documents feed a root and a child table each, so they
     are persisted for the duration of the load instead of being shuffled once
-    per table; a lost executor's blocks are recomputed from lineage.
+    per table; a lost executor's blocks are recomputed from lineage. All four
+    tables become visible in one commit.
     """
     load_id = new_load_id()
-    versions = {}
-    for docs, fields, root in ((accounts, ACCOUNT_FIELDS, "accounts"), (buckets, BUCKET_FIELDS, "transactions")):
-        distinct = distinct_documents(docs.select(*fields)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            versions.update(merge_load(store, normalize(distinct, root, load_id=load_id), root, load_id))
-        finally:
-            distinct.unpersist()
-    return versions
+    tables, persisted = {}, []
+    try:
+        for docs, fields, root in ((accounts, ACCOUNT_FIELDS, "accounts"), (buckets, BUCKET_FIELDS, "transactions")):
+            distinct = distinct_documents(docs.select(*fields)).persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(distinct)
+            tables.update(merged_tables(store, normalize(distinct, root, load_id=load_id), root))
+        return store.commit(tables, load_id)
+    finally:
+        for df in persisted:
+            df.unpersist()
 
 
 LOADED_TABLES = ["accounts", "accounts__products", "transactions", "transactions__transactions"]

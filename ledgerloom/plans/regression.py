@@ -2,8 +2,8 @@
 
 The models are fitted from grouped moments (see :mod:`ledgerloom.operators.least_squares`);
 scoring joins the per-side coefficients back to the rows. That coefficient
-table has one row per side and sides are restricted to ``buy`` and ``sell``,
-so broadcasting it is bounded by construction.
+table has one row per side (``buy`` and ``sell``); it is collected once and
+broadcast after its size is checked.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import parse_decimal, utc_date
 from ledgerloom.operators.documents import trade_lines
 from ledgerloom.operators.least_squares import fit_groups, holdout_metrics, predict
+from ledgerloom.operators.store import broadcast_if_small
 from ledgerloom.plans.sql_common import TRADE_LINES_CTE, decimal_sql, utc_date_sql
 from ledgerloom.sources import read_table
 
@@ -85,7 +86,8 @@ def side_coefficients(train: DataFrame) -> DataFrame:
         "type", F.col("b1").alias("coef_volume"), F.col("b2").alias("coef_unit_price"),
         F.col("b0").alias("intercept"), F.col("n").alias("n_train"),
     )
-    return spark.createDataFrame([tuple(r) for r in fit.collect()], COEF_SCHEMA)
+    rows = [tuple(r) for r in fit.collect()]
+    return broadcast_if_small(spark.createDataFrame(rows, COEF_SCHEMA), rows=len(rows))
 
 
 def fit_and_score(rows: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def fit_and_score(rows: DataFrame) -> DataFrame:
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         coef = side_coefficients(rows.where(~F.col("is_test")))
-        scored = rows.where(F.col("is_test")).join(F.broadcast(coef), "type", "left").withColumn(
+        scored = rows.where(F.col("is_test")).join(coef, "type", "left").withColumn(
             "predicted",
             predict(F.col("intercept"), F.col("coef_volume"), F.col("coef_unit_price"), F.col("volume"), F.col("unit_price")),
         )
@@ -134,7 +136,7 @@ def regression_holdout_predictions(spark: SparkSession, data_dir: str, cutoff: d
     train = rows.where(F.col("transaction_date") <= F.lit(cutoff))
     test = rows.where(F.col("transaction_date") > F.lit(cutoff))
     coef = side_coefficients(train)
-    scored = test.join(F.broadcast(coef), "type", "left")
+    scored = test.join(coef, "type", "left")
     return scored.select(
         "_id", "_list_idx", "type", "transaction_date", F.col("total_value").alias("actual"),
         predict(F.col("intercept"), F.col("coef_volume"), F.col("coef_unit_price"), F.col("volume"), F.col("unit_price"))
