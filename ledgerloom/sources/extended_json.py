@@ -159,3 +159,23 @@ def typed_documents(exports: DataFrame) -> DataFrame:
         only(is_buckets, ej_date(v, "$['bucket_end_date']")).alias("bucket_end_date"),
         only(is_buckets, F.transform(trades, trade_struct)).alias("transactions"),
     )
+
+
+def read_export_files(
+    spark, path: str, collection: str, batch_id: int, one_document_per_file: bool = False
+) -> DataFrame:
+    """Extended JSON export files as export rows ``(batch_id, collection, exported_at, line)``.
+
+    JSON-lines files give one row per line (blank lines included, so the
+    quarantine sees them); with ``one_document_per_file`` each file is one
+    document, however it is printed. ``exported_at`` is the file's
+    modification time. The rows feed :func:`quarantine` and
+    :func:`typed_documents` like the change-export table does.
+    """
+    text = spark.read.text(path, wholetext=one_document_per_file)
+    return text.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(collection).alias("collection"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.col("value").alias("line"),
+    )

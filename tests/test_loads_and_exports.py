@@ -179,3 +179,22 @@ def test_schema_drift_adds_columns_and_conflict_siblings(spark, tables):
     assert got[("transactions__transactions", "price__v_double")] == ("double", 7)
     assert got[("transactions__transactions", "venue")] == ("string", 7)
     assert ("accounts", "products") not in got
+
+
+def test_export_files_are_read_as_export_rows(spark):
+    from ledgerloom.sources.extended_json import read_export_files
+    folder = run_dir(spark, "test_export_files")
+    # made-up account documents for the test
+    docs = [{"_id": {"$oid": oid(i)}, "account_id": {"$numberLong": str(i)}, "limit": 1000 * i} for i in (1, 2)]
+    os.makedirs(os.path.join(folder, "lines"))
+    with open(os.path.join(folder, "lines", "part.json"), "w") as f:
+        f.write(line(docs[0]) + "\n\n" + line(docs[1]) + "\n")
+    os.makedirs(os.path.join(folder, "pretty"))
+    with open(os.path.join(folder, "pretty", "doc.json"), "w") as f:
+        f.write(json.dumps(docs[1], indent=2))
+    rows = read_export_files(spark, os.path.join(folder, "lines"), "accounts", 7)
+    assert [r["reason"] for r in exports.quarantine(rows).collect()] == ["empty"]
+    typed = sorted((r["_id"], r["account_id"], r["limit"]) for r in exports.typed_documents(rows).collect())
+    assert typed == [(oid(1), 1, 1000), (oid(2), 2, 2000)]
+    whole = read_export_files(spark, os.path.join(folder, "pretty"), "accounts", 8, one_document_per_file=True)
+    assert [r["account_id"] for r in exports.typed_documents(whole).collect()] == [2]
