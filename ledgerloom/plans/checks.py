@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_decimal
 from ledgerloom.operators.documents import distinct_documents, trade_lines
+from ledgerloom.operators.store import broadcast_if_small
 from ledgerloom.plans.sql_common import TRADE_LINES_CTE, decimal_sql
 from ledgerloom.sources import COLLECTION_TABLES, read_table
 
@@ -47,15 +48,20 @@ FROM docs WHERE account_id IS NOT NULL GROUP BY account_id HAVING count(*) >= 2
 def orphan_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buckets whose account id is NULL or matches no account document.
 
-    An anti join against the distinct account ids; a bucket's NULL key matches
-    nothing and is kept. The hot account sits on the probe side, where
-    adaptive execution splits skewed partitions.
+    The bucket table is never joined on ``account_id`` directly (one account
+    may own a third of all buckets). Orphan account ids are found between the
+    two distinct id sets, both of them small aggregates; the buckets are then
+    filtered by a semi join against those ids, broadcast when their count is
+    within the broadcast bound, so the big side is not shuffled on the hot key.
     """
-    buckets = distinct_documents(read_table(spark, data_dir, "trade_buckets").select("_id", "account_id", "transactions"))
+    raw = read_table(spark, data_dir, "trade_buckets")
     known = read_table(spark, data_dir, "account_docs").select("account_id").where(F.col("account_id").isNotNull()).distinct()
-    return buckets.join(known, "account_id", "left_anti").select(
-        "_id", "account_id", array_length(F.col("transactions")).alias("trade_lines")
-    )
+    used = raw.select("account_id").distinct()
+    orphan_ids = used.join(known, "account_id", "left_anti")
+    orphan_ids = broadcast_if_small(orphan_ids.select(F.col("account_id").alias("orphan_id")))
+    buckets = distinct_documents(raw.select("_id", "account_id", "transactions"))
+    orphans = buckets.join(orphan_ids, buckets["account_id"].eqNullSafe(orphan_ids["orphan_id"]), "left_semi")
+    return orphans.select("_id", "account_id", array_length(F.col("transactions")).alias("trade_lines"))
 
 
 ORPHAN_BUCKETS_SQL = """
