@@ -2,7 +2,7 @@
 
 ``y ~ b0 + b1 x1 + b2 x2`` is solved from centred second moments, which Spark
 computes per group in one hash aggregation (``covar_pop`` merges partial
-moments stably, which matters when errors are around 1e11). Any number of
+moments stably, which matters when squared errors are large). Any number of
 groups is fitted in the same pass; no rows leave their task.
 """
 

@@ -1,6 +1,6 @@
 """SQL fragments shared by the DuckDB reference queries of the reports.
 
-The reference queries restate, in plain SQL over the raw tables, what a job
+These SQL statements restate, in plain SQL over the raw tables, what a job
 returns; tests run them in DuckDB and compare with the Spark result.
 """
 
