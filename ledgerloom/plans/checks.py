@@ -117,7 +117,7 @@ def bucket_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_count",
         length.alias("array_length"),
         (F.col("transaction_count").isNull() | (F.col("transaction_count") != length)).alias("count_mismatch"),
-        F.coalesce(F.size(outside).cast("bigint"), F.lit(0).cast("bigint")).alias("out_of_range"),
+        array_length(outside).alias("out_of_range"),
     )
     return checked.where(F.col("count_mismatch") | (F.col("out_of_range") > 0))
 

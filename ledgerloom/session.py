@@ -20,23 +20,23 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables, checkpoints and state.
 
-    It is read from ``spark.checkpoint.dir``. Only a local-mode session that
-    lacks the setting gets a fresh folder of its own (as in unit tests); a
-    cluster session without it is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    It is read from ``spark.checkpoint.dir`` (or the checkpoint folder already
+    set on the SparkContext). Only a local-mode session that has neither gets
+    a fresh folder of its own (as in unit tests); a cluster session without it
+    is an error, because a machine-local folder would not survive the loss of
+    an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="ledgerloom-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+        base = sc.getCheckpointDir()
     if base.startswith("file:"):
         base = base[len("file:"):]
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base
 
 

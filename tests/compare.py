@@ -24,41 +24,58 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 3}g}")
+def _norm(v):
+    """Plain, comparable Python values (UTC-naive datetimes, tuples for nested values)."""
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
+        return tuple((k, _norm(x)) for k, x in v.items())
     if hasattr(v, "asDict"):
-        return tuple((k, _norm(x, digits)) for k, x in v.asDict().items())
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
+        return _norm(v.tolist())
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def _coarse(v):
+    """Sort key that ignores float noise: floats keep 6 significant digits."""
+    if isinstance(v, float):
+        return (1, float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    return (0 if v is None else 3, str(type(v)), str(v))
+
+
+def _close(a, b, rel: float, abs_: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=lambda row: tuple(_coarse(v) for v in row))
 
 
-def rows_of_spark(df, digits: int = 6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
+def rows_of_duck(con, sql: str):
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()),
+                  key=lambda row: tuple(_coarse(v) for v in row))
 
 
-def rows_of_duck(con, sql: str, digits: int = 6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+def same_rows(got, want, rel: float = 1e-9, abs_: float = 1e-6) -> bool:
+    return len(got) == len(want) and all(_close(g, w, rel, abs_) for g, w in zip(got, want))
 
 
-def assert_same(df, con, sql: str, digits: int = 6) -> None:
-    got = rows_of_spark(df, digits)
-    want = rows_of_duck(con, sql, digits)
+def assert_same(df, con, sql: str, rel: float = 1e-9, abs_: float = 1e-6) -> None:
+    got = rows_of_spark(df)
+    want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: spark {g} != duckdb {w}"
+        assert _close(g, w, rel, abs_), f"row {i}: spark {g} != duckdb {w}"
