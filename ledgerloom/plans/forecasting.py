@@ -18,6 +18,10 @@ def daily_forecast_from(buckets: DataFrame) -> DataFrame:
     return forecast_series(daily_trade_counts_from(buckets), keys=[])
 
 
+def daily_forecast_from_counts(counts: DataFrame) -> DataFrame:
+    return forecast_series(counts, keys=[])
+
+
 def daily_trade_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_forecast_from(read_table(spark, data_dir, "trade_buckets")).select(*BAND).orderBy("ds")
 

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators.normalize import rebuild_array
 from ledgerloom.operators.store import TableStore
 from ledgerloom.plans import features, forecasting, regression, reports, segments
-from ledgerloom.plans.loads import load_documents_into, rebuild_buckets
+from ledgerloom.plans.loads import TRADE_FIELDS, load_documents_into
 from ledgerloom.session import run_dir
 from ledgerloom.sources import read_table
 
@@ -105,39 +104,46 @@ def summary_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- monthly run
 
 
-def loaded_collections(store: TableStore) -> tuple[DataFrame, DataFrame]:
-    """Account and bucket documents re-nested from the loaded tables."""
-    buckets = rebuild_buckets(store.read("transactions"), store.read("transactions__transactions"))
-    products = rebuild_array(store.read("accounts__products"), ["value"]).select(
-        "_parent_id", F.transform("_array", lambda e: e["value"]).alias("products")
+def loaded_rows(store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Trade lines and account-product rows straight from the loaded tables.
+
+    Each child table is joined to its root table on the root row key (one
+    document per key, so never skewed); nothing is re-nested and documents
+    are not collapsed again, since the load already keeps one row per key.
+    """
+    trades = store.read("transactions").select(F.col("_row_id").alias("_root_id"), "_id", "account_id")
+    lines = store.read("transactions__transactions").join(trades, "_root_id").select(
+        "_id", "_list_idx", "account_id", *TRADE_FIELDS
     )
-    root = store.read("accounts")
-    accounts = root.join(products, root["_row_id"] == products["_parent_id"], "left").select(
-        "_id", "account_id", "limit", "products"
+    accounts = store.read("accounts").select(F.col("_row_id").alias("_root_id"), "_id", "account_id", "limit")
+    products = store.read("accounts__products").join(accounts, "_root_id").select(
+        "_id", "_list_idx", "account_id", "limit", F.col("value").alias("_element")
     )
-    return accounts, buckets
+    return lines, products
 
 
-def monthly_outputs(accounts: DataFrame, buckets: DataFrame) -> dict[str, DataFrame]:
-    """Every report and model output of the monthly run, from loaded documents."""
-    feats = features.account_features_from(accounts, buckets)
-    regression_rows = regression.regression_rows(buckets)
+def monthly_outputs(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """Every report and model output of the monthly run, from loaded trade lines and product rows."""
+    summary = reports.summary_from_lines(lines)
+    feats = features.features_from_parts(products, features.totals_from_lines(lines))
+    rows = regression.rows_from_lines(lines)
     return {
-        "daily_stock_summary": reports.daily_stock_summary_from(buckets),
-        "top_sold_stocks": reports.top_stocks_from(buckets, "sell"),
-        "top_bought_stocks": reports.top_stocks_from(buckets, "buy"),
-        "stock_volume_by_side": reports.stock_volume_by_side_from(buckets),
-        "account_products": reports.account_products_from(accounts),
-        "product_account_counts": reports.product_account_counts_from(accounts),
+        "daily_stock_summary": summary,
+        "top_sold_stocks": reports.top_stocks_from_summary(summary, "sell"),
+        "top_bought_stocks": reports.top_stocks_from_summary(summary, "buy"),
+        "stock_volume_by_side": reports.volume_by_side_from_summary(summary),
+        "account_products": reports.products_from_rows(products),
+        "product_account_counts": reports.counts_from_products(reports.products_from_rows(products)),
         "account_features": feats,
         "scaled_account_features": features.scaled_account_features_from(feats),
         "account_segments": segments.segment_rows_from(feats),
         "elbow_curve": segments.elbow_from(feats),
         "regression_time_holdout": regression.fit_and_score(
-            regression_rows.withColumn("is_test", F.col("transaction_date") > F.lit(regression.CUTOFF))
+            rows.withColumn("is_test", F.col("transaction_date") > F.lit(regression.CUTOFF))
         ),
-        "regression_random_holdout": regression.fit_and_score(regression_rows.withColumn("is_test", regression.test_flag())),
-        "daily_trade_forecast": forecasting.daily_forecast_from(buckets).select(*forecasting.BAND),
+        "regression_random_holdout": regression.fit_and_score(rows.withColumn("is_test", regression.test_flag())),
+        "daily_trade_forecast": forecasting.daily_forecast_from_counts(reports.daily_counts_from_lines(lines))
+        .select(*forecasting.BAND),
     }
 
 
@@ -147,19 +153,19 @@ def run_monthly(store: TableStore, out_dir: str) -> DataFrame:
     Returns one row per output with its row count.
     """
     spark = store.spark
-    accounts, buckets = loaded_collections(store)
-    # Every output starts from the re-nested documents: build them once for the run.
-    accounts = accounts.persist(StorageLevel.MEMORY_AND_DISK)
-    buckets = buckets.persist(StorageLevel.MEMORY_AND_DISK)
+    lines, products = loaded_rows(store)
+    # Every output starts from the loaded rows: read and join them once for the run.
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    products = products.persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     try:
-        for name, df in monthly_outputs(accounts, buckets).items():
+        for name, df in monthly_outputs(lines, products).items():
             path = os.path.join(out_dir, name)
             df.write.mode("overwrite").parquet(path)
             counts.append((name, spark.read.parquet(path).count()))
     finally:
-        accounts.unpersist()
-        buckets.unpersist()
+        lines.unpersist()
+        products.unpersist()
     return spark.createDataFrame(counts, "output string, row_count bigint")
 
 

@@ -31,7 +31,10 @@ COLUMNS = ["_id", "_list_idx", "account_id", "transaction_date", "type", "volume
 def regression_rows(buckets: DataFrame, with_symbol: bool = False) -> DataFrame:
     """Typed buy/sell trade lines with no NULL among the model's inputs; volumes of any sign kept."""
     fields = ["date", "amount", "transaction_code", "price", "total"] + (["symbol"] if with_symbol else [])
-    lines = trade_lines(buckets, fields)
+    return rows_from_lines(trade_lines(buckets, fields), with_symbol)
+
+
+def rows_from_lines(lines: DataFrame, with_symbol: bool = False) -> DataFrame:
     rows = lines.select(
         "_id", "_list_idx", "account_id",
         utc_date("date").alias("transaction_date"),

@@ -86,7 +86,12 @@ def summarise_trades(clean: DataFrame, period: str = "transaction_date") -> Data
 
 
 def daily_stock_summary_from(buckets: DataFrame, fields: list[str] = CLEAN_FIELDS) -> DataFrame:
-    return summarise_trades(clean_trades_from(buckets, fields))
+    return summary_from_lines(trade_lines(buckets, fields))
+
+
+def summary_from_lines(lines: DataFrame) -> DataFrame:
+    """Daily stock summary of trade lines (for example the loaded trade-line table)."""
+    return summarise_trades(clean_lines(lines))
 
 
 def daily_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +136,11 @@ def top_n(df: DataFrame, measure: str, key: str, n: int = TOP_N) -> DataFrame:
 
 
 def top_stocks_from(buckets: DataFrame, side: str, n: int = TOP_N) -> DataFrame:
-    ranked = top_n(volume_by_stock(daily_stock_summary_from(buckets, VOLUME_FIELDS), side), "total_volume", "stock", n)
+    return top_stocks_from_summary(daily_stock_summary_from(buckets, VOLUME_FIELDS), side, n)
+
+
+def top_stocks_from_summary(summary: DataFrame, side: str, n: int = TOP_N) -> DataFrame:
+    ranked = top_n(volume_by_stock(summary, side), "total_volume", "stock", n)
     return ranked.select("rank", "stock", "total_volume", compact_label("total_volume").alias("label"))
 
 
@@ -158,8 +167,12 @@ TOP_BOUGHT_STOCKS_SQL = _top_stocks_sql("buy")
 
 
 def stock_volume_by_side_from(buckets: DataFrame) -> DataFrame:
+    return volume_by_side_from_summary(daily_stock_summary_from(buckets, VOLUME_FIELDS))
+
+
+def volume_by_side_from_summary(summary: DataFrame) -> DataFrame:
     return (
-        daily_stock_summary_from(buckets, VOLUME_FIELDS)
+        summary
         .groupBy("stock", "type")
         .agg(
             F.sum("total_volume").cast("bigint").alias("total_volume"),
@@ -192,8 +205,12 @@ SELECT stock, type, total_volume, {label_sql('total_volume')} AS label FROM by_s
 
 def daily_trade_counts_from(buckets: DataFrame) -> DataFrame:
     """Trades per UTC day, every line counted; days without trades are absent."""
-    lines = trade_lines(buckets, ["date"]).where(F.col("date").isNotNull())
-    return lines.groupBy(utc_date("date").alias("ds")).agg(F.count(F.lit(1)).alias("y"))
+    return daily_counts_from_lines(trade_lines(buckets, ["date"]))
+
+
+def daily_counts_from_lines(lines: DataFrame) -> DataFrame:
+    dated = lines.where(F.col("date").isNotNull())
+    return dated.groupBy(utc_date("date").alias("ds")).agg(F.count(F.lit(1)).alias("y"))
 
 
 def daily_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +229,11 @@ FROM lines WHERE date IS NOT NULL GROUP BY ds ORDER BY ds
 def account_products_from(accounts: DataFrame) -> DataFrame:
     """One row per product element of each distinct account document."""
     docs = distinct_documents(accounts.select("_id", "account_id", "limit", "products"))
-    rows = unnest(docs, "products", ["_id", "account_id", "limit"])
+    return products_from_rows(unnest(docs, "products", ["_id", "account_id", "limit"]))
+
+
+def products_from_rows(rows: DataFrame) -> DataFrame:
+    """Account-product rows from product elements (``_element``) with their account's fields."""
     return rows.select(
         "_id",
         "_list_idx",
@@ -240,8 +261,12 @@ ACCOUNT_PRODUCTS_SQL = "WITH " + ACCOUNT_PRODUCTS_CTE + " SELECT * FROM ap"
 
 
 def product_account_counts_from(accounts: DataFrame) -> DataFrame:
+    return counts_from_products(account_products_from(accounts))
+
+
+def counts_from_products(products: DataFrame) -> DataFrame:
     return (
-        account_products_from(accounts)
+        products
         .where(F.col("product").isNotNull())
         .groupBy("product")
         .agg(F.count_distinct("account_id").alias("num_accounts"))
