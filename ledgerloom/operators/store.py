@@ -82,6 +82,13 @@ class TableStore:
             self._versions.update(written)
         return written
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the latest version of every committed table as a temporary view."""
+        names = sorted(self.current_versions())
+        for name in names:
+            self.read(name).createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in names]
+
     def row_counts(self, tables: list[str]) -> DataFrame:
         counts = []
         for name in tables:

@@ -4,6 +4,7 @@ from ledgerloom.sources.tables import (
     COLLECTION_TABLES,
     read_collection,
     read_table,
+    register_views,
 )
 
-__all__ = ["COLLECTION_TABLES", "read_collection", "read_table"]
+__all__ = ["COLLECTION_TABLES", "read_collection", "read_table", "register_views"]

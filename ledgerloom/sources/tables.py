@@ -35,3 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_collection(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
     return read_table(spark, data_dir, COLLECTION_TABLES[collection])
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register tables of a data folder as temporary views, so they can be queried with ``spark.sql``.
+
+    By default every ``<name>.parquet`` in the folder is registered under ``name``.
+    """
+    if names is None:
+        names = sorted(f[: -len(".parquet")] for f in os.listdir(data_dir) if f.endswith(".parquet"))
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names

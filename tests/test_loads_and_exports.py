@@ -198,3 +198,19 @@ def test_export_files_are_read_as_export_rows(spark):
     assert typed == [(oid(1), 1, 1000), (oid(2), 2, 2000)]
     whole = read_export_files(spark, os.path.join(folder, "pretty"), "accounts", 8, one_document_per_file=True)
     assert [r["account_id"] for r in exports.typed_documents(whole).collect()] == [2]
+
+
+def test_sql_over_snapshot_and_loaded_tables(spark, sf001):
+    from ledgerloom.sources import register_views
+    assert "trade_buckets" in register_views(spark, sf001)
+    direct = spark.sql("SELECT count(DISTINCT _id) FROM trade_buckets").first()[0]
+    store = TableStore(spark, run_dir(spark, "test_views"))
+    load_documents_into(store, read_table(spark, sf001, "account_docs"), read_table(spark, sf001, "trade_buckets"))
+    views = store.register_views(prefix="loaded_")
+    assert "loaded_transactions__transactions" in views
+    joined = spark.sql(
+        "SELECT count(*) FROM loaded_transactions t JOIN loaded_transactions__transactions tt "
+        "ON t._row_id = tt._parent_id"
+    ).first()[0]
+    assert spark.sql("SELECT count(*) FROM loaded_transactions").first()[0] == direct
+    assert joined == store.read("transactions__transactions").count()
