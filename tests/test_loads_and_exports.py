@@ -19,6 +19,7 @@ def line(doc) -> str:
 
 
 def test_quarantine_reasons(spark, tables):
+    # made-up export lines for the test; several are deliberately broken
     good = line({"_id": {"$oid": oid(1)}, "account_id": 1})
     data = tables(doc_exports=[
         (1, "accounts", EXPORTED, ""),
@@ -40,6 +41,7 @@ def test_quarantine_reasons(spark, tables):
 
 
 def test_extended_json_types(spark, tables):
+    # made-up documents for the test, in canonical and relaxed Extended JSON
     canonical = {
         "_id": {"$oid": oid(7)}, "account_id": {"$numberLong": "42"}, "transaction_count": {"$numberInt": "2"},
         "bucket_start_date": {"$date": {"$numberLong": "1420070400000"}},

@@ -95,6 +95,7 @@ def test_orphans_and_count_checks(spark, tables):
 
 
 def test_trade_line_reasons_in_order(spark, tables):
+    # made-up trade lines for the test, with deliberately unusable fields
     data = tables(trade_buckets=[bucket(1, 100, [
         trade(None, None, "BUY", None, price="x", total="1"),
         trade(ts(2015, 1, 2), 1, "Sell", "abc", price="1e1", total="10"),

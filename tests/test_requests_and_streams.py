@@ -18,6 +18,7 @@ def listing(poll, second, name, mtime, content=REQ, inbox=INBOX):
 
 
 def scenario():
+    """Made-up inbox listings for the test, including deliberately broken request files."""
     m1, m2 = ts(2016, 1, 1), ts(2016, 1, 2)
     return [
         listing(1, 0, "README.txt", m1, "notes"),
