@@ -94,3 +94,32 @@ def test_repeated_requests_store_one_forecast(spark, sf001):
     assert requests.stored_forecasts(store).count() == first
     per_key = requests.stored_forecasts(store).groupBy("request_key").count().collect()
     assert len({r["count"] for r in per_key}) == 1
+
+
+def test_stream_answers_each_request_once(spark, sf001):
+    from ledgerloom.operators.store import TableStore
+    from ledgerloom.sources import read_table
+    rows = scenario()
+    root = run_dir(spark, "test_stream_forecasts")
+    landing, ckpt = os.path.join(root, "landing"), os.path.join(root, "ckpt")
+    store = TableStore(spark, os.path.join(root, "store"))
+    buckets = read_table(spark, sf001, "trade_buckets")
+    polls = sorted({(r[2], r[0]) for r in rows})
+    for i, (_, poll) in enumerate(polls):
+        part = spark.createDataFrame([r for r in rows if r[0] == poll], INBOX_LISTINGS)
+        part.coalesce(1).write.parquet(os.path.join(root, "scratch", str(i)))
+        src = [f for f in os.listdir(os.path.join(root, "scratch", str(i))) if f.endswith(".parquet")][0]
+        os.makedirs(landing, exist_ok=True)
+        target = os.path.join(landing, f"{i:03d}.parquet")
+        os.replace(os.path.join(root, "scratch", str(i), src), target)
+        os.utime(target, (2_000_000 + i, 2_000_000 + i))
+        if i == 3:
+            request_feed.run_request_forecasts(spark, landing, buckets, store, ckpt)
+    request_feed.run_request_forecasts(spark, landing, buckets, store, ckpt, files_per_batch=2)
+    keys = {r["request_key"] for r in store.read("requests").collect()}
+    assert keys == {"a.json@2016-01-01 00:00:00.000000", "d.json@2016-01-02 00:00:00.000000",
+                    "a.json@2016-01-02 00:00:00.000000"}
+    assert store.read("forecasts").select("forecast_id").distinct().count() == 1
+    answered = requests.stored_forecasts(store).groupBy("request_key").count().collect()
+    assert len(answered) == 3 and len({r["count"] for r in answered}) == 1
+    assert {r["reason"] for r in store.read("request_quarantine").collect()} == {"no_sensor_data", "unknown_keys", "malformed"}
