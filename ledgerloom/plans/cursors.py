@@ -125,6 +125,31 @@ def cursor_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "collection string, last_value timestamp, boundary_ids array<string>")
 
 
+# Movies' text cursor read in SQL: the first 26 characters hold microseconds.
+_MOVIE_CURSOR_SQL = "try_strptime(substr(lastupdated, 1, 26), '%Y-%m-%d %H:%M:%S.%f')"
+
+CURSOR_HIGH_WATER_MARK_SQL = f"""
+WITH c AS (SELECT DISTINCT _id, timezone('UTC', date) AS cur FROM comment_docs WHERE date IS NOT NULL),
+m AS (SELECT DISTINCT _id, {_MOVIE_CURSOR_SQL} AS cur FROM movie_docs WHERE {_MOVIE_CURSOR_SQL} IS NOT NULL),
+l AS (SELECT DISTINCT _id, timezone('UTC', last_scraped) AS cur FROM listing_docs WHERE last_scraped IS NOT NULL),
+a AS (SELECT 'comments' AS collection, * FROM c UNION ALL SELECT 'movies', * FROM m
+      UNION ALL SELECT 'listings', * FROM l),
+top AS (SELECT collection, max(cur) AS last_value FROM a GROUP BY collection)
+SELECT t.collection, t.last_value, list_sort(list(DISTINCT a._id)) AS boundary_ids
+FROM top t JOIN a ON a.collection = t.collection AND a.cur = t.last_value
+GROUP BY t.collection, t.last_value
+"""
+
+PENDING_DOCUMENT_COUNT_SQL = f"""
+SELECT 'comments' AS collection, count(DISTINCT _id) AS pending FROM comment_docs
+WHERE date >= TIMESTAMPTZ '2005-01-01 00:00:00+00' AND date < TIMESTAMPTZ '2005-06-01 00:00:00+00'
+UNION ALL
+SELECT 'movies', count(DISTINCT _id) FROM movie_docs WHERE {_MOVIE_CURSOR_SQL} >= TIMESTAMP '2016-01-01 00:00:00'
+UNION ALL
+SELECT 'listings', count(DISTINCT _id) FROM listing_docs WHERE last_scraped IS NOT NULL
+"""
+
+
 def pending_document_count(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Distinct documents inside each collection's cursor range, capped by ``limit``."""
     ranges = {

@@ -60,14 +60,43 @@ def rebuild_buckets(root: DataFrame, lines: DataFrame) -> DataFrame:
     """
     arrays = rebuild_array(lines, TRADE_FIELDS)
     joined = root.join(arrays, root["_row_id"] == arrays["_parent_id"], "left")
-    return joined.select(*BUCKET_FIELDS[:-1], F.col("_array").alias("transactions"))
+    empty = F.array().cast(arrays.schema["_array"].dataType)
+    return joined.select(*BUCKET_FIELDS[:-1], F.coalesce(F.col("_array"), empty).alias("transactions"))
 
 
 def rebuild_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket documents re-nested from their normalised tables (a document without trades gets ``[]``)."""
     tables = bucket_tables(read_table(spark, data_dir, "trade_buckets"), new_load_id())
     return rebuild_buckets(tables["transactions"], tables["transactions__transactions"])
 
 
+REBUILD_DOCUMENTS_SQL = """
+SELECT _id, any_value(account_id) AS account_id, any_value(transaction_count) AS transaction_count,
+       any_value(bucket_start_date) AS bucket_start_date, any_value(bucket_end_date) AS bucket_end_date,
+       coalesce(any_value(transactions), []) AS transactions
+FROM trade_buckets GROUP BY _id
+"""
+
+# Lineage keys as the normaliser derives them: md5 over parts joined by U+0001.
+NORMALIZE_ACCOUNT_PRODUCTS_SQL = """
+WITH d AS (SELECT _id, any_value(products) AS products FROM account_docs GROUP BY _id),
+p AS (SELECT md5(concat_ws(chr(1), 'accounts', _id)) AS parent, UNNEST(products) AS value,
+             CAST(generate_subscripts(products, 1) - 1 AS BIGINT) AS _list_idx FROM d)
+SELECT value, md5(concat_ws(chr(1), parent, 'products', CAST(_list_idx AS VARCHAR))) AS _row_id,
+       parent AS _parent_id, parent AS _root_id, _list_idx FROM p
+"""
+
+NORMALIZE_TRADE_LINES_SQL = """
+WITH d AS (SELECT _id, any_value(transactions) AS transactions FROM trade_buckets GROUP BY _id),
+t AS (SELECT md5(concat_ws(chr(1), 'transactions', _id)) AS parent, UNNEST(transactions) AS e,
+             CAST(generate_subscripts(transactions, 1) - 1 AS BIGINT) AS _list_idx FROM d)
+SELECT e.date AS date, e.amount AS amount, e.transaction_code AS transaction_code, e.symbol AS symbol,
+       e.price AS price, e.total AS total,
+       md5(concat_ws(chr(1), parent, 'transactions', CAST(_list_idx AS VARCHAR))) AS _row_id,
+       parent AS _parent_id, parent AS _root_id, _list_idx FROM t
+"""
+
+
 # --------------------------------------------------------------------------- loads
 
 
