@@ -186,6 +186,13 @@ def movies_merge_since(spark: SparkSession, data_dir: str, initial_value: Any =
     )
 
 
+MOVIES_MERGE_SINCE_SQL = f"""
+SELECT DISTINCT ON (_id) _id, title, year, runtime, {_MOVIE_CURSOR_SQL} AS lastupdated,
+       catalog.id AS catalog__id, catalog.rating AS catalog__rating, catalog.votes AS catalog__votes
+FROM movie_docs WHERE {_MOVIE_CURSOR_SQL} >= TIMESTAMP '2016-01-01 00:00:00'
+"""
+
+
 # --------------------------------------------------------------------------- scans
 
 

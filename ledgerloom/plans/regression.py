@@ -155,3 +155,62 @@ def regression_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
         "stock", "type", F.col("b1").alias("coef_volume"), F.col("b2").alias("coef_unit_price"),
         F.col("b0").alias("intercept"), F.when(F.col("b1").isNotNull(), F.col("r2")).alias("r2"), "n",
     )
+
+
+def _ols_sql(groups: str, source: str, singular: float = 1e-12) -> str:
+    """Closed-form two-regressor least squares per group from population moments (DuckDB dialect)."""
+    return f"""
+  SELECT {groups}, count(*) AS n, avg(volume) AS m1, avg(unit_price) AS m2, avg(total_value) AS my,
+         var_pop(volume) AS s11, var_pop(unit_price) AS s22, covar_pop(volume, unit_price) AS s12,
+         covar_pop(volume, total_value) AS s1y, covar_pop(unit_price, total_value) AS s2y,
+         var_pop(total_value) AS syy
+  FROM {source} GROUP BY {groups}), fit AS (
+  SELECT *, s11 * s22 - s12 * s12 AS det,
+         n >= 3 AND s11 * s22 - s12 * s12 > {singular} * s11 * s22 AND s11 * s22 - s12 * s12 > 0 AS ok
+  FROM mom), coef AS (
+  SELECT *, CASE WHEN ok THEN (s1y * s22 - s2y * s12) / det END AS b1,
+            CASE WHEN ok THEN (s2y * s11 - s1y * s12) / det END AS b2
+  FROM fit), model AS (
+  SELECT *, my - b1 * m1 - b2 * m2 AS b0 FROM coef)"""
+
+
+REGRESSION_BY_SYMBOL_SQL = "WITH " + TRADE_LINES_CTE + f""",
+r AS (SELECT symbol AS stock, lower(transaction_code) AS type, CAST(amount AS DOUBLE) AS volume,
+             {decimal_sql('price')} AS unit_price, {decimal_sql('total')} AS total_value,
+             {utc_date_sql('date')} AS transaction_date, account_id FROM lines),
+rows AS (SELECT * FROM r WHERE type IN ('buy', 'sell') AND stock IS NOT NULL AND account_id IS NOT NULL
+         AND transaction_date IS NOT NULL AND volume IS NOT NULL AND unit_price IS NOT NULL
+         AND total_value IS NOT NULL),
+mom AS ({_ols_sql("stock, type", "rows")}
+SELECT stock, type, b1 AS coef_volume, b2 AS coef_unit_price, b0 AS intercept,
+       CASE WHEN b1 IS NOT NULL AND syy > 0 THEN (b1 * s1y + b2 * s2y) / syy END AS r2, n
+FROM model
+"""
+
+_TIME_ROWS_SQL = "WITH " + TRADE_LINES_CTE + f""",
+r AS (SELECT _id, _list_idx, account_id, {utc_date_sql('date')} AS transaction_date, lower(transaction_code) AS type,
+             CAST(amount AS DOUBLE) AS volume, {decimal_sql('price')} AS unit_price,
+             {decimal_sql('total')} AS total_value FROM lines),
+rows AS (SELECT * FROM r WHERE type IN ('buy', 'sell') AND account_id IS NOT NULL AND transaction_date IS NOT NULL
+         AND volume IS NOT NULL AND unit_price IS NOT NULL AND total_value IS NOT NULL),
+train AS (SELECT * FROM rows WHERE transaction_date <= DATE '2015-12-31'),
+test AS (SELECT * FROM rows WHERE transaction_date > DATE '2015-12-31'),
+mom AS ({_ols_sql("type", "train")}"""
+
+REGRESSION_TIME_HOLDOUT_SQL = _TIME_ROWS_SQL + """,
+scored AS (SELECT t.type, t.total_value AS y, m.b0 + m.b1 * t.volume + m.b2 * t.unit_price AS p
+           FROM test t LEFT JOIN model m ON t.type = m.type),
+metrics AS (SELECT type, count(*) AS n_test, avg((y - p) * (y - p)) AS mse, var_pop(y) AS var_y
+            FROM scored GROUP BY type),
+sides AS (SELECT * FROM (VALUES ('buy'), ('sell')) v(type))
+SELECT s.type, m.b1 AS coef_volume, m.b2 AS coef_unit_price, m.b0 AS intercept, x.mse,
+       CASE WHEN x.var_y > 0 THEN 1 - x.mse / x.var_y END AS r2,
+       coalesce(m.n, 0) AS n_train, coalesce(x.n_test, 0) AS n_test
+FROM sides s LEFT JOIN model m ON s.type = m.type LEFT JOIN metrics x ON s.type = x.type
+"""
+
+REGRESSION_HOLDOUT_PREDICTIONS_SQL = _TIME_ROWS_SQL + """
+SELECT t._id, t._list_idx, t.type, t.transaction_date, t.total_value AS actual,
+       m.b0 + m.b1 * t.volume + m.b2 * t.unit_price AS predicted
+FROM test t LEFT JOIN model m ON t.type = m.type
+"""
