@@ -211,6 +211,23 @@ def load_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Accounts of the newest batch (usable lines, newest export of each _id) and their product elements.
+REPLACE_LOAD_SQL = """
+WITH b AS (SELECT max(batch_id) AS b FROM doc_exports),
+lines AS (SELECT DISTINCT batch_id, collection, exported_at, line FROM doc_exports WHERE batch_id = (SELECT b FROM b)),
+usable AS (
+  SELECT *, json_extract_string(line, '$._id."$oid"') AS oid FROM lines
+  WHERE NOT regexp_matches(line, '^\\s*$') AND json_valid(line) AND json_type(line) = 'OBJECT'
+    AND json_type(line, '$._id."$oid"') = 'VARCHAR'
+    AND regexp_matches(json_extract_string(line, '$._id."$oid"'), '^[0-9a-fA-F]{24}$')
+    AND collection = 'accounts'),
+latest AS (SELECT oid, arg_max(line, exported_at) AS line FROM usable GROUP BY oid)
+SELECT 'accounts' AS table_name, count(*) AS row_count FROM latest
+UNION ALL
+SELECT 'accounts__products', coalesce(sum(CASE WHEN json_type(line, '$.products') = 'ARRAY'
+                                      THEN json_array_length(line, '$.products') ELSE 0 END), 0) FROM latest
+"""
+
 # A load leaves no child row without its parent and root: the check's answer is empty.
 LOAD_LINEAGE_CHECK_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS _row_id, CAST(NULL AS VARCHAR) AS problem

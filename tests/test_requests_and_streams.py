@@ -123,3 +123,10 @@ def test_stream_answers_each_request_once(spark, sf001):
     answered = requests.stored_forecasts(store).groupBy("request_key").count().collect()
     assert len(answered) == 3 and len({r["count"] for r in answered}) == 1
     assert {r["reason"] for r in store.read("request_quarantine").collect()} == {"no_sensor_data", "unknown_keys", "malformed"}
+
+
+def test_parse_requests_matches_sql_on_broken_files(spark, tables):
+    from tests.compare import assert_same, duck
+    data = tables(inbox_listings=scenario())
+    assert_same(requests.parse_requests(spark, data), duck(data), requests.PARSE_REQUESTS_SQL)
+    assert_same(requests.request_feed(spark, data), duck(data), requests.REQUEST_FEED_SQL)
