@@ -11,7 +11,7 @@ from ledgerloom.operators.normalize import normalize
 from ledgerloom.plans.loads import merge_load
 from ledgerloom.operators.store import TableStore
 from ledgerloom.session import run_dir
-from tests.builders import oid, ts
+from tests.builders import oid
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.store import TableStore
 from ledgerloom.plans import exports, loads
-from ledgerloom.plans.loads import account_tables, bucket_tables, load_documents_into, merge_load, replace_load_tables
+from ledgerloom.plans.loads import account_tables, load_documents_into, merge_load, replace_load_tables
 from ledgerloom.session import run_dir
 from ledgerloom.sources import read_table
 from tests.builders import EXPORTED, account, bucket, oid, trade, ts
