@@ -23,6 +23,7 @@ from ledgerloom.operators.incremental import CursorState, cursor_range, limit_va
 from ledgerloom.operators.normalize import normalize
 from ledgerloom.operators.store import TableStore, new_load_id
 from ledgerloom.plans.loads import merge_load
+from ledgerloom.plans.sql_common import decimal_sql
 from ledgerloom.session import run_dir
 from ledgerloom.sources import COLLECTION_TABLES, read_table
 from ledgerloom.sources.collections import scan_collection, scan_database
@@ -288,6 +289,15 @@ ENFORCED_BUCKET_SCHEMA = T.StructType(
 )
 
 
+SCHEMA_ENFORCED_SCAN_SQL = f"""
+SELECT _id, account_id,
+       list_transform(transactions, lambda t: CASE WHEN t IS NULL THEN NULL ELSE struct_pack(
+           date := t.date, amount := t.amount, symbol := t.symbol, price := {decimal_sql('t.price')}) END)
+       AS transactions
+FROM trade_buckets
+"""
+
+
 def schema_enforced_scan(spark: SparkSession, data_dir: str, projection: list[str] | None = None) -> DataFrame:
     """Buckets as the declared schema has them; the schema wins over any projection, repeats kept."""
     return scan_collection(spark, data_dir, "transactions", schema=ENFORCED_BUCKET_SCHEMA, include=projection,
