@@ -1,4 +1,4 @@
-"""Cutting Arrow text columns into batches that hold about the same number of bytes."""
+"""Cutting columns of texts into batches of about the same size."""
 
 from __future__ import annotations
 
@@ -26,4 +26,15 @@ def by_bytes(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, list[s
         start, done = stop, int(ends[stop - 1])
 
 
+def slices_by_length(texts: list[str], most: int = 1 << 20) -> Iterator[slice]:
+    """Slices of consecutive texts with about ``most`` characters together."""
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
+        yield slice(start, stop)
+        start = stop
+
+
 ship_by_value(__name__)

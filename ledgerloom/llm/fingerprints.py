@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerloom.llm.batching import slices_by_length
 from ledgerloom.llm.shingles import mix, shingle_counts
 from ledgerloom.operators.shipping import ship_by_value
 from ledgerloom.sources import read_table
@@ -70,17 +71,6 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
-def texts_by_bytes(texts: list[str], most: int = 1 << 20) -> Iterator[slice]:
-    """Slices of consecutive texts with about ``most`` characters together."""
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    start = 0
-    while start < len(texts):
-        done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def fingerprint_texts(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """``keep`` columns and the ``fingerprint`` of each text in hexadecimal; null counts as empty."""
     schema = StructType([*docs.select(*keep).schema.fields, StructField("fingerprint", StringType())])
@@ -89,7 +79,7 @@ def fingerprint_texts(docs: DataFrame, keep: list[str], text: str = "text") -> D
         sampler = WeightedSampler()
         for batch in batches:
             texts = batch.pop("_text").tolist()
-            batch["fingerprint"] = [x.tobytes().hex() for s in texts_by_bytes(texts) for x in sampler.sign(texts[s])]
+            batch["fingerprint"] = [x.tobytes().hex() for s in slices_by_length(texts) for x in sampler.sign(texts[s])]
             yield batch
 
     return docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text")).mapInPandas(sign, schema)
@@ -149,7 +139,7 @@ def fingerprint_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def compare(sampler: WeightedSampler, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         texts, ids, follows = rows["text"].tolist(), rows["id"], ~rows["follows"].to_numpy(bool)
-        for part in texts_by_bytes(texts[:-1]):
+        for part in slices_by_length(texts[:-1]):
             own = texts[part.start : part.stop + 1]
             cuts = [len(t) // 4 for t in own[:-1]]
             edited = [t[: len(t) - k] + after[:k] for t, after, k in zip(own, own[1:], cuts)]
