@@ -10,16 +10,26 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm import exact_copies, mixing, piece_coding
+from ledgerloom.llm import exact_copies, language_id, mixing, near_copies, piece_coding
 from ledgerloom.session import run_dir
 from ledgerloom.sources import read_table
 
 
+def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents in some language; texts without any letter go."""
+    return language_id.drop_unknown_languages(docs)
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each distinct text."""
     return exact_copies.drop_copies(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each class of near copies."""
+    return near_copies.drop_near_copies(docs)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, a row for each pass over its source."""
     return mixing.mix_documents(docs)
@@ -31,7 +41,9 @@ def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("language_id", in_a_language),
     ("exact_copies", without_copies),
+    ("near_copies", without_near_copies),
     ("mix", mixed),
     ("piece_coding", encoded),
 ]

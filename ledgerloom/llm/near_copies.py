@@ -7,7 +7,7 @@ copies form one class.
 Equal bags are one node from the start. Nodes that agree on a band of their
 signatures share a bucket. In each bucket, every node is compared with the
 bucket's leader only, so a huge group costs one comparison for each member.
-Further turns with other leaders link what was not near enough to the first.
+A second look with other leaders links what was not near enough to the first.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from ledgerloom.sources import read_table
 
 LIKENESS = 0.8
 BANDS, BAND_PLACES = 25, 5  # two texts of likeness 0.8 meet in some band with a probability of 0.99995
-TURNS = 3
+SECOND_LOOK = (1, 2, 3, 4)  # how far apart the two bands are that nodes are shared out by again
 
 
 def occurrences(terms: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,11 +104,11 @@ def link_classes(rows: DataFrame) -> DataFrame:
 
     The first leader of a bucket is the node with the most mates in all its
     buckets, which in a family of copies is the text nearest to all others.
-    Up to :data:`TURNS` more turns look for copies that are not near enough to
-    such a centre. They share out the nodes by two bands at a time, which few
-    but real near copies have in common, draw leaders by lot, and leave out
-    buckets whose nodes are in one class by then. A turn costs one comparison
-    for each node and bucket at most; one that finds nothing is the last.
+    A second look finds copies that are not near enough to such a centre. It
+    shares out the nodes by two bands at a time, which few but real near copies
+    have in common, draws leaders by lot, and leaves out buckets whose nodes
+    are in one class by then. Either look costs one comparison for each node
+    and bucket at most.
     """
     nodes = rows.select("bag", F.octet_length("occurrences").alias("size"), "bands").dropDuplicates(["bag"])
     members = nodes.select("bag", F.explode("bands").alias("bucket"))
@@ -118,28 +118,26 @@ def link_classes(rows: DataFrame) -> DataFrame:
     held = rows.join(mates, "bag", "left_semi").select("bag", "occurrences").dropDuplicates(["bag"]).checkpoint()
     nodes = nodes.join(mates, "bag").select("bands", F.struct("mates", "bag", "size").alias("node")).checkpoint()
 
-    placed = met.join(nodes.select("node"), F.col("bag") == F.col("node.bag")).select("bucket", "node", F.col("bag").alias("label"))
+    placed = nodes.select("node", F.col("node.bag").alias("label"), F.explode("bands").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.max("node").alias("leader")).withColumn("leader_label", F.col("leader.bag"))
-    links = found = _alike(_compared(placed, leaders), held)
-    for turn in range(1, TURNS + 1):
-        if found.isEmpty():
-            break
-        labels = least_labels(links).toDF("bag", "label")
-        pairs_of_bands = F.array(*[
-            F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + turn) % BANDS))) for i in range(BANDS)
-        ])
-        placed = nodes.join(labels, F.col("node.bag") == F.col("bag"), "left").select(
-            "node", F.coalesce("label", "node.bag").alias("label"), F.explode(pairs_of_bands).alias("bucket")
-        )
-        mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        placed = placed.join(mixed, "bucket", "left_semi").checkpoint()
-        lot = F.xxhash64("node.bag", F.lit(turn))
-        leaders = placed.groupBy("bucket").agg(F.max_by(F.struct("node", "label"), lot).alias("drawn")).select(
-            "bucket", F.col("drawn.node").alias("leader"), F.col("drawn.label").alias("leader_label")
-        )
-        found = _alike(_compared(placed, leaders), held)
-        links = links.union(found)
-    return least_labels(links).toDF("bag", "label")
+    links = _alike(_compared(placed, leaders), held)
+
+    labels = least_labels(links).toDF("bag", "label")
+    two_bands = F.array(*[
+        F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + apart) % BANDS)))
+        for apart in SECOND_LOOK for i in range(BANDS)
+    ])
+    placed = nodes.join(labels, F.col("node.bag") == F.col("bag"), "left").select(
+        "node", F.coalesce("label", "node.bag").alias("label"), F.explode(two_bands).alias("bucket")
+    )
+    lot = F.xxhash64("node.bag", "bucket")
+    leaders = (
+        placed.groupBy("bucket")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max_by(F.struct("node", "label"), lot).alias("drawn"))
+        .where("low < high")
+        .select("bucket", F.col("drawn.node").alias("leader"), F.col("drawn.label").alias("leader_label"))
+    )
+    return least_labels(links.union(_alike(_compared(placed, leaders), held))).toDF("bag", "label")
 
 
 def mark_near_copies(docs: DataFrame) -> DataFrame:
