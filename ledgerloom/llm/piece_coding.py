@@ -81,7 +81,8 @@ class PieceCoder:
 
         self.tokenizer = Tokenizer.from_str(settings)
         self.reference = SentencePieceProcessor(model_proto=model_bytes)
-        self.table = PartTable(parse_model(model_bytes), self.encode_parts)
+        self.numbers = list(range(self.tokenizer.get_vocab_size()))  # one object for each id, shared by all parts
+        self.table = PartTable(parse_model(model_bytes), self.encode_parts, most_parts=250_000)
         self.unlike: set[str] = set()  # parts with other ids than SentencePiece gives
         self.changed: set[str] = set()  # parts that decoding does not give back
 
@@ -105,7 +106,7 @@ class PieceCoder:
                 self.unlike.update(p for p, x, y in zip(parts[i : i + width], ids[i : i + width], again) if x != y)
         back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
         self.changed.update(p for p, text in zip(parts, back) if p != text)
-        return ids
+        return [[self.numbers[i] for i in x] for x in ids]
 
     def ids_of(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
