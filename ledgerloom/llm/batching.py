@@ -7,11 +7,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from ledgerloom.operators.shipping import ship_by_value
 
 
-def by_bytes(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+ROWS_A_BATCH = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand documents to Python in batches of at most :data:`ROWS_A_BATCH` rows.
+
+    Its default of 10,000 rows suits short rows; of whole texts, that many fill
+    tens of megabytes several times over in every task.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name, "0")) <= ROWS_A_BATCH:
+        spark.conf.set(name, str(ROWS_A_BATCH))
+
+
+def by_bytes(texts: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, list[str]]]:
     """``(first row, texts)`` for consecutive rows of about ``most`` bytes together.
 
     A text that is longer than ``most`` is a batch of its own; no text is cut.

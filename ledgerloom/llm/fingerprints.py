@@ -61,7 +61,8 @@ class WeightedSampler:
             keys = self.single[draw] | name
             if len(many):
                 rank, level = self.ranks(draw[many], weight)
-                keys[many] = rank | (mix(terms[many] + level.astype(np.int64).astype(np.uint64)) >> np.uint64(32))
+                other = mix(terms[many] + level.astype(np.int64).astype(np.uint64)) >> np.uint64(32)
+                keys[many] = rank | np.where(level == 0, name[many], other)  # level 0 is that of weight 1
             out[:, i] = np.minimum.reduceat(keys, starts[:-1]) & np.uint64(0xFFFF)
         return out
 

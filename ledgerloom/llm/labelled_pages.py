@@ -76,6 +76,6 @@ def labelled_page(draw: random.Random) -> tuple[list[Block], list[int]]:
     return [b._replace(text=b.text.replace(mark, "")) for b in blocks], [int(mark in b.text) for b in blocks]
 
 
-def labelled_pages(n: int = 600, seed: int = 5) -> list[tuple[list[Block], list[int]]]:
+def labelled_pages(n: int = 1500, seed: int = 5) -> list[tuple[list[Block], list[int]]]:
     draw = random.Random(seed)
     return [labelled_page(draw) for _ in range(n)]

@@ -62,9 +62,7 @@ class BlockParser(HTMLParser):
             self.open.append((tag, frozenset([f"<{tag}>", *re.findall(r"[a-z]+", named.lower())])))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag in INLINE and tag not in EMPTY:
-            self.handle_endtag(tag)
+        self.handle_starttag(tag, attrs)  # HTML has no self-closing elements but the empty ones
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

@@ -74,7 +74,7 @@ def _chances(scores: list[float], follows: np.ndarray) -> tuple[np.ndarray, np.n
     return np.exp(ahead[:, 1] + behind[:, 1] - total), pairs
 
 
-def train_page_model(pages: list[tuple[list[Block], list[int]]], rounds: int = 8, rate: float = 0.3) -> PageModel:
+def train_page_model(pages: list[tuple[list[Block], list[int]]], rounds: int = 6, rate: float = 0.3) -> PageModel:
     """Fit to labelled pages by gradient ascent with a step size for each weight."""
     model, squares = PageModel({}, np.zeros((2, 2))), {}
     follow_squares = np.full((2, 2), 1e-6)

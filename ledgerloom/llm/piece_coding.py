@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.llm.batching import by_bytes
+from ledgerloom.llm.batching import by_bytes, use_small_batches
 from ledgerloom.llm.sentencepiece_model import BPE, BYTE, MARKER, NORMAL, USER_DEFINED, PieceModel, parse_model
 from ledgerloom.llm.words_apart import PartTable
 from ledgerloom.operators.shipping import ship_by_value
@@ -82,7 +82,7 @@ class PieceCoder:
         self.tokenizer = Tokenizer.from_str(settings)
         self.reference = SentencePieceProcessor(model_proto=model_bytes)
         self.numbers = list(range(self.tokenizer.get_vocab_size()))  # one object for each id, shared by all parts
-        self.table = PartTable(parse_model(model_bytes), self.encode_parts, most_parts=250_000)
+        self.table = PartTable(parse_model(model_bytes), self.encode_parts, most_parts=150_000)
         self.unlike: set[str] = set()  # parts with other ids than SentencePiece gives
         self.changed: set[str] = set()  # parts that decoding does not give back
 
@@ -128,6 +128,7 @@ def encode_texts(docs: DataFrame, model_bytes: bytes, keep: list[str], text: str
     clash = {"ids", "n_tokens", "round_trip", "parity"} & set(keep)
     if clash:
         raise ValueError(f"columns {sorted(clash)} would be overwritten")
+    use_small_batches(docs.sparkSession)
     settings = tokenizer_json(model_bytes)
     kept = docs.select(*keep, F.coalesce(F.col(text), F.lit("")))
     schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL(CODED).fields)

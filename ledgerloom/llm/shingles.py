@@ -54,8 +54,8 @@ def shingle_counts(texts: list[str], size: int = WORDS) -> tuple[np.ndarray, np.
     at = np.arange(len(words))
     shingles = np.zeros(len(words), np.uint64)
     for k, factor in enumerate(_powers(_BASE, size)):
-        held = at[: len(at) - k] + k < end[: len(at) - k]
-        shingles[: len(at) - k] += np.where(held, words[k:], np.uint64(0)) * factor
+        n = max(len(at) - k, 0)
+        shingles[:n] += np.where(at[:n] + k < end[:n], words[k:], np.uint64(0)) * factor
     whole = (at + size <= end) | (at == np.repeat(starts[:-1], n_words))
     shingles = mix(shingles[whole])
     kept = np.concatenate([[0], np.cumsum(whole)])[starts]
