@@ -41,7 +41,7 @@ def by_bytes(texts: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int, list[s
         start, done = stop, int(ends[stop - 1])
 
 
-def slices_by_length(texts: list[str], most: int = 1 << 20) -> Iterator[slice]:
+def slices_by_length(texts: list[str], most: int = 1 << 18) -> Iterator[slice]:
     """Slices of consecutive texts with about ``most`` characters together."""
     ends = np.cumsum([len(t) + 1 for t in texts])
     start = 0

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from ledgerloom.llm.batching import use_small_batches
 from ledgerloom.operators.shipping import ship_by_value
 from ledgerloom.sources import read_table
 
@@ -129,6 +130,7 @@ def is_held_out() -> Column:
 
 def fitted_model(docs: DataFrame) -> LanguageModel:
     """A model of the languages that the documents outside the held-out quarter are labelled with."""
+    use_small_batches(docs.sparkSession)
     found = training_texts(docs.where(~F.coalesce(is_held_out(), F.lit(False))))
     return fit_languages([t for t, _ in found], [lang for _, lang in found])
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ledgerloom.llm.bag_minhash import sign_bags
-from ledgerloom.llm.batching import slices_by_length
+from ledgerloom.llm.batching import slices_by_length, use_small_batches
 from ledgerloom.llm.components import least_labels
 from ledgerloom.llm.rows import keep_rows, repeat_number, row_key
 from ledgerloom.llm.shingles import mix, shingle_counts
@@ -54,6 +54,7 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def sign_documents(docs: DataFrame) -> DataFrame:
     """For every text a name of its ``bag``, the hashed ``bands`` of its signature and its ``occurrences``."""
+    use_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
