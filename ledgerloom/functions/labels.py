@@ -15,10 +15,15 @@ def compact_label(col: Column | str) -> Column:
     ``1000.0K``; negative values are never shortened.
     """
     x = F.col(col) if isinstance(col, str) else col
-    exact = x.cast("decimal(38,0)")
 
     def scaled(unit: int, suffix: str) -> Column:
-        return F.concat(F.bround(exact / F.lit(unit).cast("decimal(38,0)"), 1).cast("string"), F.lit(suffix))
+        part = unit // 10  # labels count tenths of their unit; whole numbers keep the rounding exact
+        rest = x % part
+        tenths = ((x - rest) / part).cast("bigint")
+        up = (rest * 2 > part) | ((rest * 2 == part) & (tenths % 2 == 1))
+        rounded = tenths + up.cast("bigint")
+        whole = ((rounded - rounded % 10) / 10).cast("bigint").cast("string")
+        return F.concat(whole, F.lit("."), (rounded % 10).cast("string"), F.lit(suffix))
 
     return (
         F.when(x >= 1_000_000_000, scaled(1_000_000_000, "B"))

@@ -26,7 +26,7 @@ def utc_date(col: Column | str) -> Column:
 def strip_unicode_space(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (spaces, tabs, no-break spaces)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
+    return F.regexp_replace(c, r"^[\s\x{85}\p{Z}\x{FEFF}]+|[\s\x{85}\p{Z}\x{FEFF}]+$", "")
 
 
 def parse_nano_text_timestamp(col: Column | str) -> Column:

@@ -97,33 +97,8 @@ class TableStore:
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def upsert(old: DataFrame | None, new: DataFrame, key: str = "_id") -> DataFrame:
-    """Rows of ``old`` whose key is not in ``new``, plus all of ``new``."""
-    if old is None:
-        return new
-    return old.join(new.select(key).distinct(), key, "left_anti").unionByName(new, allowMissingColumns=True)
-
-
 def drop_children(old: DataFrame | None, replaced_roots: DataFrame, root_col: str = "_root_id") -> DataFrame | None:
     """Child rows whose document was not replaced (all rows of a replaced document go)."""
     if old is None:
         return None
     return old.join(replaced_roots.select(F.col("_row_id").alias(root_col)).distinct(), root_col, "left_anti")
-
-
-def unique_id() -> str:
-    return uuid.uuid4().hex
-
-
-# Largest table, in rows, that a job broadcasts to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is known to be within ``max_rows``.
-
-    Beyond the bound the table is returned unmarked and Spark plans an
-    ordinary shuffle join (or broadcasts on its own measured size).
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df

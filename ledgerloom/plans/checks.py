@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_decimal
 from ledgerloom.operators.documents import distinct_documents, trade_lines
-from ledgerloom.operators.store import broadcast_if_small
 from ledgerloom.plans.sql_common import TRADE_LINES_CTE, decimal_sql
 from ledgerloom.sources import COLLECTION_TABLES, read_table
 
@@ -58,7 +57,7 @@ def orphan_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_table(spark, data_dir, "account_docs").select("account_id").where(F.col("account_id").isNotNull()).distinct()
     used = raw.select("account_id").distinct()
     orphan_ids = used.join(known, "account_id", "left_anti")
-    orphan_ids = broadcast_if_small(orphan_ids.select(F.col("account_id").alias("orphan_id")))
+    orphan_ids = orphan_ids.select(F.col("account_id").alias("orphan_id"))
     buckets = distinct_documents(raw.select("_id", "account_id", "transactions"))
     orphans = buckets.join(orphan_ids, buckets["account_id"].eqNullSafe(orphan_ids["orphan_id"]), "left_semi")
     return orphans.select("_id", "account_id", array_length(F.col("transactions")).alias("trade_lines"))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import parse_decimal, utc_date
 from ledgerloom.operators.documents import trade_lines
 from ledgerloom.operators.least_squares import fit_groups, holdout_metrics, predict
-from ledgerloom.operators.store import broadcast_if_small
 from ledgerloom.plans.sql_common import TRADE_LINES_CTE, decimal_sql, utc_date_sql
 from ledgerloom.sources import read_table
 
@@ -90,7 +89,7 @@ def side_coefficients(train: DataFrame) -> DataFrame:
         F.col("b0").alias("intercept"), F.col("n").alias("n_train"),
     )
     rows = [tuple(r) for r in fit.collect()]
-    return broadcast_if_small(spark.createDataFrame(rows, COEF_SCHEMA), rows=len(rows))
+    return F.broadcast(spark.createDataFrame(rows, COEF_SCHEMA))  # one row for each side
 
 
 def fit_and_score(rows: DataFrame) -> DataFrame:

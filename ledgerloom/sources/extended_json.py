@@ -44,20 +44,27 @@ def ej_text(v: Column, path: str) -> Column:
 
 
 def ej_long(v: Column, path: str) -> Column:
-    """Integer from a plain JSON integer, ``$numberInt`` or ``$numberLong``."""
+    """Integer from a plain JSON number without a fraction (``5000`` or ``5000.0``), ``$numberInt`` or ``$numberLong``."""
     return F.coalesce(
         F.try_variant_get(v, _key_path(path, "$numberLong"), "string").try_cast("bigint"),
         F.try_variant_get(v, _key_path(path, "$numberInt"), "string").try_cast("bigint"),
         F.when(json_type(v, path).isin(*INTEGER_TYPES), F.try_variant_get(v, path, "bigint")),
+        F.when(_fraction(v, path) % 1 == 0, _fraction(v, path).try_cast("bigint")),
     )
 
 
-def ej_double(v: Column, path: str) -> Column:
-    """A plain JSON number (integer or fraction) as DOUBLE, NULL for other types."""
+def _fraction(v: Column, path: str) -> Column:
+    """A JSON number written with a decimal point or exponent, as DOUBLE."""
     t = json_type(v, path)
-    return F.when(
-        t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
-        F.try_variant_get(v, path, "double"),
+    return F.when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, path, "double"))
+
+
+def ej_double(v: Column, path: str) -> Column:
+    """A plain JSON number or ``$numberDouble`` as DOUBLE, NULL for other types."""
+    return F.coalesce(
+        F.when(json_type(v, path).isin(*INTEGER_TYPES), F.try_variant_get(v, path, "double")),
+        _fraction(v, path),
+        F.try_variant_get(v, _key_path(path, "$numberDouble"), "string").try_cast("double"),
     )
 
 
@@ -81,21 +88,19 @@ def ej_oid(v: Column, path: str) -> Column:
     return ej_text(v, _key_path(path, "$oid"))
 
 
+_END = "\u241e end"  # follows the text in a list, to see where its value ends
+
+
 def parsed(line: Column) -> Column:
     """VARIANT of one complete JSON value; NULL when the text is not one.
 
-    The parser stops after the first value, so text that continues past the
-    closing bracket is rejected explicitly.
+    The parser stops after the first value and ignores what follows. So the
+    text is also parsed as the first element of a list that has one more: only
+    if the text is a single value is that the list's second and last element.
     """
-    v = F.try_parse_json(line)
-    tail = F.regexp_extract(line, r"(\S)\s*$", 1)
-    t = F.schema_of_variant(v)
-    complete = (
-        (t.startswith("OBJECT") & (tail == "}"))
-        | (t.startswith("ARRAY") & (tail == "]"))
-        | ~(t.startswith("OBJECT") | t.startswith("ARRAY"))
-    )
-    return F.when(complete, v)
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == _END
+    return F.when(whole, F.try_parse_json(line))
 
 
 def with_verdict(exports: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import compact_label, parse_decimal, parse_nano_text_timestamp, strip_unicode_space, utc_date
+from ledgerloom.sources.extended_json import ej_double, ej_long, parsed
 
 
 def one_column(spark, values, type_):
@@ -17,6 +18,25 @@ def test_compact_label(spark):
     assert got == ["999", "1.2K", "1000.0K", "2.5B", "-1500", "1.0K", "0", "1.0M", "1.2M"]
 
 
+def test_labels_above_a_billion_round_once(spark):
+    values = [1_050_000_001, 1_250_000_001, 1_050_000_000, 1_150_000_000, 9_223_372_036_854_775_807]
+    got = [r[0] for r in one_column(spark, values, "bigint").select(compact_label("x")).collect()]
+    assert got == ["1.1B", "1.3B", "1.0B", "1.2B", "9223372036.9B"]
+
+
+def test_json_ends_with_its_first_value(spark):
+    lines = ['{"a": 1}', ' {"a": [2]}\n', '{"a": 1}}', '{"a": 1} {"a": 2}', '{"a": 1},{}', '{"a": 1}][', "5 6", "5", "[1]"]
+    got = [r[0] for r in one_column(spark, lines, "string").select(parsed(F.col("x")).isNotNull()).collect()]
+    assert got == [True, True, False, False, False, False, False, True, True]
+
+
+def test_extended_json_numbers(spark):
+    line = '{"limit": 5000.0, "part": 5.5, "price": {"$numberDouble": "1.25"}}'
+    v = parsed(F.lit(line))
+    row = spark.range(1).select(ej_long(v, "$['limit']"), ej_long(v, "$['part']"), ej_double(v, "$['price']")).first()
+    assert list(row) == [5000, None, 1.25]
+
+
 def test_parse_decimal(spark):
     values = [" 12.5 ", "-3e2", "4.365712e+01", "", "NaN", "abc", None, ".5", "+7", "1.2.3", "\t8\n"]
     got = [r[0] for r in one_column(spark, values, "string").select(parse_decimal("x")).collect()]

@@ -53,15 +53,3 @@ def test_only_bounded_sides_are_broadcast(spark, sf001):
 def test_partial_aggregation_before_shuffle(spark, sf001):
     text = plan(reports.daily_stock_summary(spark, sf001))
     assert "partial_sum" in text and "partial_count" in text
-
-
-def test_broadcast_only_within_the_bound(spark):
-    from ledgerloom.operators.store import broadcast_if_small
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=100), "k"))
-        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(big, max_rows=100), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
