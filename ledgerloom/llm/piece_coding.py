@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm.batching import by_bytes, use_small_batches
-from ledgerloom.llm.sentencepiece_model import BPE, BYTE, MARKER, NORMAL, USER_DEFINED, PieceModel, parse_model
+from ledgerloom.llm.sentencepiece_model import BPE, MARKER, NORMAL, USER_DEFINED, PieceModel, parse_model
 from ledgerloom.llm.words_apart import PartTable
 from ledgerloom.operators.shipping import ship_by_value
 from ledgerloom.sources import read_table

@@ -3,7 +3,6 @@
 All texts here are made up for the tests.
 """
 
-import os
 import random
 import re
 from collections import Counter
@@ -87,7 +86,7 @@ def test_signatures_agree_as_often_as_bags_overlap(sign):
 def test_edited_texts(docs, none):
     found = fingerprints.fingerprint_edits(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).toPandas()
     texts = [r[1] or "" for r in rows()[:12]]
-    assert found.doc_id.tolist().sort() == list(range(12)).sort()
+    assert sorted(found.doc_id) == list(range(12))
     by_id = found.set_index("doc_id")
     import hashlib
     for i, t in enumerate(texts):
