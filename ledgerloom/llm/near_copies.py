@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ledgerloom.llm.bag_minhash import sign_bags
-from ledgerloom.llm.batching import slices_by_length, use_small_batches
+from ledgerloom.llm.batching import release_memory, slices_by_length, use_small_batches
 from ledgerloom.llm.components import least_labels
 from ledgerloom.llm.rows import keep_rows, repeat_number, row_key
 from ledgerloom.llm.shingles import mix, shingle_counts
@@ -76,6 +76,7 @@ def sign_documents(docs: DataFrame) -> DataFrame:
                 out["bands"] = list(bands.view(np.int64))
                 out["occurrences"] = held
                 yield out
+        release_memory()
 
     texts = docs.select(row_key().alias("row_key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.llm.batching import by_bytes, use_small_batches
+from ledgerloom.llm.batching import by_bytes, release_memory, use_few_threads, use_small_batches
 from ledgerloom.llm.sentencepiece_model import BPE, MARKER, NORMAL, USER_DEFINED, PieceModel, parse_model
 from ledgerloom.llm.words_apart import PartTable
 from ledgerloom.operators.shipping import ship_by_value
@@ -134,6 +134,7 @@ def encode_texts(docs: DataFrame, model_bytes: bytes, keep: list[str], text: str
     schema = StructType(docs.select(*keep).schema.fields + StructType.fromDDL(CODED).fields)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_few_threads()
         coder = PieceCoder(settings, model_bytes)
         for batch in batches:
             for start, texts in by_bytes(batch.column(len(keep))):
@@ -146,6 +147,8 @@ def encode_texts(docs: DataFrame, model_bytes: bytes, keep: list[str], text: str
                     pa.array(alike, pa.bool_()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        del coder
+        release_memory()
 
     return kept.mapInArrow(encode, schema)
 
