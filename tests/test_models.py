@@ -50,7 +50,14 @@ def test_kmeans_labels_are_nearest_centres(spark, sf001):
     order = sorted(range(len(centroids)), key=lambda i: tuple(centroids[i]))
     assert order == list(range(len(centroids)))
     d = ((x[:, None, :] - centroids[None]) ** 2).sum(axis=2)
-    assert (d.argmin(axis=1) == rows.cluster.to_numpy()).mean() > 0.99
+    assert (d.argmin(axis=1) == rows.cluster.to_numpy()).all()
+
+
+def test_distortion_is_that_of_the_labelled_rows(spark, sf001):
+    curve = {r["k"]: r["distortion"] for r in segments.elbow_curve(spark, sf001).collect()}
+    rows = segments.segment_rows(spark, sf001, 5).toPandas()
+    within = rows.groupby("cluster")[FEATURES].transform("mean")
+    assert abs(((rows[FEATURES] - within) ** 2).to_numpy().sum() - curve[5]) < 1e-6 * curve[5]
 
 
 def test_exact_plane_and_cutoff_row_trains(spark):
@@ -122,7 +129,7 @@ def test_per_account_segments_have_one_row_per_account(spark, sf001):
     assert {r[0] for r in seg.select("cluster").distinct().collect()} <= set(range(5))
 
 
-def test_distributed_and_in_task_fits_agree(spark):
+def test_fits_do_not_depend_on_partitions(spark):
     df, _ = blobs(spark, k=4, per=30, seed=11)
     base = weighted_points(df, FEATURES)
     one = base.coalesce(1).checkpoint(eager=True)
