@@ -33,6 +33,12 @@ def new_load_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,15 +48,12 @@ class TableStore:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+    def has_load(self, load_id: str) -> bool:
+        return not self.commits().where(F.col("load_id") == load_id).isEmpty()
 
     def commits(self) -> DataFrame:
         path = self._path("_commits")
-        if self._fs_exists(path):
+        if path_exists(self.spark, path):
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
         return self.spark.createDataFrame([], COMMIT_SCHEMA)
 

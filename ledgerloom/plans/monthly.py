@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators.store import TableStore
+from ledgerloom.operators.store import TableStore, path_exists
 from ledgerloom.plans import features, forecasting, regression, reports, segments
 from ledgerloom.plans.loads import TRADE_FIELDS, load_documents_into
 from ledgerloom.session import run_dir
@@ -40,11 +40,19 @@ def refresh_months(summary_source: DataFrame, table_path: str, start: dt.date, e
 
     With dynamic partition overwrite a write replaces exactly the ``month``
     partitions present in the new rows; every other month is left as it is.
+    Months of the range that are in the table already get a row without a date,
+    so that they are rewritten too when none of their trades is left;
+    :func:`read_months` leaves such rows out.
     """
+    spark = summary_source.sparkSession
     clean = reports.clean_trades_from(summary_source).where(
         (F.col("transaction_date") >= F.lit(start)) & (F.col("transaction_date") < F.lit(end))
     )
     summary = reports.summarise_trades(clean).withColumn("month", F.trunc("transaction_date", "month"))
+    if path_exists(spark, table_path):
+        held = spark.read.parquet(table_path).where((F.col("month") >= F.lit(start)) & (F.col("month") < F.lit(end)))
+        months = [(r["month"],) for r in held.select("month").distinct().collect()]
+        summary = summary.unionByName(spark.createDataFrame(months, "month date"), allowMissingColumns=True)
     (
         summary.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -57,9 +65,8 @@ def read_months(spark: SparkSession, table_path: str, start: dt.date, end: dt.da
     """Rows of the month-partitioned summary in ``[start, end)``; the month filter prunes partitions."""
     schema = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("month", T.DateType())])
     table = spark.read.schema(schema).parquet(table_path)
-    return table.where((F.col("month") >= F.lit(start)) & (F.col("month") < F.lit(end))).select(
-        "month", *SUMMARY_SCHEMA.fieldNames()
-    )
+    in_range = (F.col("month") >= F.lit(start)) & (F.col("month") < F.lit(end))
+    return table.where(in_range & F.col("transaction_date").isNotNull()).select("month", *SUMMARY_SCHEMA.fieldNames())
 
 
 def refresh_summary_months(

@@ -35,3 +35,16 @@ def test_month_refresh_leaves_other_months(spark, sf001):
     assert table.where(F.col("month") < F.lit(dt.date(2012, 1, 1))).count() == before
     months = {r[0] for r in table.select("month").distinct().collect()}
     assert dt.date(2012, 1, 1) in months and dt.date(2016, 12, 1) in months
+
+
+def test_month_without_trades_left_is_emptied(spark, tables):
+    import datetime as dt
+    import os
+    from tests.builders import bucket, trade, ts
+    january, february = trade(ts(2012, 1, 5), 10, "buy", "abc"), trade(ts(2012, 2, 5), 20, "buy", "abc")
+    path = os.path.join(run_dir(spark, "test_retracted"), "summary")
+    span = dt.date(2012, 1, 1), dt.date(2012, 4, 1)
+    for trades, months in (([january, february], {1, 2}), ([january], {1}), ([], set()), ([february], {2})):
+        data = tables(trade_buckets=[bucket(1, 1, trades)])
+        monthly.refresh_months(read_table(spark, data, "trade_buckets"), path, *span)
+        assert {r["month"].month for r in monthly.read_months(spark, path, *span).collect()} == months
