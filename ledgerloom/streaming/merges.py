@@ -18,10 +18,11 @@ merge minus the same before the merge, so a replaced bucket's old trades are
 retracted exactly; groups whose trades all went away disappear.
 
 ``foreachBatch`` delivers a micro-batch at least once. The summary delta is
-committed first under ``epoch-<id>-summary``, then the buckets are
-rewritten, then ``epoch-<id>`` is committed. A replay skips whatever was
+committed first under ``<stream>-<epoch>-summary``, then the buckets are
+rewritten, then ``<stream>-<epoch>`` is committed. A replay skips whatever was
 committed: a summary already applied is not applied twice, and rewriting the
-buckets again gives the same partitions.
+buckets again gives the same partitions. Every stream counts its epochs from 0,
+so the stream's own id is part of the name.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ from ledgerloom.plans.exports import (
 )
 from ledgerloom.plans.reports import clean_lines
 from ledgerloom.sources.extended_json import quarantine, typed_documents
+from ledgerloom.streaming.batch_names import batch_name
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -136,9 +138,8 @@ class MergedCollection:
             tables["summary_state"] = summary_state(self.documents())
         self.store.commit(tables, "snapshot")
 
-    def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Merge one micro-batch; see the module notes for the replay rules."""
-        load_id = f"epoch-{epoch_id}"
+    def merge_batch(self, batch: DataFrame, load_id: str) -> None:
+        """Merge one micro-batch, named ``load_id``; see the module notes for the replay rules."""
         done = self._done(load_id)
         if load_id in done:
             return
@@ -180,7 +181,7 @@ def run_merge_stream(
     """Merge every export file available now, then stop; call again to resume."""
     lines = spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        lines.writeStream.foreachBatch(lambda df, epoch: target.merge_batch(df, epoch))
+        lines.writeStream.foreachBatch(lambda df, epoch: target.merge_batch(df, batch_name(spark, checkpoint_dir, epoch)))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

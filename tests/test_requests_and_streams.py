@@ -87,10 +87,11 @@ def test_repeated_requests_store_one_forecast(spark, sf001):
     from ledgerloom.sources import read_table
     store = TableStore(spark, run_dir(spark, "test_forecast_store"))
     reqs = requests.parse_requests(spark, sf001)
-    fc = daily_forecast_from(read_table(spark, sf001, "trade_buckets"))
-    requests.store_forecasts(store, reqs, fc)
+    buckets = read_table(spark, sf001, "trade_buckets")
+    fc, history = daily_forecast_from(buckets), requests.history_id(buckets)
+    requests.store_forecasts(store, reqs, fc, history)
     first = requests.stored_forecasts(store).count()
-    requests.store_forecasts(store, reqs.unionByName(reqs), fc)
+    requests.store_forecasts(store, reqs.unionByName(reqs), fc, history)
     assert requests.stored_forecasts(store).count() == first
     per_key = requests.stored_forecasts(store).groupBy("request_key").count().collect()
     assert len({r["count"] for r in per_key}) == 1
@@ -130,3 +131,47 @@ def test_parse_requests_matches_sql_on_broken_files(spark, tables):
     data = tables(inbox_listings=scenario())
     assert_same(requests.parse_requests(spark, data), duck(data), requests.PARSE_REQUESTS_SQL)
     assert_same(requests.request_feed(spark, data), duck(data), requests.REQUEST_FEED_SQL)
+
+
+def test_requests_after_new_trades_get_a_new_forecast(spark, tables):
+    from ledgerloom.operators.store import TableStore
+    from ledgerloom.sources import read_table
+    from tests.builders import bucket, trade
+    root = run_dir(spark, "test_new_trades")
+    store = TableStore(spark, os.path.join(root, "store"))
+    trades = [trade(ts(2016, 1, day), 10, "buy", "abc") for day in range(1, 21)]
+    requested = [listing(1, 0, "a.json", ts(2016, 1, 1)), listing(1, 0, "bad.json", ts(2016, 1, 1), "{")]
+    later = [listing(1, 0, "b.json", ts(2016, 2, 1))]
+    for i, (rows, days) in enumerate([(requested, 15), (later, 20)]):
+        data = tables(inbox_listings=rows, trade_buckets=[bucket(1, 1, trades[:days])])
+        landing = os.path.join(root, f"landing-{i}")
+        read_table(spark, data, "inbox_listings").coalesce(1).write.parquet(landing)  # a poll is never split
+        buckets = read_table(spark, data, "trade_buckets")
+        for _ in range(2):
+            request_feed.run_request_forecasts(spark, landing, buckets, store, os.path.join(root, f"ckpt-{i}"))
+    last_day = {r["request_key"][:6]: r["last"].day for r in requests.stored_forecasts(store)
+                .groupBy("request_key").agg({"ds": "max"}).toDF("request_key", "last").collect()}
+    assert last_day == {"a.json": 14, "b.json": 19}  # thirty days after the last trade
+    assert store.read("request_quarantine").count() == 1
+
+
+def test_second_stream_merges_too_and_repeats_change_nothing(spark, tables):
+    """Two exports, made up for the test, arrive by streams that both start at epoch 0."""
+    from ledgerloom.sources import read_table
+    from ledgerloom.streaming.merges import MergedCollection, run_merge_stream
+    from tests.builders import account, oid
+    root = run_dir(spark, "test_two_streams")
+    data = tables(account_docs=[account(1, 1, 9000, ["Brokerage"])])
+    target = MergedCollection(spark, os.path.join(root, "accounts"), "accounts", buckets=2)
+    target.start_from_snapshot(read_table(spark, data, "account_docs"))
+    for n in (2, 3):
+        line = '{"_id": {"$oid": "%s"}, "account_id": %d, "limit": 5000, "products": ["Commodity"]}' % (oid(n), n)
+        data = tables(doc_exports=[(n, "accounts", ts(2017, 2, n), line), (n, "accounts", ts(2017, 2, n), "{")])
+        landing = os.path.join(root, f"landing-{n}")
+        read_table(spark, data, "doc_exports").coalesce(1).write.parquet(landing)
+        run_merge_stream(spark, landing, target, os.path.join(root, f"ckpt-{n}"))
+    assert {r["account_id"] for r in target.documents().collect()} == {1, 2, 3}
+    assert target.store.read("quarantine").count() == 2
+    name = target.store.commits().where("load_id LIKE '%-0'").first()["load_id"]
+    target.merge_batch(read_table(spark, data, "doc_exports"), name)  # delivered once more
+    assert target.store.read("quarantine").count() == 2
