@@ -8,9 +8,12 @@ from ledgerloom.plans import (
     exports,
     features,
     forecasting,
+    history,
+    holdings,
     listings,
     loads,
     monthly,
+    newest_first,
     regression,
     reports,
     requests,
@@ -99,4 +102,14 @@ JOBS = {
     "parse_requests": requests.parse_requests,
     "request_quarantine": requests.request_quarantine,
     "forecast_per_request": requests.forecast_per_request,
+    # holdings, histories and scans over time
+    "account_positions": holdings.account_positions,
+    "portfolio_history": holdings.portfolio_history,
+    "account_churn": holdings.account_churn,
+    "symbol_price_drift": holdings.symbol_price_drift,
+    "account_history": history.account_history,
+    "export_batch_lag": history.export_batch_lag,
+    "forecast_backtest": forecasting.forecast_backtest,
+    "nested_projection_scan": listings.nested_projection_scan,
+    "newest_first_load": newest_first.newest_first_load,
 }

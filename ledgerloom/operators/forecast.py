@@ -10,7 +10,8 @@ The model follows the usual decomposable form ``y = trend + yearly + weekly``:
   sparse-change prior with scale 0.05 on the scaled series) and seasonal
   terms lightly (scale 10), with the noise level taken from an unpenalised
   first fit;
-* an 80% band from the 10th and 90th percentiles of the in-sample residuals.
+* an 80% band, as wide as the in-sample errors need for 80% of the observed days
+  (in short series the nearest share that whole days allow).
 
 Spark aggregates the trades into one ``(ds, y)`` row per series and day, so a
 series holds at most one row per calendar day of its history, however many
@@ -19,6 +20,8 @@ trades feed it; each series is fitted in its own task by ``applyInPandas``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,14 +47,30 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.hstack([np.sin(angles), np.cos(angles)])
 
 
-def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON) -> pd.DataFrame:
-    """Fit one series and predict its observed days plus ``horizon`` days after the last.
+def band_width(resid: np.ndarray) -> float:
+    """Half width of a band around the fit that holds about 80% of the observed days.
+
+    The width lies between two neighbouring errors, so that rounding cannot move
+    a day over the edge. Among the counts of days within 10 points of 80%, the
+    nearest one whose neighbours differ is taken.
+    """
+    size, n = np.sort(np.abs(resid)), len(resid)
+    counts = np.arange(np.ceil((INTERVAL - 0.1) * n - 1e-9), np.floor((INTERVAL + 0.1) * n + 1e-9) + 1).astype(int)
+    for k in sorted(counts, key=lambda k: (abs(k - INTERVAL * n), k)):
+        if 0 < k < n and size[k] - size[k - 1] > 1e-9 * (1.0 + size[k]):
+            return float(size[k - 1] + size[k]) / 2
+    return float(np.quantile(size, INTERVAL))
+
+
+def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON, start: dt.date | None = None) -> pd.DataFrame:
+    """Fit one series and predict its observed days plus ``horizon`` days after the last (or from ``start``).
 
     Returns ``ds, is_future, trend, yearly, weekly, yhat, yhat_lower, yhat_upper``.
     """
     frame = pd.DataFrame({"ds": pd.to_datetime(ds), "y": y.astype(float)}).sort_values("ds")
     hist_ds = frame["ds"].to_numpy()
-    future = pd.date_range(frame["ds"].iloc[-1] + pd.Timedelta(days=1), periods=horizon, freq="D")
+    first = frame["ds"].iloc[-1] + pd.Timedelta(days=1) if start is None else pd.Timestamp(start)
+    future = pd.date_range(first, periods=horizon, freq="D")
     all_ds = np.concatenate([hist_ds, future.to_numpy()])
     n_hist = len(frame)
 
@@ -79,12 +98,13 @@ def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON) -> pd.DataF
     ys = y_hist / scale
     xh = x[:n_hist]
 
-    # Noise level from an (almost) unpenalised fit, then the prior-weighted solve.
+    # Noise level from an (almost) unpenalised fit, then the prior-weighted solve. Short
+    # series fit exactly at first, so some of their variance always counts as noise.
     gram = xh.T @ xh
     rhs = xh.T @ ys
     ridge = np.full(x.shape[1], 1e-8)
     theta0 = np.linalg.solve(gram + np.diag(ridge), rhs)
-    sigma2 = max(float(np.mean((ys - xh @ theta0) ** 2)), 1e-12)
+    sigma2 = max(float(np.mean((ys - xh @ theta0) ** 2)), 1e-3 * float(np.var(ys)), 1e-12)
     penalty = np.zeros(x.shape[1])
     n_trend = trend_x.shape[1]
     penalty[2:n_trend] = sigma2 / CHANGEPOINT_SCALE**2
@@ -97,8 +117,7 @@ def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON) -> pd.DataF
     weekly = weekly_x @ theta[n_trend + n_year:] * scale
     yhat = trend + yearly + weekly
     resid = y_hist - yhat[:n_hist]
-    lo, hi = np.quantile(resid, [(1 - INTERVAL) / 2, (1 + INTERVAL) / 2]) if n_hist > 1 else (0.0, 0.0)
-    lo, hi = min(float(lo), 0.0), max(float(hi), 0.0)
+    width = band_width(resid)
     return pd.DataFrame(
         {
             "ds": pd.to_datetime(all_ds).date,
@@ -107,8 +126,8 @@ def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON) -> pd.DataF
             "yearly": yearly,
             "weekly": weekly,
             "yhat": yhat,
-            "yhat_lower": yhat + lo,
-            "yhat_upper": yhat + hi,
+            "yhat_lower": yhat - width,
+            "yhat_upper": yhat + width,
         }
     )
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import utc_date
 from ledgerloom.operators.documents import trade_lines
-from ledgerloom.operators.forecast import HORIZON, forecast_series
+from ledgerloom.operators.forecast import HORIZON, fit_predict, forecast_series
 from ledgerloom.plans.reports import daily_trade_counts_from
 from ledgerloom.sources import read_table
 
@@ -63,3 +66,40 @@ def symbol_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     series = lines.groupBy("symbol", utc_date("date").alias("ds")).agg(F.count(F.lit(1)).alias("y"))
     fc = forecast_series(series, keys=["symbol"], min_days=2)
     return fc.select("symbol", *BAND)
+
+
+BACKTEST_MONTHS = 12
+
+
+def backtest_cutoffs(last: dt.date, months: int = BACKTEST_MONTHS) -> list[dt.date]:
+    """First days of the latest ``months`` calendar months that end on or before ``last``."""
+    after = pd.Timestamp(last) + pd.Timedelta(days=1)
+    newest = after.to_period("M") - 1
+    return [(newest - i).start_time.date() for i in reversed(range(months))]
+
+
+def backtest_from_counts(counts: DataFrame) -> DataFrame:
+    """Forecast 30 days from each cutoff, fitted on earlier days only, next to what was observed.
+
+    Every cutoff is a series of its own with at most one row per calendar day,
+    so the fits run side by side.
+    """
+    last = counts.agg(F.max("ds")).first()[0]
+    cutoffs = [] if last is None else backtest_cutoffs(last)
+    tagged = counts.select("*", F.explode(F.array(*[F.lit(c) for c in cutoffs]).cast("array<date>")).alias("cutoff"))
+
+    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+        cutoff = pdf["cutoff"].iloc[0]
+        if len(pdf) < 2:
+            return pd.DataFrame(columns=["cutoff", *BAND])
+        out = fit_predict(pdf["ds"], pdf["y"], HORIZON, start=cutoff)
+        return out[out["is_future"]].assign(cutoff=cutoff)[["cutoff", *BAND]]
+
+    schema = "cutoff date, ds date, yhat double, yhat_lower double, yhat_upper double"
+    forecasts = tagged.where(F.col("ds") < F.col("cutoff")).groupBy("cutoff").applyInPandas(forecast, schema)
+    return forecasts.join(counts, "ds").select("cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily forecast tested on the last twelve full months."""
+    return backtest_from_counts(daily_trade_counts_from(read_table(spark, data_dir, "trade_buckets")))

@@ -18,10 +18,35 @@ from ledgerloom.operators.store import TableStore, new_load_id
 from ledgerloom.plans.loads import append_load
 from ledgerloom.session import run_dir
 from ledgerloom.sources import read_table
+from ledgerloom.sources.projection import projected_schema
 
+LISTING_CARD = [
+    "name", "address.country", "address.location.coordinates", "reviews.date", "reviews.reviewer_name"
+]
 REVIEW_FIELDS = ["date", "listing_id", "reviewer_id", "reviewer_name", "comments"]
 
 
+def nested_projection_scan(
+    spark: SparkSession, data_dir: str, include: list[str] | None = None, exclude: list[str] | None = None
+) -> DataFrame:
+    """Distinct listings with only (or without) the named field paths, read no further than needed."""
+    if not include and not exclude:
+        include = LISTING_CARD
+    listings = read_table(spark, data_dir, "listing_docs")
+    wanted = projected_schema(listings.schema, include, exclude)
+    return distinct_documents(read_table(spark, data_dir, "listing_docs", wanted))
+
+
+NESTED_PROJECTION_SCAN_SQL = """
+SELECT DISTINCT ON (_id) _id, name,
+       CASE WHEN address IS NOT NULL THEN {'country': address.country, 'location':
+         CASE WHEN address.location IS NOT NULL THEN {'coordinates': address.location.coordinates} END} END AS address,
+       list_transform(reviews, lambda r: CASE WHEN r IS NOT NULL
+         THEN {'date': r.date, 'reviewer_name': r.reviewer_name} END) AS reviews
+FROM listing_docs
+"""
+
+
 def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(distinct_documents(read_table(spark, data_dir, "listing_docs")))
 

@@ -10,8 +10,9 @@ and the limit.
   Documents without a cursor value are not loaded incrementally.
 * **Caller filter.** A Spark ``Column`` or SQL text, AND-ed with the cursor
   range: a filter on the cursor field narrows the range, never replaces it.
-* **Projection.** Either fields to keep or fields to drop; the key and the
-  cursor always stay when scanning incrementally.
+* **Projection.** Either fields to keep or fields to drop, as paths that may
+  reach into sub-documents and arrays; the key and the cursor always stay.
+  Unknown fields, or both lists at once, are errors.
 * **Declared schema.** Selects and types the listed fields; it takes
   precedence over any projection.
 * **Order and limit.** Sorting by the cursor (then the key) makes a limited
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 from ledgerloom.functions import parse_decimal
 from ledgerloom.operators.documents import distinct_documents
 from ledgerloom.operators.incremental import cursor_range, limit_value
+from ledgerloom.sources.projection import projected_schema
 from ledgerloom.sources.tables import COLLECTION_TABLES, read_collection
 
 KEY = "_id"
@@ -43,6 +45,8 @@ def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """
 
     def conform(col: Column, source: T.DataType, target: T.DataType) -> Column:
+        if source == target:
+            return col
         if isinstance(target, T.StructType):
             fields = {f.name: f.dataType for f in source.fields}
             return F.when(col.isNotNull(), F.struct(*[
@@ -79,13 +83,11 @@ def scan(
         out = cursor_range(out, cursor, rising, start, end)
     if where is not None:
         out = out.where(F.expr(where) if isinstance(where, str) else where)
-    always = [KEY] + ([cursor] if cursor else [])
+    always = list(dict.fromkeys([KEY] + ([cursor] if cursor else [])))
     if schema is not None:
         out = enforce_schema(out, schema)
-    elif include:
-        out = out.select(*dict.fromkeys(always + [c for c in include if c in out.columns]))
-    elif exclude:
-        out = out.drop(*[c for c in exclude if c not in always])
+    elif include or exclude:
+        out = enforce_schema(out, projected_schema(out.schema, include, exclude, always))
     if distinct and KEY in out.columns:
         out = distinct_documents(out)
     cap = limit_value(limit)

@@ -135,10 +135,11 @@ def trade_struct(x: Column) -> Column:
     )
 
 
-def typed_documents(exports: DataFrame) -> DataFrame:
+def typed_documents(exports: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Usable export rows (exact repeats once) as typed account and bucket documents.
 
     Fields of the other collection and fields missing from a line are NULL.
+    ``extra`` names columns of the export rows to keep.
     """
     usable = with_verdict(exports.dropDuplicates()).where(F.col("reason").isNull())
     v = F.col("_v")
@@ -153,6 +154,7 @@ def typed_documents(exports: DataFrame) -> DataFrame:
         "batch_id",
         "exported_at",
         "collection",
+        *(extra or []),
         ej_oid(v, "$['_id']").alias("_id"),
         ej_long(v, "$['account_id']").alias("account_id"),
         only(is_accounts, ej_long(v, "$['limit']")).alias("limit"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.session import ensure_utc
 
@@ -28,9 +29,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """A table of the folder; a ``schema`` reads only the (nested) fields it names."""
     ensure_utc(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_collection(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 PROJECT_TABLES = [
-    "account_docs", "trade_buckets", "doc_exports", "inbox_listings",
+    "account_docs", "trade_buckets", "doc_exports", "store_exports", "inbox_listings",
     "movie_docs", "comment_docs", "listing_docs",
 ]
 
