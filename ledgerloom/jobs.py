@@ -5,6 +5,7 @@ from __future__ import annotations
 from ledgerloom.plans import (
     checks,
     cursors,
+    document_store,
     exports,
     features,
     forecasting,
@@ -112,4 +113,6 @@ JOBS = {
     "forecast_backtest": forecasting.forecast_backtest,
     "nested_projection_scan": listings.nested_projection_scan,
     "newest_first_load": newest_first.newest_first_load,
+    "load_document_store": document_store.load_document_store,
+    "customer_overview": document_store.customer_overview,
 }
