@@ -134,17 +134,23 @@ def monthly_outputs(lines: DataFrame, products: DataFrame) -> dict[str, DataFram
     summary = reports.summary_from_lines(lines)
     feats = features.features_from_parts(products, features.totals_from_lines(lines))
     rows = regression.rows_from_lines(lines)
+    held = reports.products_from_rows(products)
+    counts = reports.counts_from_products(held)
     return {
+        "clean_trades": reports.clean_lines(lines),
         "daily_stock_summary": summary,
         "top_sold_stocks": reports.top_stocks_from_summary(summary, "sell"),
         "top_bought_stocks": reports.top_stocks_from_summary(summary, "buy"),
         "stock_volume_by_side": reports.volume_by_side_from_summary(summary),
-        "account_products": reports.products_from_rows(products),
-        "product_account_counts": reports.counts_from_products(reports.products_from_rows(products)),
+        "account_products": held,
+        "product_account_counts": counts,
+        "product_limit_stats": reports.limit_stats_from_products(held),
+        "top_products": reports.top_products_from_counts(counts),
         "account_features": feats,
         "scaled_account_features": features.scaled_account_features_from(feats),
         "account_segments": segments.segment_rows_from(feats),
         "elbow_curve": segments.elbow_from(feats),
+        "regression_features": rows.select(*regression.COLUMNS),
         "regression_time_holdout": regression.fit_and_score(
             rows.withColumn("is_test", F.col("transaction_date") > F.lit(regression.CUTOFF))
         ),

@@ -285,9 +285,12 @@ WHERE product IS NOT NULL GROUP BY product ORDER BY num_accounts DESC, product
 
 
 def product_limit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = account_products_from(read_table(spark, data_dir, "account_docs"))
+    return limit_stats_from_products(account_products_from(read_table(spark, data_dir, "account_docs")))
+
+
+def limit_stats_from_products(products: DataFrame) -> DataFrame:
     return (
-        rows.where(F.col("product").isNotNull())
+        products.where(F.col("product").isNotNull())
         .groupBy("product")
         .agg(
             F.avg("credit_limit").alias("avg_credit_limit"),
@@ -306,7 +309,10 @@ FROM ap WHERE product IS NOT NULL GROUP BY product
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = product_account_counts_from(read_table(spark, data_dir, "account_docs"))
+    return top_products_from_counts(product_account_counts_from(read_table(spark, data_dir, "account_docs")))
+
+
+def top_products_from_counts(counts: DataFrame) -> DataFrame:
     return top_n(counts, "num_accounts", "product").select("rank", "product", "num_accounts")
 
 

@@ -1,10 +1,11 @@
 """The monthly run reads the loaded tables and gives the same reports as the snapshot jobs."""
 
 from ledgerloom.operators.store import TableStore
-from ledgerloom.plans import features, monthly, reports
+from ledgerloom.plans import features, monthly, regression, reports
 from ledgerloom.plans.loads import load_documents_into
 from ledgerloom.session import run_dir
 from ledgerloom.sources import read_table
+from tests.builders import account, bucket, trade, ts
 from tests.compare import rows_of_spark, same_rows
 
 
@@ -48,3 +49,18 @@ def test_month_without_trades_left_is_emptied(spark, tables):
         data = tables(trade_buckets=[bucket(1, 1, trades)])
         monthly.refresh_months(read_table(spark, data, "trade_buckets"), path, *span)
         assert {r["month"].month for r in monthly.read_months(spark, path, *span).collect()} == months
+
+
+def test_monthly_outputs_equal_the_single_jobs(spark, tables):
+    folder = tables(
+        account_docs=[account(1, 7, 100, ["A", "B"]), account(2, 8, 50, ["A"])],
+        trade_buckets=[bucket(1, 7, [trade(ts(2016, 1, 5), 10, "buy", "abc"), trade(ts(2016, 1, 6), 0, "sell", "abc")])],
+    )
+    store = TableStore(spark, folder + "/loaded")
+    load_documents_into(store, read_table(spark, folder, "account_docs"), read_table(spark, folder, "trade_buckets"))
+    outputs = monthly.monthly_outputs(*monthly.loaded_rows(store))
+    for name, job in {
+        "clean_trades": reports.clean_trades, "product_limit_stats": reports.product_limit_stats,
+        "top_products": reports.top_products, "regression_features": regression.regression_features,
+    }.items():
+        assert sorted(map(str, outputs[name].collect())) == sorted(map(str, job(spark, folder).collect())) != []
