@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from ledgerloom.llm.batching import use_small_batches
 from ledgerloom.operators.shipping import ship_by_value
@@ -30,6 +30,7 @@ LANDMARKS = 256
 RIDGE = 1e-2
 TRAINING_TEXTS = 4000  # texts that a model is fitted on, at most
 UNKNOWN = "und"
+LETTERS = r"[^\W\d_]+"
 PREDICTION = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
 
@@ -38,7 +39,7 @@ def letter_runs(text: str) -> np.ndarray:
 
     Case is ignored; anything between words counts as one space.
     """
-    words = re.findall(r"[^\W\d_]+", text.lower())
+    words = re.findall(LETTERS, text.lower())
     if not words:
         return np.array([], np.int64)
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -143,9 +144,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
+@F.pandas_udf(BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    """Whether a text has any letter; a null text has none."""
+    return pd.Series([t is not None and re.search(LETTERS, t) is not None for t in texts], dtype=bool)
+
+
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
-    """The documents in some language; those without any letter go."""
-    return docs.where(language_of("text", fitted_model(docs))["lang_pred"] != UNKNOWN)
+    """The documents in some language; those without any letter go.
+
+    Where no document says its language, there is none to learn, and every text with a letter stays.
+    """
+    model = fitted_model(docs)
+    if model.languages == [UNKNOWN]:
+        return docs.where(has_letters("text"))
+    return docs.where(language_of("text", model)["lang_pred"] != UNKNOWN)
 
 
 ship_by_value(__name__)

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
     bag_minhash,
@@ -192,6 +193,12 @@ def test_languages_on_held_out_documents(spark, sf001, docs, none):
     assert language_id.drop_unknown_languages(none).count() == 0
 
 
+def test_texts_stay_where_no_language_is_given(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = sorted(r.text for r in language_id.drop_unknown_languages(unlabelled).collect())
+    assert kept == sorted(t for _, t, *_ in rows() if re.search("[a-z]", t or ""))
+
+
 def test_page_model_on_unseen_layouts():
     model = page_text.train_page_model(labelled_pages.labelled_pages())
     unseen = labelled_pages.labelled_pages(200, seed=77)
