@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.rows import written
+
 
 def least_labels(links: DataFrame) -> DataFrame:
     """``node`` and ``label`` for every node of ``links`` (columns ``a`` and ``b``), the label being the
@@ -13,19 +15,19 @@ def least_labels(links: DataFrame) -> DataFrame:
     Each round gives a node the least label among its own and its neighbours',
     then the label of that label, so chains halve in length each time. Links
     of a node are combined inside tasks before they are shuffled; each round
-    is checkpointed, so a lost executor costs one round.
+    is written, so a lost executor costs one round.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("a", "b").distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
+    both = written(links.select("a", "b").union(links.select("b", "a")).toDF("a", "b").distinct())
+    labels = written(both.groupBy("a").agg(F.min("b").alias("b")).select(
         F.col("a").alias("node"), F.least("a", "b").alias("label")
-    ).checkpoint()
+    ))
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
         heard = labels.join(near, labels["node"] == near["a"]).select("node", F.least("label", "near").alias("next"), "label")
         jump = labels.select(F.col("node").alias("at"), F.col("label").alias("beyond"))
-        moved = heard.join(jump, heard["next"] == jump["at"]).select(
+        moved = written(heard.join(jump, heard["next"] == jump["at"]).select(
             "node", F.least("next", "beyond").alias("new"), "label"
-        ).checkpoint()
+        ))
         labels = moved.select("node", F.col("new").alias("label"))
         if moved.where("new <> label").isEmpty():
             return labels

@@ -5,9 +5,10 @@ by 0.8 or more (shared occurrences over all occurrences). Near copies of near
 copies form one class.
 
 Equal bags are one node from the start. Nodes that agree on a band of their
-signatures share a bucket. In each bucket, every node is compared with the
-bucket's leader only, so a huge group costs one comparison for each member.
-A second look with other leaders links what was not near enough to the first.
+signatures share a bucket. Two looks compare every node with one leader of each
+of its buckets, which joins most copies at one comparison for each member. What
+then is still outside the main class of a bucket is compared with all nodes of
+that bucket, so no pair that shares a bucket is left out.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql.types import DoubleType
 from ledgerloom.llm.bag_minhash import sign_bags
 from ledgerloom.llm.batching import release_memory, slices_by_length, use_small_batches
 from ledgerloom.llm.components import least_labels
-from ledgerloom.llm.rows import keep_rows, repeat_number, row_key
+from ledgerloom.llm.positions import even_hash
+from ledgerloom.llm.rows import keep_rows, repeat_number, row_key, written
 from ledgerloom.llm.shingles import mix, shingle_counts
 from ledgerloom.operators.shipping import ship_by_value
 from ledgerloom.sources import read_table
@@ -32,6 +34,8 @@ from ledgerloom.sources import read_table
 LIKENESS = 0.8
 BANDS, BAND_PLACES = 25, 5  # two texts of likeness 0.8 meet in some band with a probability of 0.99995
 SECOND_LOOK = (1, 2, 3, 4)  # how far apart the two bands are that nodes are shared out by again
+FIRST_TURN, NEXT_TURNS = 64, 16  # nodes of a bucket that outsiders meet first; how many times as many each turn adds
+BLOCK_BYTES = 1 << 20  # bags are compared in blocks of about this size
 
 
 def occurrences(terms: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +105,93 @@ def _compared(members: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``bag``, ``label``) after the classes that ``links`` lead between have become one."""
+    ends = links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b")
+    joined = least_labels(ends.where("from <> to").select(F.col("from").alias("a"), F.col("to").alias("b")))
+    return written(labels.join(joined.toDF("label", "least"), "label", "left").select(
+        "bag", F.coalesce("least", "label").alias("label")
+    ))
+
+
+def links_across(
+    bags: list[bytes], labels: list[bytes], held: list[bytes],
+    other_bags: list[bytes], other_labels: list[bytes], other_held: list[bytes],
+) -> list[tuple[bytes, bytes]]:
+    """Pairs of a bag and another that overlap by :data:`LIKENESS` or more, one for each bag and other class."""
+    sizes = np.array([len(x) // 4 for x in other_held])
+    names = np.frombuffer(b"".join(other_held), "<u4")
+    order = np.argsort(names, kind="stable")
+    names, owners = names[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    out = []
+    for bag, label, own in zip(bags, labels, held):
+        own = np.frombuffer(own, "<u4")
+        begin, end = np.searchsorted(names, own), np.searchsorted(names, own, side="right")
+        found = end - begin
+        at = np.arange(found.sum()) + np.repeat(begin - np.cumsum(found) + found, found)
+        shared = np.bincount(owners[at], minlength=len(sizes))
+        near = np.flatnonzero(shared / np.maximum(len(own) + sizes - shared, 1) >= LIKENESS)
+        out += [(bag, other) for to, other in {other_labels[i]: other_bags[i] for i in near}.items() if to != label]
+    return out
+
+
+def _links_outside(outside: DataFrame, others: DataFrame, held: DataFrame) -> DataFrame:
+    """Links from each node ``outside`` to the ``others`` of its bucket, all of them compared.
+
+    Either side of a bucket is cut into blocks, and each two blocks are a row
+    of their own, so that a large bucket is spread over many tasks.
+    """
+    parts = F.ceil(F.sum("size") / BLOCK_BYTES).cast("int")
+    cuts = outside.groupBy("bucket").agg(F.greatest(parts, F.lit(1)).alias("parts_a")).join(
+        others.groupBy("bucket").agg(F.greatest(parts, F.lit(1)).alias("parts_b")), "bucket"
+    )
+
+    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("bag"), F.col(f"parts_{own}")).alias(f"part_{own}")
+        return (
+            side.join(cuts, "bucket").join(held, "bag").groupBy("bucket", block, f"parts_{other}")
+            .agg(F.collect_list(F.struct("bag", "label", "occurrences")).alias(own))
+            .select("bucket", f"part_{own}", own, F.explode(F.expr(f"sequence(0, parts_{other} - 1)")).alias(f"part_{other}"))
+        )
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [link for row in batch.itertuples(index=False) for link in links_across(*row)]
+            yield pd.DataFrame(found, columns=["a", "b"])
+        release_memory()
+
+    columns = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("bag", "label", "occurrences")]
+    met = blocks(outside, "a", "b").join(blocks(others, "b", "a"), ["bucket", "part_a", "part_b"]).select(*columns)
+    return written(met.mapInPandas(compare, "a binary, b binary").distinct())
+
+
+def _settled(labels: DataFrame, members: DataFrame, held: DataFrame) -> DataFrame:
+    """``labels`` after all pairs of ``members`` (``bucket``, ``bag``, ``size``) that share a bucket are settled.
+
+    A pair is settled if it is in one class or was compared. Each bucket has
+    an anchor in its largest class; nodes outside the anchor's class meet all
+    others, in turns of growing numbers. Most outsiders of a large family join
+    it in the first turn, so that few are left to meet the many of later turns.
+    A node that has joined the anchor's class stays in it, and whatever is
+    outside to the end has met every node of the bucket.
+    """
+    classes = members.join(labels, "bag").groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min("bag").alias("bag"))
+    mixed = classes.groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.count("*").alias("classes"), F.max_by("bag", F.struct("n", "bag")).alias("anchor")
+    ).where("classes > 1")
+    place = even_hash("bag", "bucket", seed=3) * F.col("n") / FIRST_TURN
+    turn = F.greatest(F.ceil(F.log(float(NEXT_TURNS), F.greatest(place, F.lit(1e-9)))), F.lit(0)).cast("int")
+    open_ = written(members.join(mixed, "bucket").select("bucket", "bag", "size", "anchor", turn.alias("turn")))
+    last = open_.agg(F.max("turn")).first()[0]
+    for now in range(0 if last is None else last + 1):
+        placed = open_.join(labels, "bag").join(labels.toDF("anchor", "main"), "anchor")
+        outside = placed.where("label <> main")
+        labels = _merged(labels, _links_outside(outside, placed.where(F.col("turn") == now), held))
+    return labels
+
+
 def link_classes(rows: DataFrame) -> DataFrame:
-    """``bag`` and ``label`` of every bag that has a near copy; the bags of one class have one label.
+    """``bag`` and ``label`` of every bag that shares a bucket; the bags of one class have one label.
 
     The first leader of a bucket is the node with the most mates in all its
     buckets, which in a family of copies is the text nearest to all others.
@@ -110,7 +199,7 @@ def link_classes(rows: DataFrame) -> DataFrame:
     shares out the nodes by two bands at a time, which few but real near copies
     have in common, draws leaders by lot, and leaves out buckets whose nodes
     are in one class by then. Either look costs one comparison for each node
-    and bucket at most.
+    and bucket at most. Pairs that both have left open are settled at the end.
     """
     nodes = rows.select("bag", F.octet_length("occurrences").alias("size"), "bands").dropDuplicates(["bag"])
     members = nodes.select("bag", F.explode("bands").alias("bucket"))
@@ -123,15 +212,14 @@ def link_classes(rows: DataFrame) -> DataFrame:
     placed = nodes.select("node", F.col("node.bag").alias("label"), F.explode("bands").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(F.max("node").alias("leader")).withColumn("leader_label", F.col("leader.bag"))
     links = _alike(_compared(placed, leaders), held)
+    labels = _merged(nodes.select("node.bag", F.col("node.bag").alias("label")), links)
+    unmet = placed.join(leaders, "bucket").where("node.bag <> leader.bag").select("bucket", "node.bag", "node.size")
 
-    labels = least_labels(links).toDF("bag", "label")
     two_bands = F.array(*[
         F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + apart) % BANDS)))
         for apart in SECOND_LOOK for i in range(BANDS)
     ])
-    placed = nodes.join(labels, F.col("node.bag") == F.col("bag"), "left").select(
-        "node", F.coalesce("label", "node.bag").alias("label"), F.explode(two_bands).alias("bucket")
-    )
+    placed = nodes.join(labels, F.col("node.bag") == F.col("bag")).select("node", "label", F.explode(two_bands).alias("bucket"))
     lot = F.xxhash64("node.bag", "bucket")
     leaders = (
         placed.groupBy("bucket")
@@ -139,7 +227,7 @@ def link_classes(rows: DataFrame) -> DataFrame:
         .where("low < high")
         .select("bucket", F.col("drawn.node").alias("leader"), F.col("drawn.label").alias("leader_label"))
     )
-    return least_labels(links.union(_alike(_compared(placed, leaders), held))).toDF("bag", "label")
+    return _settled(_merged(labels, _alike(_compared(placed, leaders), held)), unmet, held)
 
 
 def mark_near_copies(docs: DataFrame) -> DataFrame:

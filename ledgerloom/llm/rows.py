@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.session import run_dir
+
 
 def never_null(column: Column | str) -> Column:
     """A text for any value that is never null and differs for null and every other value."""
@@ -35,3 +37,15 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     chosen_rows = keyed_rows(docs).join(chosen.select("row_key"), "row_key", "left_semi")
     return chosen_rows.withColumn("repeat", repeat_number()).where("repeat = 1").select("row.*")
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """``rows``, written to the shared folder and read back.
+
+    Unlike a checkpoint, this forgets the estimated size of the plan before it.
+    In a loop of joins that estimate is a number whose length multiplies in
+    each round, until planning takes longer than the work.
+    """
+    path = f"{run_dir(rows.sparkSession, 'rows')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

@@ -135,6 +135,28 @@ def test_near_copies_match_brute_force(spark, docs, none):
     assert [got[i] for i in range(len(texts))] == label
 
 
+def test_large_family_without_its_original(spark):
+    base, texts = words(300, 50).split(), []
+    for copy in range(2000):
+        draw, own = random.Random(copy), list(base)
+        for _ in range(draw.randrange(3, 8)):
+            own[draw.randrange(300)] = f"x{draw.randrange(10**9)}"
+        texts.append(" ".join(own))
+    terms = {}
+    held = [[terms.setdefault(t, len(terms)) for t in bag(text)] for text in texts]
+    has = np.zeros((len(texts), len(terms)), np.float32)
+    for row, own in zip(has, held):
+        row[own] = 1
+    shared, sizes = has @ has.T, has.sum(axis=1)
+    near = shared / (sizes[:, None] + sizes - shared) >= 0.8
+    label = np.arange(len(texts))
+    while (least := np.where(near, label, len(texts)).min(axis=1)).tolist() != label.tolist():
+        label = least
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
+    got = near_copies.mark_near_copies(table).toPandas().set_index("doc_id").class_id
+    assert [got[i] for i in range(len(texts))] == label.tolist()
+
+
 def test_mix_meets_its_targets(docs, none):
     found = mixing.mixed_words(docs).toPandas()
     assert len(found) == 15 and (found.taken <= 2 * found["size"]).all()
