@@ -3,6 +3,8 @@
 Rows are shuffled by a seeded hash and ranked within their source. A row's
 rank as a fraction of its source's size says where in the whole it belongs;
 sorted by that fraction, any stretch of rows holds every source in proportion.
+Each source starts at an offset of its own, drawn by a seeded hash, so that
+many small sources spread over the whole instead of meeting at the same places.
 Cutting the order into equal stretches gives shards whose row counts differ by
 one at most. All steps are DataFrame operations on the rows as given.
 """
@@ -40,8 +42,9 @@ def interleave(
     ).checkpoint()
     sizes = mixed.groupBy("source").agg(F.count("one").alias("size"))
     ranked = running_totals(mixed, "source", "draw", ["key"], "one", "rank").join(sizes, "source")
+    offset = even_hash("source", seed=seed)
     placed = ranked.select(
-        "row", "key", "source", "one", F.lit("all").alias("whole"), ((F.col("rank") + 0.5) / F.col("size")).alias("place")
+        "row", "key", "source", "one", F.lit("all").alias("whole"), ((F.col("rank") + offset) / F.col("size")).alias("place")
     )
     total = max(mixed.count(), 1)
     ordered = running_totals(placed, "whole", "place", ["source", "key"], "one", "at")

@@ -187,6 +187,12 @@ def test_shards_hold_the_mixture(spark, docs, none):
     assert sharding.interleave(none).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    table = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 3 = 0, CAST(id AS STRING), 'hot') AS source")
+    small = sharding.interleave(table, 8).where("source <> 'hot'").groupBy("shard").count().toPandas()["count"]
+    assert len(small) == 8 and small.min() > 180 and small.max() < 320  # 250 on average
+
+
 def test_tokens_are_those_of_sentencepiece(docs, none):
     from sentencepiece import SentencePieceProcessor
 
