@@ -109,7 +109,12 @@ class CursorState:
         return batch
 
     def advance(self, batch: DataFrame) -> None:
-        """Save the position after ``batch`` was written; an empty batch changes nothing."""
+        """Save the position after a load; an empty batch changes nothing.
+
+        ``batch`` should be the rows as written, not the scan that gave them: the
+        source may have changed since, and documents that the load never saw
+        must not count as loaded.
+        """
         value, keys = next_state(batch, self.cursor, self.rising, self.key)
         if value is None:
             return

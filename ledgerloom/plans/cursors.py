@@ -60,7 +60,7 @@ def incremental_merge(store: TableStore, state: CursorState, docs: DataFrame, ta
     batch = state.select_new(docs)
     load_id = new_load_id()
     merge_load(store, normalize(batch, table, load_id=load_id), table, load_id)
-    state.advance(batch)
+    state.advance(store.loaded(table, load_id))
 
 
 def incremental_comments_into(root: str, spark: SparkSession, comments: DataFrame, initial_value: Any = None) -> TableStore:

@@ -114,7 +114,7 @@ def append_listings(spark: SparkSession, listings: DataFrame, store: TableStore,
     batch = state.select_new(listings, dedupe=False)
     load_id = new_load_id()
     append_load(store, normalize(batch, "listings", load_id=load_id), load_id)
-    state.advance(batch)
+    state.advance(store.loaded("listings", load_id))
 
 
 def append_load_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.documents import distinct_documents
 from ledgerloom.operators.normalize import normalize, rebuild_array
-from ledgerloom.operators.store import TableStore, drop_children, new_load_id
+from ledgerloom.operators.store import Added, Revised, TableStore, new_load_id
 from ledgerloom.session import run_dir
 from ledgerloom.sources import read_table
 from ledgerloom.sources.extended_json import typed_documents
@@ -100,53 +100,38 @@ SELECT e.date AS date, e.amount AS amount, e.transaction_code AS transaction_cod
 # --------------------------------------------------------------------------- loads
 
 
-def merge_load(store: TableStore, tables: dict[str, DataFrame], root: str, load_id: str) -> dict[str, int]:
+def merge_load(store: TableStore, tables: dict[str, DataFrame], root: str, load_id: str) -> None:
     """Upsert root rows on ``_id``; every child row of a re-sent document is replaced."""
-    return store.commit(merged_tables(store, tables, root), load_id)
+    store.commit(merged_tables(store, tables, root), load_id)
 
 
-def merged_tables(store: TableStore, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """The tables a merge load writes, not yet committed.
+def merged_tables(store: TableStore, tables: dict[str, DataFrame], root: str) -> dict[str, Revised]:
+    """What a merge load writes, not yet committed: the buckets that hold re-sent or new documents.
 
-    Child rows are removed by their ``_root_id``, so an array that shrank or
-    emptied leaves no orphans behind.
+    All rows are replaced by the key of their document, so an array that shrank
+    or emptied leaves no orphans behind.
     """
-    new_root = tables[root]
-    old_root = store.read(root)
-    merged = {}
-    if old_root is None:
-        merged[root] = new_root
-    else:
-        kept = old_root.join(new_root.select("_id"), "_id", "left_anti")
-        merged[root] = kept.unionByName(new_root, allowMissingColumns=True)
-    for name, new_child in tables.items():
-        if name == root:
-            continue
-        old_child = drop_children(store.read(name), new_root)
-        merged[name] = new_child if old_child is None else old_child.unionByName(new_child, allowMissingColumns=True)
-    return merged
-
-
-def append_load(store: TableStore, tables: dict[str, DataFrame], load_id: str) -> dict[str, int]:
-    """Add rows to every table with no key check."""
-    out = {}
-    for name, new in tables.items():
-        old = store.read(name)
-        out[name] = new if old is None else old.unionByName(new, allowMissingColumns=True)
-    return store.commit(out, load_id)
-
-
-def replace_load_tables(store: TableStore, tables: dict[str, DataFrame], root: str, load_id: str) -> dict[str, int]:
+    sent = tables[root].select("_row_id")
+    touched = store.touched(sent, "_row_id") if root in store.tables() else set()
+    keys = {root: "_row_id"}
+    return {
+        name: store.merge(name, new, keys.get(name, "_root_id"), sent.toDF(keys.get(name, "_root_id")), touched)
+        for name, new in tables.items()
+    }
+
+
+def append_load(store: TableStore, tables: dict[str, DataFrame], load_id: str) -> None:
+    """Add rows to every table with no key check; what is there is neither read nor written."""
+    store.commit({name: Added(new) for name, new in tables.items()}, load_id)
+
+
+def replace_load_tables(store: TableStore, tables: dict[str, DataFrame], root: str, load_id: str) -> None:
     """Overwrite the root and its child tables; a child table with nothing new is emptied."""
-    out = dict(tables)
-    for name in store.current_versions():
-        if name.startswith(root + "__") and name not in out:
-            old = store.read(name)
-            out[name] = old.limit(0)
-    return store.commit(out, load_id)
+    old = {name: store.read(name).limit(0) for name in store.tables() if name.startswith(root + "__")}
+    store.commit(old | tables, load_id)
 
 
-def load_documents_into(store: TableStore, accounts: DataFrame, buckets: DataFrame) -> dict[str, int]:
+def load_documents_into(store: TableStore, accounts: DataFrame, buckets: DataFrame) -> None:
     """Merge-load both collections under one load id, committed together.
 
     The de-duplicated documents feed a root and a child table each, so they
@@ -161,7 +146,7 @@ def load_documents_into(store: TableStore, accounts: DataFrame, buckets: DataFra
             distinct = distinct_documents(docs.select(*fields)).persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(distinct)
             tables.update(merged_tables(store, normalize(distinct, root, load_id=load_id), root))
-        return store.commit(tables, load_id)
+        store.commit(tables, load_id)
     finally:
         for df in persisted:
             df.unpersist()

@@ -6,34 +6,32 @@ of every ``_id`` by (stage, batch, export time). That rule gives the same
 table whatever the micro-batch boundaries, late lines included, and applying
 a batch twice changes nothing.
 
-The merged versions are stored partitioned by a hash bucket of ``_id``. A
-micro-batch reads only the buckets its documents fall in, merges them, and
-rewrites just those partitions (dynamic partition overwrite), so its cost
+The merged versions are stored in hash buckets of ``_id``. A micro-batch reads
+only the buckets its documents fall in and writes those anew, so its cost
 follows the batch, not the table.
 
-For the trading reports the daily stock summary is kept as additive state
-(volume, value sum, price sum and count, trade count per day, stock and
-side). A batch changes it by the summary of its touched buckets after the
-merge minus the same before the merge, so a replaced bucket's old trades are
-retracted exactly; groups whose trades all went away disappear.
-
-``foreachBatch`` delivers a micro-batch at least once. The summary delta is
-committed first under ``<stream>-<epoch>-summary``, then the buckets are
-rewritten, then ``<stream>-<epoch>`` is committed. A replay skips whatever was
-committed: a summary already applied is not applied twice, and rewriting the
-buckets again gives the same partitions. Every stream counts its epochs from 0,
-so the stream's own id is part of the name.
+For the trading reports each bucket has its own daily stock summary (volume,
+value sum, price sum and count, trade count per day, stock and side), worked
+out anew whenever the bucket is. Nothing is ever subtracted, so a replaced
+document's old trades leave no trace, not even a rounding error. The summary of
+all documents is the sum over the buckets.
+
+``foreachBatch`` delivers a micro-batch at least once. Documents, summary and
+quarantine are written to new folders and become visible together, by one entry
+in the commit log under ``<stream>-<epoch>``. A run that stops before the entry
+has changed nothing; a replay after it is skipped. Every stream counts its
+epochs from 0, so the stream's own id is part of the name.
 """
 
 from __future__ import annotations
 
-import os
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators.store import TableStore
+from ledgerloom.operators.store import Added, Revised, TableStore
 from ledgerloom.session import shared_dir
 from ledgerloom.plans.exports import (
     ACCOUNT_COLUMNS,
@@ -64,11 +62,11 @@ SUMMARY_KEYS = ["transaction_date", "stock", "type"]
 SUMMARY_SUMS = ["total_volume", "value_sum", "price_sum", "price_n", "transactions"]
 
 
-def summary_state(buckets: DataFrame) -> DataFrame:
-    """Additive daily-summary state of bucket documents (price numbers count by value)."""
-    clean = clean_lines(merged_trade_lines(buckets))
+def summary_sums(documents: DataFrame, bucket: Column) -> DataFrame:
+    """Sums of the daily summary for each ``bucket`` of the documents (price numbers count by value)."""
+    clean = clean_lines(merged_trade_lines(documents))
     clean = clean.where(F.col("transaction_date").isNotNull() & F.col("stock").isNotNull() & F.col("type").isNotNull())
-    return clean.groupBy(*SUMMARY_KEYS).agg(
+    return clean.groupBy(bucket.alias("bucket"), *SUMMARY_KEYS).agg(
         F.sum("volume").cast("bigint").alias("total_volume"),
         F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("value_sum"),
         F.coalesce(F.sum("unit_price"), F.lit(0.0)).alias("price_sum"),
@@ -77,20 +75,10 @@ def summary_state(buckets: DataFrame) -> DataFrame:
     )
 
 
-def apply_delta(state: DataFrame, after: DataFrame, before: DataFrame) -> DataFrame:
-    """``state + after - before`` per summary group; emptied groups are dropped."""
-    retracted = before.select(*SUMMARY_KEYS, *[(-F.col(c)).alias(c) for c in SUMMARY_SUMS])
-    both = state.unionByName(after).unionByName(retracted)
-    out = both.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_SUMS])
-    return out.where(F.col("transactions") > 0).select(
-        *SUMMARY_KEYS, F.col("total_volume").cast("bigint").alias("total_volume"), "value_sum", "price_sum",
-        F.col("price_n").cast("bigint").alias("price_n"), F.col("transactions").cast("bigint").alias("transactions"),
-    )
-
-
-def daily_summary(state: DataFrame) -> DataFrame:
-    """The daily stock summary from its additive state."""
-    return state.select(
+def daily_summary(parts: DataFrame) -> DataFrame:
+    """The daily stock summary of all documents from those of their buckets."""
+    sums = parts.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_SUMS])
+    return sums.select(
         *SUMMARY_KEYS, "total_volume", F.col("value_sum").alias("total_value"),
         F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("avg_price"), "transactions",
     )
@@ -103,72 +91,51 @@ class MergedCollection:
         self.spark = spark
         self.collection = collection
         self.columns = COLLECTION_COLUMNS[collection]
-        self.buckets = buckets
         self.summary = summary
-        self.path = os.path.join(root, "versions")
-        self.store = TableStore(spark, os.path.join(root, "log"))
+        self.store = TableStore(spark, root, buckets)
         shared_dir(spark)
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64("_id"), F.lit(self.buckets)).cast("int").alias("_bucket")
-
-    def _done(self, prefix: str) -> set[str]:
-        rows = self.store.commits().where(F.col("load_id").startswith(prefix)).select("load_id").distinct().collect()
-        return {r[0] for r in rows}
-
     def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.store.read("versions")
 
     def documents(self) -> DataFrame:
         return as_documents(self.versions(), self.columns)
 
     def start_from_snapshot(self, snapshot: DataFrame) -> None:
         """Seed the buckets with the snapshot documents (once)."""
-        if "snapshot" in self._done("snapshot"):
+        if "versions" in self.store.tables():
             return
         if self.collection == "transactions":
             docs = snapshot_buckets_typed(snapshot.dropDuplicates(["_id"]))
         else:
             docs = snapshot.select("_id", "account_id", "limit", "products").withColumn(
                 "limit__v_text", F.lit(None).cast("string")).withColumn("tier", F.lit(None).cast("string"))
-        versions = snapshot_versions(docs, self.columns)
-        versions.select("*", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
-        tables = {"quarantine": quarantine(self.spark.createDataFrame([], EXPORT_SCHEMA))}
+        self._commit(snapshot_versions(docs, self.columns), self.spark.createDataFrame([], EXPORT_SCHEMA), "snapshot")
+
+    def _commit(self, changes: DataFrame, batch: DataFrame, load_id: str) -> None:
+        touched = self.store.touched(changes, "_id")
+        merged = self.store.revise(
+            "versions", "_id", touched,
+            lambda old: changes if old is None else newest(old.unionByName(changes), self.columns),
+        )
+        tables: dict[str, DataFrame | Added | Revised] = {"quarantine": Added(quarantine(batch))}
         if self.summary:
-            tables["summary_state"] = summary_state(self.documents())
-        self.store.commit(tables, "snapshot")
+            merged = replace(merged, rows=merged.rows.checkpoint())
+            bucket = self.store.bucket("_id")
+            sums = summary_sums(as_documents(merged.rows, self.columns), bucket)
+            changed = merged.rows.select(bucket.alias("bucket")).distinct().checkpoint()
+            tables["summary"] = self.store.merge("summary", sums, "bucket", changed, self.store.touched(changed, "bucket"))
+        self.store.commit(tables | {"versions": merged}, load_id)
 
     def merge_batch(self, batch: DataFrame, load_id: str) -> None:
         """Merge one micro-batch, named ``load_id``; see the module notes for the replay rules."""
-        done = self._done(load_id)
-        if load_id in done:
+        if self.store.has_load(load_id):
             return
-        changes = change_versions(
-            typed_documents(batch).where(F.col("collection") == self.collection), self.columns
-        ).select("*", self._bucket())
-        touched = [r[0] for r in changes.select("_bucket").distinct().collect()]
-        if touched:
-            before = self.versions().where(F.col("_bucket").isin(touched)).drop("_bucket")
-            merged = newest(before.unionByName(changes.drop("_bucket")), self.columns)
-            after = merged.select(*self.columns, *ORDER_COLUMNS, self._bucket()).checkpoint(eager=True)
-            if self.summary and load_id + "-summary" not in done:
-                state = apply_delta(
-                    self.store.read("summary_state"),
-                    summary_state(as_documents(after, self.columns)),
-                    summary_state(as_documents(before, self.columns)),
-                )
-                self.store.commit({"summary_state": state}, load_id + "-summary")
-            (
-                after.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_bucket")
-                .parquet(self.path)
-            )
-        old_bad = self.store.read("quarantine")
-        self.store.commit({"quarantine": old_bad.unionByName(quarantine(batch))}, load_id)
+        changes = typed_documents(batch).where(F.col("collection") == self.collection)
+        self._commit(change_versions(changes, self.columns), batch, load_id)
 
     def daily_summary(self) -> DataFrame:
-        return daily_summary(self.store.read("summary_state"))
+        return daily_summary(self.store.read("summary"))
 
 
 def run_merge_stream(
