@@ -39,10 +39,12 @@ def _inside(draw: random.Random, part: str) -> str:
     link = lambda: f'<a href="/x">{_words(draw, 1, 4)}</a>'
     if part == "article":
         blocks = [f"<h1>{_words(draw, 1, 12)}</h1>"] * draw.randint(0, 1)
-        for _ in range(draw.randint(1, 9)):
+        for _ in range(draw.choice([1, 1, draw.randint(1, 9), draw.randint(1, 9)])):
             text = _sentences(draw, 6) if draw.random() < 0.8 else _words(draw, 1, 120)
             kind = draw.choices(["p", "h2", "li", "blockquote", "pre", "td", "div"], [12, 1, 1, 1, 1, 1, 1])[0]
             blocks.append(f"<{kind}>{text.replace(' ', ' ' + link() + ' ', draw.randint(0, 1))}</{kind}>")
+            if draw.random() < 0.15:
+                blocks.append("<ul>" + "".join(f"<li>{_words(draw, 1, 6)}</li>" for _ in range(draw.randint(1, 6))) + "</ul>")
         return "".join(blocks)
     if part == "menu":
         return "<ul>" + "".join(f"<li>{link()}</li>" for _ in range(draw.randint(2, 9))) + "</ul>"
@@ -64,16 +66,23 @@ def _part(draw: random.Random, part: str, inside: str) -> str:
 
 def labelled_page(draw: random.Random) -> tuple[list[Block], list[int]]:
     """The blocks of one page, and 1 for each that belongs to its article."""
-    before = [p for p in ("notice", "header", "menu", "advert", "form") if draw.random() < 0.5]
-    after = [p for p in ("advert", "comments", "sidebar", "form", "menu", "footer") if draw.random() < 0.5]
+    bare = draw.random() < 0.1  # nothing but the article
+    before = [] if bare else [p for p in ("notice", "header", "menu", "advert", "form") if draw.random() < 0.5]
+    after = [] if bare else [p for p in ("advert", "comments", "sidebar", "form", "menu", "footer") if draw.random() < 0.5]
     mark = "\N{INVISIBLE SEPARATOR}"  # put before every article text, and taken away again
     article = _inside(draw, "article").replace("</", f"{mark}</")
-    if draw.random() < 0.3:
+    if not bare and draw.random() < 0.3:
         article += _part(draw, (extra := draw.choice(["advert", "comments", "sidebar", "menu"])), _inside(draw, extra))
-    parts = [*(_part(draw, p, _inside(draw, p)) for p in before), _part(draw, "article", article)]
+    around = draw.random()
+    if around < 0.15:  # straight in the body, at times without any tag
+        article = article if around < 0.1 else f"{_sentences(draw, 6)}{mark}"
+    else:
+        article = f"<div>{article}</div>" if around < 0.3 else _part(draw, "article", article)
+    parts = [*(_part(draw, p, _inside(draw, p)) for p in before), article]
     parts += [_part(draw, p, _inside(draw, p)) for p in after]
     blocks = page_blocks(f"<html><head><title>x</title></head><body>{''.join(parts)}</body></html>")
-    return [b._replace(text=b.text.replace(mark, "")) for b in blocks], [int(mark in b.text) for b in blocks]
+    blocks = [b for b in blocks if b.text.strip(mark + " ")]
+    return [b._replace(text=b.text.replace(mark, "").strip()) for b in blocks], [int(mark in b.text) for b in blocks]
 
 
 def labelled_pages(n: int = 1500, seed: int = 5) -> list[tuple[list[Block], list[int]]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -24,63 +25,96 @@ CONTAINERS = frozenset("ul ol dl table article section div nav aside main header
 class Block(NamedTuple):
     text: str
     tag: str  # the innermost block element
-    names: frozenset[str]  # tags, and words of classes, ids and roles, of all elements around it
+    names: frozenset[str]  # tags, and words of classes, ids and roles, of all block elements around it
     linked: float  # share of the text inside links
 
 
+class Element(NamedTuple):
+    tag: str
+    names: frozenset[str]  # of this element and all around it
+
+
 class BlockParser(HTMLParser):
-    """Collects the :class:`Block` rows of a page; white space inside a block becomes one space."""
+    """Collects the :class:`Block` rows of a page; white space inside a block becomes one space.
+
+    Only block elements are kept open. Counts of them by tag tell whether a
+    search for one can succeed, so the time a page takes follows its length
+    however many of its elements are never closed.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, frozenset[str]]] = []
+        self.open: list[Element] = []
+        self.count: Counter[str] = Counter()
+        self.hidden = 0  # open elements whose text is not shown
+        self.link: int | None = None  # how many elements were open where the present link began
         self.text: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            tags = [tag for tag, _ in self.open if tag not in INLINE]
-            names = frozenset().union(*(n for _, n in self.open))
-            self.blocks.append(Block(text, tags[-1] if tags else "body", names, min(self.linked / len(text), 1.0)))
+            tag, names = self.open[-1] if self.open else ("body", frozenset())
+            self.blocks.append(Block(text, tag, names, min(self.linked / len(text), 1.0)))
         self.text, self.linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in INLINE:
-            self.end_block()
-            ended = CLOSES.get(tag, set()) | {"p"}
+    def close_from(self, place: int) -> None:
+        for tag, _ in self.open[place:]:
+            self.count[tag] -= 1
+            self.hidden -= tag in HIDDEN
+        del self.open[place:]
+        if self.link is not None and self.link > place:
+            self.link = None
+
+    def close_last(self, tags: set[str], within: frozenset[str] = frozenset()) -> None:
+        """Close the innermost open element of ``tags``, unless one of ``within`` lies further in."""
+        if any(self.count[t] for t in tags):
             for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] in ended:
-                    del self.open[i:]
-                elif self.open[i][0] in CONTAINERS:
-                    break
+                if self.open[i].tag in tags:
+                    return self.close_from(i)
+                if self.open[i].tag in within:
+                    return None
+        return None
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "a":
+            self.link = len(self.open)
         elif tag == "br":
             self.text.append(" ")
+        if tag in INLINE:
+            return
+        self.end_block()
+        self.close_last({"p"}, CONTAINERS)
+        for ended in CLOSES.get(tag, ()):
+            self.close_last({ended}, CONTAINERS)
         if tag not in EMPTY:
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            self.open.append((tag, frozenset([f"<{tag}>", *re.findall(r"[a-z]+", named.lower())])))
+            around = self.open[-1].names if self.open else frozenset()
+            own = {f"<{tag}>", *re.findall(r"[a-z]+", named.lower())}
+            self.open.append(Element(tag, around if own <= around else around | own))
+            self.count[tag] += 1
+            self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # HTML has no self-closing elements but the empty ones
+        """``<svg/>`` and the like hold nothing; HTML takes ``<div/>`` for a start tag."""
+        if tag in HIDDEN:
+            self.end_block()
+        else:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.link = None
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
-            if tag in INLINE and self.open[i][0] not in INLINE:
-                break
+            self.close_last({tag})
 
     def handle_data(self, data: str) -> None:
-        inside = [tag for tag, _ in self.open]
-        if not HIDDEN.isdisjoint(inside):
-            return
-        self.text.append(data)
-        if "a" in inside:
-            self.linked += len(data.strip())
+        if not self.hidden:
+            self.text.append(data)
+            if self.link is not None:
+                self.linked += len(data.strip())
 
 
 def page_blocks(html: str) -> list[Block]:

@@ -27,11 +27,13 @@ from ledgerloom.sources import read_table
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The features of each block of a page."""
     out = []
+    longest = max((len(b.text) for b in blocks), default=0)
     for i, b in enumerate(blocks):
         own = [f"tag {b.tag}", f"words {min(len(b.text.split()), 100).bit_length()}", f"linked {round(b.linked * 3)}"]
         own += [f"in {name}" for name in b.names]
         own += ["always"] + ["sentence"] * (b.text[-1] in ".!?") + ["rights"] * ("©" in b.text)
         own += ["first"] * (i == 0) + ["last"] * (i == len(blocks) - 1)
+        own += ["longest"] * (len(b.text) == longest) + ["much shorter"] * (8 * len(b.text) < longest)
         out.append(own)
     return out
 
@@ -74,7 +76,7 @@ def _chances(scores: list[float], follows: np.ndarray) -> tuple[np.ndarray, np.n
     return np.exp(ahead[:, 1] + behind[:, 1] - total), pairs
 
 
-def train_page_model(pages: list[tuple[list[Block], list[int]]], rounds: int = 6, rate: float = 0.3) -> PageModel:
+def train_page_model(pages: list[tuple[list[Block], list[int]]], rounds: int = 10, rate: float = 0.6) -> PageModel:
     """Fit to labelled pages by gradient ascent with a step size for each weight."""
     model, squares = PageModel({}, np.zeros((2, 2))), {}
     follow_squares = np.full((2, 2), 1e-6)

@@ -238,6 +238,47 @@ def test_page_model_on_unseen_layouts():
     assert page_text.main_text("", model) == ""
 
 
+SAID = "The council met on Monday and agreed the plan. It will be carried out next year."
+MENU = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
+
+
+@pytest.fixture(scope="module")
+def page_model():
+    return page_text.train_page_model(labelled_pages.labelled_pages())
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<body><p>{SAID}</p><p>{SAID}</p></body>", f"{SAID}\n\n{SAID}"),
+    (f"{SAID}\n {SAID}", f"{SAID} {SAID}"),
+    (f"<body>{MENU}<main><svg/><p>{SAID}</p></main><footer>&copy; us</footer></body>", SAID),
+    (f"<body>{MENU}<main><p>{SAID}</p><ul><li>Apples</li><li>Red pears</li></ul></main></body>", f"{SAID}\n\nApples\n\nRed pears"),
+    (f"<div>{MENU}<div><h1>Plan agreed</h1><p>{SAID}</p></div><div>&copy; us</div></div>", f"Plan agreed\n\n{SAID}"),
+    (f"<body>{MENU}<footer>&copy; us</footer></body>", ""),
+])
+def test_pages_without_usual_marks_keep_their_article(page_model, html, text):
+    assert page_text.main_text(html, page_model) == text
+
+
+@pytest.mark.parametrize("junk", ["<b>", "<made-up>", "<div>", "</p>", "<li>", "<a>"])
+def test_unclosed_tags_take_time_in_proportion(junk):
+    import time
+
+    from ledgerloom.llm.page_blocks import page_blocks
+
+    start = time.process_time()
+    page_blocks("<div>" + f"{junk}x " * 80_000)
+    assert time.process_time() - start < 10  # minutes where each tag looks at all before it
+
+
+def test_odd_pages(spark, page_model):
+    long = f"<main>{'<p>' + SAID + '</p>'}" + f"<p>{SAID}</p>" * 20_000
+    table = spark.createDataFrame([(1, None), (2, ""), (3, long), (3, long), (4, "<<<p>")], "page_id bigint, html string")
+    found = table.select("page_id", page_text.text_of_page("html", page_model).alias("text")).collect()
+    assert [r.text for r in found if r.page_id < 3] == ["", ""]
+    assert [r.text.count(SAID) for r in found if r.page_id == 3] == [20_001] * 2
+    assert table.limit(0).select(page_text.text_of_page("html", page_model)).count() == 0
+
+
 def test_quality_against_given_labels(spark, sf001):
     found = quality.document_quality(spark, sf001).toPandas().set_index("doc_id")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").toPandas().set_index("doc_id").quality
