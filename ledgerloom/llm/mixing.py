@@ -1,11 +1,14 @@
 """A training mix in which every source has its target share of the words.
 
 The words of each source, its documents in a shuffled order, form one stream
-that is cut into blocks of equal length. Every output shard draws how many
-blocks it takes from each source (a multinomial draw); a pseudorandom
-permutation of each source's block numbers says which. A source is run through
-once before any of its blocks comes a second time. Blocks and documents meet
-in a join on the block number.
+that is cut into blocks of equal length. A pseudorandom permutation of its block
+numbers gives each block its slot among those that the source has to offer; the
+mix takes slots from the first on until the target is met, the last block in
+part, and runs through a source once before any block comes a second time. How
+many slots each output shard takes from each source is a multinomial draw.
+
+Each block works out its own slot, so no table of slots exists, and sources are
+rows of a Spark table like any other: there may be as many as there are documents.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from ledgerloom.llm.positions import even_hash, running_totals
 from ledgerloom.llm.rows import keyed_rows, never_null, repeat_number, row_key
 from ledgerloom.llm.shingles import mix
+from ledgerloom.operators.documents import number_rows
 from ledgerloom.operators.shipping import ship_by_value
 from ledgerloom.sources import read_table
 
@@ -29,50 +33,33 @@ SHARE = 1.5  # words of the mix for each word of the input
 MOST_PASSES = 2  # how often a text may be used
 BLOCK_WORDS = 128
 SHARDS = 16
-MOST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def target_words(sizes: list[int], share: float = SHARE, weights: tuple = WEIGHTS, most: int = MOST_PASSES) -> list[float]:
-    """Words to take from each source: by weight, at most ``most`` times its size.
+def source_targets(sizes: DataFrame) -> DataFrame:
+    """``sizes`` (``name``, ``source_size``) with the ``target`` of each source in words.
 
-    What a source cannot give is shared again among the others by weight.
+    Sources share by weight; none gives more than :data:`MOST_PASSES` times its
+    size, and what it cannot give is shared again among the others. All sources
+    below their limit thus have the same ratio of target to weight. A few sums
+    over the sources find it: each raises the level by what full sources left over.
     """
-    target = np.zeros(len(sizes))
-    weight = np.resize(np.array(weights, float), len(sizes))
-    limit = np.array(sizes, float) * most
-    open_ = limit > 0
-    left = min(share * float(sum(sizes)), limit.sum())
-    while open_.any():
-        part = left * weight / weight[open_].sum()
-        full = open_ & (part >= limit)
-        if not full.any():
-            target[open_] = part[open_]
-            break
-        target[full] = limit[full]
-        left -= limit[full].sum()
-        open_ &= ~full
-    return target.tolist()
-
-
-def draw_counts(blocks: list[int], shards: int, seed: int) -> np.ndarray:
-    """How many blocks each shard takes from each source, a row for each shard.
-
-    A shard's counts are a multinomial draw by what is left of each source's
-    blocks; what a source no longer has is drawn again from the others. All
-    blocks are given out, and shards hold equally many.
-    """
-    draw = np.random.Generator(np.random.PCG64(seed))
-    left = np.array(blocks, np.int64)
-    out = np.zeros((shards, len(blocks)), np.int64)
-    for i in range(shards):
-        wanted = int(left.sum()) // (shards - i)
-        while wanted:
-            counts = np.minimum(draw.multinomial(wanted, left / left.sum()), left)
-            out[i] += counts
-            left -= counts
-            wanted -= int(counts.sum())
-    return out
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in WEIGHTS]), ((F.col("place") - 1) % len(WEIGHTS) + 1).cast("int"))
+    limits = (
+        number_rows(sizes, [F.asc_nulls_last("name")], "place")
+        .select("name", "source_size", weight.alias("weight"), (F.col("source_size") * float(MOST_PASSES)).alias("limit"))
+        .checkpoint()
+    )
+    wanted = SHARE * (limits.agg(F.sum("source_size")).first()[0] or 0)
+    level, known = 0.0, -1
+    while True:
+        full = F.col("limit") <= F.col("weight") * level
+        n, held, open_ = limits.agg(
+            F.count_if(full), F.sum(F.when(full, F.col("limit")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))
+        ).first()
+        if n == known or not open_:
+            return limits.select("name", "source_size", F.least("limit", F.col("weight") * level).alias("target"))
+        level, known = max(level, (wanted - held) / open_), n
 
 
 @F.pandas_udf(LongType())
@@ -92,69 +79,64 @@ def permuted(index: pd.Series, size: pd.Series, seed: pd.Series) -> pd.Series:
     return pd.Series(x.astype(np.int64))
 
 
-def source_targets(slim: DataFrame, seed: int) -> list[dict]:
-    """Size, target and drawn block counts of each source; refuses more than :data:`MOST_SOURCES`."""
-    found = slim.groupBy("source").agg(F.sum("size").alias("size")).limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources to mix")
-    found = sorted(found, key=lambda r: (r["source"] is None, str(r["source"])))
-    sizes = [r["size"] for r in found]
-    targets = target_words(sizes)
-    blocks = [-(-n // BLOCK_WORDS) for n in sizes]
-    taken = [round(t * b / n) if n else 0 for t, b, n in zip(targets, blocks, sizes)]
-    draws = draw_counts(taken, SHARDS, seed)
-    return [
-        {"name": r["source"], "source_size": n, "target": t, "blocks": b, "draws": draws[:, i].tolist(), "seed": seed + i}
-        for i, (r, n, t, b) in enumerate(zip(found, sizes, targets, blocks))
-    ]
+@F.pandas_udf(ArrayType(LongType()))
+def drawn_ends(slots: pd.Series, seed: pd.Series) -> pd.Series:
+    """Where each shard's slots of a source end; their numbers are a multinomial draw."""
+    even = [1 / SHARDS] * SHARDS
+    return pd.Series([
+        np.random.Generator(np.random.PCG64(s & (2**63 - 1))).multinomial(n, even).cumsum().tolist() for n, s in zip(slots, seed)
+    ])
 
 
-TARGETS = "name string, source_size bigint, target double, blocks bigint, draws array<bigint>, seed bigint"
+def _source_plans(slim: DataFrame, seed: int) -> DataFrame:
+    """For each source its target, the ``words`` to take, its ``blocks``, and the slot of the last and shorter one."""
+    targets = source_targets(slim.groupBy(F.col("source").alias("name")).agg(F.sum("size").alias("source_size")))
+    known = targets.select(
+        never_null("name").alias("stream"), "source_size", "target", F.round("target").cast("bigint").alias("words"),
+        F.expr(f"greatest((source_size + {BLOCK_WORDS - 1}) DIV {BLOCK_WORDS}, 1)").alias("blocks"),
+        F.xxhash64(F.lit(seed), "name").alias("seed"),
+    ).withColumn("missing", F.expr(f"blocks * {BLOCK_WORDS} - source_size"))  # words by which the last block is shorter
+    known = known.withColumn("last_slot", permuted(F.col("blocks") - 1, "blocks", "seed"))
+    rest = "(words % greatest(source_size, 1))"
+    slots = f"({rest} + {BLOCK_WORDS - 1}) DIV {BLOCK_WORDS}"
+    slots = f"IF(last_slot < {slots}, ({rest} + missing + {BLOCK_WORDS - 1}) DIV {BLOCK_WORDS}, {slots})"
+    used = F.expr(f"words DIV greatest(source_size, 1) * blocks + {slots}")
+    return known.withColumn("ends", drawn_ends(used, "seed"))
 
 
 def mix_spans(docs: DataFrame, seed: int = 11) -> DataFrame:
     """Which words of each document the mix takes, a row for each document, block and pass.
 
     Columns: ``row_key`` and ``repeat`` (which name the row), ``doc_id``,
-    ``size`` (the document's words), ``source_size``, ``target``, and for words
-    taken their ``shard``, ``pass`` (0 for the first use of a block), ``first``
-    and ``last`` word, counted from 0. A document of which nothing is taken has one row with null in these. A
+    ``size`` (the document's words), ``stream`` (names the source), ``source_size``,
+    ``target``, ``block``, and for words taken their ``shard``, ``pass`` (0 for the
+    first use of a block), ``first`` and ``last`` word, counted from 0; these are
+    null where nothing is taken. Each source gives its target, rounded to a whole word. A
     null text has no words; null is a source like any other, last in order.
     Equal data and seed give equal mixes.
     """
-    spark = docs.sparkSession
     slim = docs.select(
         "doc_id", row_key().alias("row_key"), F.col("source").cast("string").alias("source"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
         even_hash("doc_id", F.xxhash64("text"), seed=seed).alias("draw"),
     ).withColumn("repeat", repeat_number()).checkpoint()
-    targets = spark.createDataFrame(source_targets(slim, seed), TARGETS).select("*", never_null("name").alias("stream"))
-    slots = (
-        targets.select("stream", "blocks", "seed", F.posexplode("draws").alias("shard", "n"), "draws")
-        .withColumn("start", F.aggregate(F.slice("draws", 1, F.col("shard")), F.lit(0).cast("bigint"), lambda a, b: a + b))
-        .where("n > 0")
-        .select("stream", "blocks", "seed", "shard", F.explode(F.expr("sequence(start, start + n - 1)")).alias("slot"))
-        .select(
-            "stream", "shard", F.expr("CAST(slot DIV blocks AS INT)").alias("pass"),
-            permuted(F.col("slot") % F.col("blocks"), "blocks", "seed").alias("block"),
-        )
-    )
     placed = running_totals(slim.withColumn("stream", never_null("source")), "stream", "draw", ["row_key", "repeat"], "size", "start")
-    numbers = F.expr(f"sequence(start DIV {BLOCK_WORDS}, (start + size - 1) DIV {BLOCK_WORDS})")
-    pieces = placed.select(
-        "row_key", "repeat", "doc_id", "size", "stream", "start",
-        F.explode_outer(F.when(F.col("size") > 0, numbers)).alias("block"),
+    numbers = F.expr(f"sequence(start DIV {BLOCK_WORDS}, greatest(start + size - 1, start) DIV {BLOCK_WORDS})")
+    pieces = (
+        placed.join(_source_plans(slim, seed), "stream")
+        .select("*", F.explode(numbers).alias("block"))
+        .withColumn("slot", permuted(F.least("block", F.col("blocks") - 1), "blocks", "seed"))
+        .select("*", F.explode(F.array(*[F.lit(i) for i in range(MOST_PASSES)])).alias("pass"))
     )
-    begin = F.col("block") * BLOCK_WORDS - F.col("start")
-    return (
-        pieces.join(slots, ["stream", "block"], "left")
-        .join(F.broadcast(targets.select("stream", "source_size", "target")), "stream")  # MOST_SOURCES rows at most
-        .select(
-            "row_key", "repeat", "doc_id", "size", "source_size", "target", "shard", "pass",
-            F.when(F.col("pass").isNotNull(), F.greatest(begin, F.lit(0))).alias("first"),
-            F.when(F.col("pass").isNotNull(), F.least(begin + BLOCK_WORDS, "size") - 1).alias("last"),
-        )
+    before = f"(pass * source_size + slot * {BLOCK_WORDS} - IF(last_slot < slot, missing, 0))"  # words in earlier slots
+    found = pieces.select(
+        "row_key", "repeat", "doc_id", "size", "stream", "source_size", "target", "block", "pass",
+        F.size(F.filter("ends", lambda end: end <= F.col("pass") * F.col("blocks") + F.col("slot"))).alias("shard"),
+        F.expr(f"greatest(block * {BLOCK_WORDS} - start, 0)").alias("first"),
+        F.expr(f"least(size, (block + 1) * {BLOCK_WORDS} - start, block * {BLOCK_WORDS} - start + words - {before}) - 1").alias("last"),
     )
+    taken = F.col("last") >= F.col("first")
+    return found.withColumns({c: F.when(taken, F.col(c)) for c in ("shard", "pass", "first", "last")})
 
 
 def mixed_words(docs: DataFrame) -> DataFrame:
@@ -164,25 +146,53 @@ def mixed_words(docs: DataFrame) -> DataFrame:
     return mix_spans(docs).groupBy(*keys).agg(words.alias("taken")).drop("row_key", "repeat")
 
 
-def _cut(text: str, spans: list[tuple[int, int]]) -> str:
-    """The words of ``text`` in the spans, with the white space between them; parts are lines."""
+def _cut(text: str, spans: list[tuple[int, int]]) -> list[str]:
+    """The words of ``text`` in each span, with the white space between them; one that is all of it is the text as it is."""
     words = [m.span() for m in re.finditer(WORD, text)]
-    joined: list[list[int]] = []
+    return [text if (a, b) == (0, len(words) - 1) else text[words[a][0] : words[b][1]] for a, b in spans]
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that touch made one."""
+    out: list[tuple[int, int]] = []
     for first, last in sorted(spans):
-        if joined and joined[-1][1] + 1 == first:
-            joined[-1][1] = last
+        if out and out[-1][1] + 1 == first:
+            out[-1] = out[-1][0], last
         else:
-            joined.append([first, last])
-    if joined == [[0, len(words) - 1]]:
-        return text
-    return "\n".join(text[words[a][0] : words[b][1]] for a, b in joined)
+            out.append((first, last))
+    return out
 
 
 @F.pandas_udf(StringType())
 def cut_words(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
+    return pd.Series(["\n".join(_cut(t, _joined(list(zip(a, b))))) for t, a, b in zip(text, firsts, lasts)])
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def cut_parts(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
     return pd.Series([_cut(t, list(zip(a, b))) for t, a, b in zip(text, firsts, lasts)])
 
 
+def pack_blocks(docs: DataFrame) -> DataFrame:
+    """The mix as training blocks: ``shard``, ``stream``, ``pass``, ``block``, ``words`` and ``text``.
+
+    A block has :data:`BLOCK_WORDS` words, but for each source's last one and
+    the one cut to meet its target. Texts of several documents are joined by a line break.
+    """
+    spans = mix_spans(docs).where("pass IS NOT NULL").groupBy("row_key", "repeat").agg(
+        F.collect_list(F.struct("first", "last", "shard", "stream", "pass", "block", "size")).alias("spans")
+    )
+    rows = keyed_rows(docs).withColumn("repeat", repeat_number()).join(spans, ["row_key", "repeat"])
+    parts = rows.select(
+        F.posexplode(cut_parts(F.col("row.text"), F.col("spans.first"), F.col("spans.last"))).alias("at", "text"), "spans", "row_key"
+    ).select("text", "row_key", F.get("spans", F.col("at")).alias("span"))
+    keys = [F.col(f"span.{c}").alias(c) for c in ("shard", "stream", "pass", "block")]
+    texts = F.array_sort(F.collect_list(F.struct("row_key", "text")))["text"]
+    return parts.groupBy(*keys).agg(
+        F.sum(F.col("span.last") - F.col("span.first") + 1).alias("words"), F.array_join(texts, "\n").alias("text")
+    )
+
+
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: a row for each document and pass, with the words that the pass takes.
 

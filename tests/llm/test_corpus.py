@@ -157,22 +157,57 @@ def test_large_family_without_its_original(spark):
     assert [got[i] for i in range(len(texts))] == label.tolist()
 
 
-def test_mix_meets_its_targets(docs, none):
+def plain_targets(sizes, share=1.5, most=2):
+    """Targets of sources in order of their names, one full source after the other."""
+    weights, target, left = [(3, 1, 2)[i % 3] for i in range(len(sizes))], {}, share * sum(sizes)
+    while len(target) < len(sizes):
+        rest = [i for i in range(len(sizes)) if i not in target]
+        level = left / sum(weights[i] for i in rest)
+        full = [i for i in rest if level * weights[i] >= most * sizes[i]]
+        target |= {i: most * sizes[i] for i in full} if full else {i: level * weights[i] for i in rest}
+        left -= sum(most * sizes[i] for i in full)
+    return [target[i] for i in range(len(sizes))]
+
+
+@pytest.mark.parametrize("sizes", [[100, 100, 100], [0, 10], [5, 1000, 70, 2, 0, 31], [7] * 50, [0], []])
+def test_targets(spark, sizes):
+    table = spark.createDataFrame([(f"s{i:03d}", n) for i, n in enumerate(sizes)], "name string, source_size bigint")
+    found = sorted((r.name, r.target) for r in mixing.source_targets(table).collect())
+    assert [t for _, t in found] == pytest.approx(plain_targets(sizes))
+
+
+def test_mix_meets_the_target_of_every_source(docs, none):
     found = mixing.mixed_words(docs).toPandas()
     assert len(found) == 15 and (found.taken <= 2 * found["size"]).all()
-    assert abs(found.taken.sum() - 1.5 * found["size"].sum()) < 4 * mixing.BLOCK_WORDS
+    sizes = found.groupby("source_size").agg({"taken": "sum", "target": "first", "size": "sum"})
+    assert (sizes["size"] == sizes.index).all() and (sizes.taken - sizes.target).abs().max() <= 0.5
     again = mixing.mixed_words(docs.repartition(5)).toPandas()
     key = ["doc_id", "size", "taken"]
     assert found[key].sort_values(key).values.tolist().__repr__() == again[key].sort_values(key).values.tolist().__repr__()
     texts = mixing.mix_documents(docs)
     assert texts.columns == docs.columns
     assert sum(len(re.findall(mixing.WORD, r.text)) for r in texts.select("text").collect()) == found.taken.sum()
-    assert mixing.mixed_words(none).count() == 0
-
-
-def test_targets_stop_at_twice_the_size():
-    assert mixing.target_words([100, 100, 100]) == pytest.approx([200, 250 / 3, 500 / 3])
-    assert mixing.target_words([0, 10]) == pytest.approx([0, 15]) and mixing.target_words([]) == []
+    assert mixing.mixed_words(none).count() == mixing.pack_blocks(none).count() == 0
+
+
+def test_packed_blocks_hold_the_mix(docs):
+    blocks = mixing.pack_blocks(docs).toPandas()
+    assert [len(re.findall(mixing.WORD, t)) for t in blocks.text] == blocks.words.tolist() and blocks.words.max() <= mixing.BLOCK_WORDS
+    assert blocks.words.sum() == mixing.mixed_words(docs).toPandas().taken.sum()
+    assert not blocks.duplicated(["stream", "pass", "block"]).any() and blocks.shard.between(0, mixing.SHARDS - 1).all()
+    assert blocks.shard.nunique() == mixing.SHARDS
+    mixed = Counter(w for r in mixing.mix_documents(docs).select("text").collect() for w in re.findall(mixing.WORD, r.text))
+    assert Counter(w for t in blocks.text for w in re.findall(mixing.WORD, t)) == mixed
+
+
+def test_very_many_sources_meet_their_targets(spark):
+    """More sources than a driver should hold, a third of all rows in one of them."""
+    table = spark.range(300_000).selectExpr("id AS doc_id", "repeat('word ', 40) AS text", "IF(id % 3 = 0, 'hot', CAST(id AS STRING)) AS source")
+    sums = mixing.mix_spans(table).groupBy("stream").agg(
+        F.coalesce(F.sum(F.expr("last - first + 1")), F.lit(0)).alias("taken"), F.first("target").alias("target")
+    )
+    found = sums.agg(F.count(F.lit(1)), F.max(F.abs(F.col("taken") - F.col("target")))).first()
+    assert found[0] == 200_001 and found[1] <= 0.5
 
 
 def test_shards_hold_the_mixture(spark, docs, none):
