@@ -30,7 +30,7 @@ LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 WHOLE = 1_000_000_000
 TOP_TERMS = 50
-POSTINGS_A_SLICE = 1 << 20
+POSTINGS_A_SLICE = 1 << 14  # at least; a slice gives a row for each pair of groups, so many groups make it larger
 ROWS_A_BLOCK = 256  # groups that one task compares with all their peers
 
 
@@ -94,8 +94,11 @@ def compare_slice(key: tuple, index: pd.DataFrame, peers: pd.DataFrame) -> pd.Da
 def _differences(index: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``item`` (every other source) and their difference as ``value``."""
     order = Window.partitionBy("lang").orderBy("source")
-    placed = groups.withColumn("place", F.row_number().over(order) - 1).withColumn(
-        "blocks", F.expr(f"(count(1) OVER (PARTITION BY lang) - 1) DIV {ROWS_A_BLOCK}")
+    placed = groups.select(
+        "*", (F.row_number().over(order) - 1).alias("place"), F.count("source").over(Window.partitionBy("lang")).alias("peers")
+    ).select(
+        "*", F.expr(f"(peers - 1) DIV {ROWS_A_BLOCK}").alias("blocks"),
+        F.expr(f"postings DIV greatest({POSTINGS_A_SLICE}, peers * peers) + 1").alias("slices"),
     )
     block = F.explode(F.sequence(F.lit(0).cast("bigint"), "blocks")).alias("block")
     peers = placed.select(
@@ -140,13 +143,13 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     )
     langs = index.groupBy("lang").agg(
         F.countDistinct("term").alias("terms"), F.sum("n").alias("lang_total"),
-        F.expr(f"count(1) DIV {POSTINGS_A_SLICE} + 1").alias("slices"),
+        F.count(F.lit(1)).alias("postings"),
     )
     groups = (
         docs.select("lang", "source").distinct()
         .join(index.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
         .join(langs, "lang", "left")
-        .fillna(0, ["total", "terms", "lang_total"]).fillna(1, ["slices"])
+        .fillna(0, ["total", "terms", "lang_total", "postings"])
         .checkpoint()
     )
     pairs = _differences(index, groups)
