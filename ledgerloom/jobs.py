@@ -13,6 +13,7 @@ from ledgerloom.plans import (
     holdings,
     listings,
     loads,
+    merged_collection,
     monthly,
     newest_first,
     regression,
@@ -35,8 +36,8 @@ JOBS = {
     # change exports
     "parse_extended_json": exports.parse_extended_json,
     "quarantine_export_lines": exports.quarantine_export_lines,
-    "merge_export_batches": exports.merge_export_batches,
-    "merge_trade_batches": exports.merge_trade_batches,
+    "merge_export_batches": merged_collection.merge_export_batches,
+    "merge_trade_batches": merged_collection.merge_trade_batches,
     "schema_drift_columns": exports.schema_drift_columns,
     # example collections and cursors
     "incremental_comments_load": cursors.incremental_comments_load,

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.session import run_dir
+
 # ``part`` is empty for a whole table; ``path`` is NULL for a part that no longer has rows.
 LOG_COLUMNS = ["table_name", "version", "load_id", "committed_at", "part", "path", "columns"]
 COMMIT_SCHEMA = (
@@ -220,3 +222,10 @@ class TableStore:
             df = self.read(name)
             counts.append((name, 0 if df is None else df.count()))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def write_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as table ``name`` of a new store in the shared folder, and read it back."""
+    store = TableStore(spark, run_dir(spark, name))
+    store.commit({name: rows}, new_load_id())
+    return store.read(name)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_decimal
 from ledgerloom.operators.documents import distinct_documents, trade_lines
+from ledgerloom.operators.store import write_table
 from ledgerloom.plans.sql_common import TRADE_LINES_CTE, decimal_sql
 from ledgerloom.sources import COLLECTION_TABLES, read_table
 
@@ -189,8 +190,9 @@ def trade_line_failures(lines: DataFrame) -> DataFrame:
 
 
 def trade_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade lines failing at least one check, with every failed check named."""
-    return trade_line_failures(trade_lines(read_table(spark, data_dir, "trade_buckets")))
+    """Trade lines failing at least one check, with every failed check named, as written to a quarantine table."""
+    failures = trade_line_failures(trade_lines(read_table(spark, data_dir, "trade_buckets")))
+    return write_table(spark, "trade_line_quarantine", failures)
 
 
 TRADE_LINE_VALIDATION_SQL = "WITH " + TRADE_LINES_CTE + f""",

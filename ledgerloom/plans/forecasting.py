@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import utc_date
 from ledgerloom.operators.documents import trade_lines
 from ledgerloom.operators.forecast import HORIZON, fit_predict, forecast_series
+from ledgerloom.operators.store import write_table
 from ledgerloom.plans.reports import daily_trade_counts_from
 from ledgerloom.sources import read_table
 
@@ -26,7 +27,9 @@ def daily_forecast_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def daily_trade_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_forecast_from(read_table(spark, data_dir, "trade_buckets")).select(*BAND).orderBy("ds")
+    """Daily trade counts forecast 30 days ahead, as written to the forecast table."""
+    forecast = daily_forecast_from(read_table(spark, data_dir, "trade_buckets")).select(*BAND)
+    return write_table(spark, "daily_trade_forecast", forecast).orderBy("ds")
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:

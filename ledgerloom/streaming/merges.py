@@ -1,142 +1,17 @@
-"""Keep loaded documents current from a stream of Extended JSON export lines.
+"""Keep a collection's documents current from a stream of Extended JSON export lines.
 
-Each micro-batch is validated (unusable lines go to a quarantine table),
-typed, and merged into the current documents by keeping the newest version
-of every ``_id`` by (stage, batch, export time). That rule gives the same
-table whatever the micro-batch boundaries, late lines included, and applying
-a batch twice changes nothing.
-
-The merged versions are stored in hash buckets of ``_id``. A micro-batch reads
-only the buckets its documents fall in and writes those anew, so its cost
-follows the batch, not the table.
-
-For the trading reports each bucket has its own daily stock summary (volume,
-value sum, price sum and count, trade count per day, stock and side), worked
-out anew whenever the bucket is. Nothing is ever subtracted, so a replaced
-document's old trades leave no trace, not even a rounding error. The summary of
-all documents is the sum over the buckets.
-
-``foreachBatch`` delivers a micro-batch at least once. Documents, summary and
-quarantine are written to new folders and become visible together, by one entry
-in the commit log under ``<stream>-<epoch>``. A run that stops before the entry
-has changed nothing; a replay after it is skipped. Every stream counts its
-epochs from 0, so the stream's own id is part of the name.
+``foreachBatch`` delivers a micro-batch at least once; each is merged under the
+name ``<stream>-<epoch>``, and one that is already committed is skipped. Every
+stream counts its epochs from 0, so the stream's own id is part of the name.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from pyspark.sql import SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerloom.operators.store import Added, Revised, TableStore
-from ledgerloom.session import shared_dir
-from ledgerloom.plans.exports import (
-    ACCOUNT_COLUMNS,
-    BUCKET_COLUMNS,
-    ORDER_COLUMNS,
-    as_documents,
-    change_versions,
-    merged_trade_lines,
-    newest,
-    snapshot_buckets_typed,
-    snapshot_versions,
-)
-from ledgerloom.plans.reports import clean_lines
-from ledgerloom.sources.extended_json import quarantine, typed_documents
+from ledgerloom.plans.merged_collection import EXPORT_SCHEMA, MergedCollection
 from ledgerloom.streaming.batch_names import batch_name
 
-EXPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("collection", T.StringType()),
-        T.StructField("exported_at", T.TimestampType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
-COLLECTION_COLUMNS = {"accounts": ACCOUNT_COLUMNS, "transactions": BUCKET_COLUMNS}
-SUMMARY_KEYS = ["transaction_date", "stock", "type"]
-SUMMARY_SUMS = ["total_volume", "value_sum", "price_sum", "price_n", "transactions"]
-
-
-def summary_sums(documents: DataFrame, bucket: Column) -> DataFrame:
-    """Sums of the daily summary for each ``bucket`` of the documents (price numbers count by value)."""
-    clean = clean_lines(merged_trade_lines(documents))
-    clean = clean.where(F.col("transaction_date").isNotNull() & F.col("stock").isNotNull() & F.col("type").isNotNull())
-    return clean.groupBy(bucket.alias("bucket"), *SUMMARY_KEYS).agg(
-        F.sum("volume").cast("bigint").alias("total_volume"),
-        F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("value_sum"),
-        F.coalesce(F.sum("unit_price"), F.lit(0.0)).alias("price_sum"),
-        F.count("unit_price").alias("price_n"),
-        F.count(F.lit(1)).alias("transactions"),
-    )
-
-
-def daily_summary(parts: DataFrame) -> DataFrame:
-    """The daily stock summary of all documents from those of their buckets."""
-    sums = parts.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_SUMS])
-    return sums.select(
-        *SUMMARY_KEYS, "total_volume", F.col("value_sum").alias("total_value"),
-        F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("avg_price"), "transactions",
-    )
-
-
-class MergedCollection:
-    """Current documents of one collection, kept in hash buckets of ``_id``."""
-
-    def __init__(self, spark: SparkSession, root: str, collection: str, buckets: int = 64, summary: bool = False):
-        self.spark = spark
-        self.collection = collection
-        self.columns = COLLECTION_COLUMNS[collection]
-        self.summary = summary
-        self.store = TableStore(spark, root, buckets)
-        shared_dir(spark)
-
-    def versions(self) -> DataFrame:
-        return self.store.read("versions")
-
-    def documents(self) -> DataFrame:
-        return as_documents(self.versions(), self.columns)
-
-    def start_from_snapshot(self, snapshot: DataFrame) -> None:
-        """Seed the buckets with the snapshot documents (once)."""
-        if "versions" in self.store.tables():
-            return
-        if self.collection == "transactions":
-            docs = snapshot_buckets_typed(snapshot.dropDuplicates(["_id"]))
-        else:
-            docs = snapshot.select("_id", "account_id", "limit", "products").withColumn(
-                "limit__v_text", F.lit(None).cast("string")).withColumn("tier", F.lit(None).cast("string"))
-        self._commit(snapshot_versions(docs, self.columns), self.spark.createDataFrame([], EXPORT_SCHEMA), "snapshot")
-
-    def _commit(self, changes: DataFrame, batch: DataFrame, load_id: str) -> None:
-        touched = self.store.touched(changes, "_id")
-        merged = self.store.revise(
-            "versions", "_id", touched,
-            lambda old: changes if old is None else newest(old.unionByName(changes), self.columns),
-        )
-        tables: dict[str, DataFrame | Added | Revised] = {"quarantine": Added(quarantine(batch))}
-        if self.summary:
-            merged = replace(merged, rows=merged.rows.checkpoint())
-            bucket = self.store.bucket("_id")
-            sums = summary_sums(as_documents(merged.rows, self.columns), bucket)
-            changed = merged.rows.select(bucket.alias("bucket")).distinct().checkpoint()
-            tables["summary"] = self.store.merge("summary", sums, "bucket", changed, self.store.touched(changed, "bucket"))
-        self.store.commit(tables | {"versions": merged}, load_id)
-
-    def merge_batch(self, batch: DataFrame, load_id: str) -> None:
-        """Merge one micro-batch, named ``load_id``; see the module notes for the replay rules."""
-        if self.store.has_load(load_id):
-            return
-        changes = typed_documents(batch).where(F.col("collection") == self.collection)
-        self._commit(change_versions(changes, self.columns), batch, load_id)
-
-    def daily_summary(self) -> DataFrame:
-        return daily_summary(self.store.read("summary"))
-
 
 def run_merge_stream(
     spark: SparkSession,

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.store import TableStore
-from ledgerloom.plans import exports, loads
+from ledgerloom.plans import exports, loads, merged_collection
 from ledgerloom.plans.loads import account_tables, load_documents_into, merge_load, replace_load_tables
 from ledgerloom.session import run_dir
 from ledgerloom.sources import read_table
@@ -90,9 +90,9 @@ def test_merge_batches_last_version_wins_and_arrays_shrink(spark, tables):
             (2, "accounts", ts(2017, 1, 2), line({"_id": {"$oid": oid(3)}, "account_id": 5, "limit": "x"})),
         ],
     )
-    lines = [(r["_id"], r["_list_idx"], r["amount"]) for r in exports.merge_trade_batches(spark, data).collect()]
+    lines = [(r["_id"], r["_list_idx"], r["amount"]) for r in merged_collection.merge_trade_batches(spark, data).collect()]
     assert lines == [(oid(1), 0, 7)]
-    acc = exports.merge_export_batches(spark, data).first()
+    acc = merged_collection.merge_export_batches(spark, data).first()
     assert acc["limit"] is None and acc["limit__v_text"] == "x" and acc["products"] is None and acc["last_batch_id"] == 2
 
 
