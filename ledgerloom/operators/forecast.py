@@ -10,8 +10,9 @@ The model follows the usual decomposable form ``y = trend + yearly + weekly``:
   sparse-change prior with scale 0.05 on the scaled series) and seasonal
   terms lightly (scale 10), with the noise level taken from an unpenalised
   first fit;
-* an 80% band, as wide as the in-sample errors need for 80% of the observed days
-  (in short series the nearest share that whole days allow).
+* an 80% band: around observed days as wide as 80% of them need (in short series
+  the nearest share that whole days allow); around later days as wide as the
+  errors were when earlier months were forecast from the days before them.
 
 Spark aggregates the trades into one ``(ds, y)`` row per series and day, so a
 series holds at most one row per calendar day of its history, however many
@@ -40,6 +41,8 @@ WEEKLY_ORDER = 3
 CHANGEPOINT_SCALE = 0.05
 SEASONALITY_SCALE = 10.0
 INTERVAL = 0.8
+REHEARSALS = 12  # earlier forecasts whose errors set the width of the band
+LEAST_HISTORY = 60  # observed days that a rehearsal needs
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -62,18 +65,9 @@ def band_width(resid: np.ndarray) -> float:
     return float(np.quantile(size, INTERVAL))
 
 
-def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON, start: dt.date | None = None) -> pd.DataFrame:
-    """Fit one series and predict its observed days plus ``horizon`` days after the last (or from ``start``).
-
-    Returns ``ds, is_future, trend, yearly, weekly, yhat, yhat_lower, yhat_upper``.
-    """
-    frame = pd.DataFrame({"ds": pd.to_datetime(ds), "y": y.astype(float)}).sort_values("ds")
-    hist_ds = frame["ds"].to_numpy()
-    first = frame["ds"].iloc[-1] + pd.Timedelta(days=1) if start is None else pd.Timestamp(start)
-    future = pd.date_range(first, periods=horizon, freq="D")
-    all_ds = np.concatenate([hist_ds, future.to_numpy()])
-    n_hist = len(frame)
-
+def fit_parts(hist_ds: np.ndarray, y_hist: np.ndarray, all_ds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trend, yearly and weekly part on ``all_ds`` (the observed days first) of the model fitted to the observed days."""
+    n_hist = len(hist_ds)
     epoch_days = (all_ds.astype("datetime64[D]").astype(np.int64)).astype(float)
     start, end = epoch_days[0], epoch_days[n_hist - 1]
     span = max(end - start, 1.0)
@@ -93,7 +87,6 @@ def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON, start: dt.d
     weekly_x = _fourier(epoch_days, 7.0, WEEKLY_ORDER) if (end - start) >= 14 else np.zeros((len(t), 0))
     x = np.hstack([trend_x, yearly_x, weekly_x])
 
-    y_hist = frame["y"].to_numpy()
     scale = float(np.max(np.abs(y_hist))) or 1.0
     ys = y_hist / scale
     xh = x[:n_hist]
@@ -111,17 +104,46 @@ def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON, start: dt.d
     penalty[n_trend:] = sigma2 / SEASONALITY_SCALE**2
     theta = np.linalg.solve(gram + np.diag(penalty + 1e-10), rhs)
 
-    trend = trend_x @ theta[:n_trend] * scale
     n_year = yearly_x.shape[1]
+    trend = trend_x @ theta[:n_trend] * scale
     yearly = yearly_x @ theta[n_trend:n_trend + n_year] * scale
     weekly = weekly_x @ theta[n_trend + n_year:] * scale
+    return trend, yearly, weekly
+
+
+def rehearsed_width(hist_ds: np.ndarray, y_hist: np.ndarray, horizon: int) -> float:
+    """Half width that would have held 80% of the days after each of several earlier points; 0 without enough history."""
+    errors: list[float] = []
+    for i in range(1, REHEARSALS + 1):
+        cut = hist_ds[-1] - np.timedelta64(i * horizon, "D")
+        known = int(np.searchsorted(hist_ds, cut, side="right"))
+        unseen = int(np.searchsorted(hist_ds, cut + np.timedelta64(horizon, "D"), side="right"))
+        if known < LEAST_HISTORY:
+            break
+        forecast = sum(fit_parts(hist_ds[:known], y_hist[:known], hist_ds[:unseen]))[known:]
+        errors += np.abs(y_hist[known:unseen] - forecast).tolist()
+    return float(np.quantile(errors, INTERVAL)) if errors else 0.0
+
+
+def fit_predict(ds: pd.Series, y: pd.Series, horizon: int = HORIZON, start: dt.date | None = None) -> pd.DataFrame:
+    """Fit one series and predict its observed days plus ``horizon`` days after the last (or from ``start``).
+
+    Returns ``ds, is_future, trend, yearly, weekly, yhat, yhat_lower, yhat_upper``.
+    """
+    frame = pd.DataFrame({"ds": pd.to_datetime(ds), "y": y.astype(float)}).sort_values("ds")
+    hist_ds, y_hist = frame["ds"].to_numpy(), frame["y"].to_numpy()
+    first = frame["ds"].iloc[-1] + pd.Timedelta(days=1) if start is None else pd.Timestamp(start)
+    future = pd.date_range(first, periods=horizon, freq="D")
+    all_ds = np.concatenate([hist_ds, future.to_numpy()])
+    trend, yearly, weekly = fit_parts(hist_ds, y_hist, all_ds)
     yhat = trend + yearly + weekly
-    resid = y_hist - yhat[:n_hist]
-    width = band_width(resid)
+    is_future = np.arange(len(all_ds)) >= len(frame)
+    width = band_width(y_hist - yhat[: len(frame)])
+    width = np.where(is_future, max(width, rehearsed_width(hist_ds, y_hist, horizon)), width)
     return pd.DataFrame(
         {
             "ds": pd.to_datetime(all_ds).date,
-            "is_future": np.arange(len(all_ds)) >= n_hist,
+            "is_future": is_future,
             "trend": trend,
             "yearly": yearly,
             "weekly": weekly,

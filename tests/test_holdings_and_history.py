@@ -88,3 +88,9 @@ def test_newest_first_run_repeats_after_a_stop(spark, tmp_path):
     got = spark.read.parquet(root + "/table").groupBy("run").count().orderBy("run").collect()
     assert [r["count"] for r in got] == [3, 3, 3, 1]
     assert spark.read.parquet(root + "/table").select("_id").distinct().count() == 10
+
+
+def test_forecast_band_holds_unseen_days(spark, sf001):
+    rows = forecasting.forecast_backtest(spark, sf001).collect()
+    inside = sum(r.yhat_lower <= r.y <= r.yhat_upper for r in rows) / len(rows)
+    assert len(rows) > 200 and 0.7 <= inside <= 0.9
