@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerloom.plans import (
+    change_log,
     checks,
     cursors,
     document_store,
@@ -116,4 +117,7 @@ JOBS = {
     "newest_first_load": newest_first.newest_first_load,
     "load_document_store": document_store.load_document_store,
     "customer_overview": document_store.customer_overview,
+    "cursor_row_orders": cursors.cursor_row_orders,
+    "realised_gains": holdings.realised_gains,
+    "document_change_log": change_log.document_change_log,
 }

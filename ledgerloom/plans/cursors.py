@@ -11,6 +11,7 @@ schema-enforced scan.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,7 @@ from ledgerloom.plans.loads import merge_load
 from ledgerloom.plans.sql_common import decimal_sql
 from ledgerloom.session import run_dir
 from ledgerloom.sources import COLLECTION_TABLES, read_table
-from ledgerloom.sources.collections import scan_collection, scan_database
+from ledgerloom.sources.collections import KEY, cursor_order, scan, scan_collection, scan_database
 
 UTC = dt.timezone.utc
 COMMENT_FIELDS = ["_id", "name", "email", "movie_id", "text", "date"]
@@ -302,3 +303,28 @@ def schema_enforced_scan(spark: SparkSession, data_dir: str, projection: list[st
     """Buckets as the declared schema has them; the schema wins over any projection, repeats kept."""
     return scan_collection(spark, data_dir, "transactions", schema=ENFORCED_BUCKET_SCHEMA, include=projection,
                            distinct=False)
+
+
+def cursor_row_orders(spark: SparkSession, data_dir: str, last_value: Any = BACKFILL_START) -> DataFrame:
+    """Comments from the saved cursor value on, for both cursor directions in both row orders, with their places."""
+    comments = read_table(spark, data_dir, "comment_docs").select(KEY, "date")
+    parts = []
+    for last_value_func, rising in (("max", True), ("min", False)):
+        docs = scan(comments, cursor="date", rising=rising, start=last_value)
+        for row_order in ("asc", "desc"):
+            placed = number_rows(docs, cursor_order("date", rising, row_order), "pos")
+            parts.append(placed.select(
+                F.lit(last_value_func).alias("last_value_func"), F.lit(row_order).alias("row_order"), "pos", KEY, "date"
+            ))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+CURSOR_ROW_ORDERS_SQL = """
+WITH d AS (SELECT DISTINCT ON (_id) _id, date FROM comment_docs WHERE date IS NOT NULL),
+rising AS (SELECT * FROM d WHERE date >= TIMESTAMPTZ '2005-01-01 00:00:00+00'),
+falling AS (SELECT * FROM d WHERE date <= TIMESTAMPTZ '2005-01-01 00:00:00+00')
+SELECT 'max' AS last_value_func, 'asc' AS row_order, row_number() OVER (ORDER BY date, _id) AS pos, _id, date FROM rising
+UNION ALL SELECT 'max', 'desc', row_number() OVER (ORDER BY date DESC, _id), _id, date FROM rising
+UNION ALL SELECT 'min', 'asc', row_number() OVER (ORDER BY date DESC, _id), _id, date FROM falling
+UNION ALL SELECT 'min', 'desc', row_number() OVER (ORDER BY date, _id), _id, date FROM falling
+"""

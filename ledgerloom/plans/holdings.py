@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import utc_date
 from ledgerloom.operators.documents import trade_lines
-from ledgerloom.plans.reports import clean_trades_from
+from ledgerloom.plans.reports import clean_lines, clean_trades_from
 from ledgerloom.plans.sql_common import CLEAN_TRADES_CTE, TRADE_LINES_CTE
 from ledgerloom.sources import read_table
 
@@ -215,3 +215,62 @@ c AS (SELECT m.*, p.median_price AS previous_median,
       FROM m LEFT JOIN m p ON p.stock = m.stock AND p.month = m.month - INTERVAL 1 MONTH)
 SELECT *, coalesce(abs(change) > 0.2, false) AS flagged FROM c
 """
+
+
+# --------------------------------------------------------------------------- realised gains
+
+
+def matched_shares(trades: DataFrame) -> DataFrame:
+    """Buys matched with sells of the same account and stock, first in, first out.
+
+    Both sides are laid out by share number: each trade covers the shares up to
+    its running total. Between two neighbouring totals, of whichever side, the
+    same buy meets the same sell. Read from the last share back, the trade that
+    covers a stretch is the latest one seen of its side, so one pass per side
+    and one over both finds all matches; shares that only one side has fall out.
+    """
+    keys = ["account_id", "stock"]
+    in_order = Window.partitionBy(*keys, "type").orderBy("date", "_id", "_list_idx").rowsBetween(Window.unboundedPreceding, 0)
+    covered = trades.select(
+        *keys, "type", F.struct("date", "unit_price").alias("trade"), F.sum("volume").over(in_order).alias("upto")
+    )
+    back = Window.partitionBy(*keys).orderBy(F.desc("upto"), "type")
+    seen = back.rowsBetween(Window.unboundedPreceding, 0)
+    return covered.select(
+        *keys, (F.col("upto") - F.lead("upto", 1, 0).over(back)).alias("shares"),
+        *[F.last(F.when(F.col("type") == side, F.col("trade")), ignorenulls=True).over(seen).alias(side) for side in ("buy", "sell")],
+    ).where("shares > 0 AND buy IS NOT NULL AND sell IS NOT NULL")
+
+
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, stock and year: cost, proceeds and gain of the shares both bought and sold.
+
+    A match counts in the year of its later trade, so selling before buying works too.
+    """
+    trades = clean_lines(trade_lines(read_table(spark, data_dir, "trade_buckets")), keep=["date"]).where(
+        F.col("type").isin("buy", "sell") & F.col("account_id").isNotNull() & F.col("date").isNotNull()
+        & F.col("stock").isNotNull() & F.col("unit_price").isNotNull()
+    )
+    year = F.year(F.greatest("buy.date", "sell.date")).alias("year")
+    cost, proceeds = (F.sum(F.col("shares") * F.col(f"{side}.unit_price")) for side in ("buy", "sell"))
+    sums = matched_shares(trades).groupBy("account_id", "stock", year).agg(
+        F.sum("shares").alias("volume"), cost.alias("cost"), proceeds.alias("proceeds")
+    )
+    return sums.withColumn("gain", F.col("proceeds") - F.col("cost"))
+
+
+REALISED_GAINS_SQL = "WITH " + CLEAN_TRADES_CTE + """,
+t AS (
+  SELECT c.account_id, c.stock, c.type, c.unit_price, l.date, c.volume,
+         sum(c.volume) OVER (PARTITION BY c.account_id, c.stock, c.type ORDER BY l.date, c._id, c._list_idx ROWS UNBOUNDED PRECEDING) AS upto
+  FROM clean c JOIN lines l USING (_id, _list_idx)
+  WHERE c.type IN ('buy', 'sell') AND c.account_id IS NOT NULL AND l.date IS NOT NULL AND c.stock IS NOT NULL AND c.unit_price IS NOT NULL),
+m AS (
+  SELECT b.account_id, b.stock, year(timezone('UTC', greatest(b.date, s.date))) AS year, b.unit_price AS paid, s.unit_price AS got,
+         least(b.upto, s.upto) - greatest(b.upto - b.volume, s.upto - s.volume) AS shares
+  FROM t b JOIN t s ON b.type = 'buy' AND s.type = 'sell' AND b.account_id = s.account_id AND b.stock = s.stock
+    AND b.upto > s.upto - s.volume AND s.upto > b.upto - b.volume)
+SELECT account_id, stock, CAST(year AS INTEGER) AS year, CAST(sum(shares) AS BIGINT) AS volume, sum(shares * paid) AS cost,
+       sum(shares * got) AS proceeds, sum(shares * got) - sum(shares * paid) AS gain
+FROM m GROUP BY ALL
+"""

@@ -36,10 +36,10 @@ def clean_trades_from(buckets: DataFrame, fields: list[str] = CLEAN_FIELDS) -> D
     return clean_lines(trade_lines(buckets, fields))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Clean trade lines; a price sent as a JSON number (``price__v_double``) counts by its value.
 
-    Fields the lines do not carry come out NULL.
+    Fields the lines do not carry come out NULL. ``keep`` names columns to pass on as they are.
     """
     def text(name: str):
         return F.col(name) if name in lines.columns else F.lit(None).cast("string")
@@ -57,6 +57,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         F.col("amount").alias("volume"),
         price.alias("unit_price"),
         parse_decimal(text("total")).alias("total_value"),
+        *(keep or []),
     )
 
 

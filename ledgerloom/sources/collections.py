@@ -16,7 +16,9 @@ and the limit.
 * **Declared schema.** Selects and types the listed fields; it takes
   precedence over any projection.
 * **Order and limit.** Sorting by the cursor (then the key) makes a limited
-  scan resumable; ``None`` or 0 means no limit, a negative limit its absolute
+  scan resumable. ``row_order`` says whether rows follow the cursor's own
+  direction (``asc``) or run against it (``desc``), as a caller does who wants
+  the end of the range first; ``None`` or 0 means no limit, a negative limit its absolute
   value. Without a cursor a limit takes an arbitrary subset.
 """
 
@@ -62,6 +64,13 @@ def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[conform(F.col(f.name), types[f.name], f.dataType).alias(f.name) for f in schema.fields])
 
 
+def cursor_order(cursor: str, rising: bool = True, row_order: str = "asc") -> list[Column]:
+    """Sort columns of a cursor scan; documents with equal cursor values always follow by key."""
+    if row_order not in ("asc", "desc"):
+        raise ValueError(f"row order must be asc or desc, not {row_order!r}")
+    return [F.asc(cursor) if rising == (row_order == "asc") else F.desc(cursor), F.asc(KEY)]
+
+
 def scan(
     docs: DataFrame,
     *,
@@ -74,6 +83,7 @@ def scan(
     exclude: list[str] | None = None,
     schema: T.StructType | None = None,
     ordered: bool = False,
+    row_order: str = "asc",
     limit: int | None = None,
     distinct: bool = True,
 ) -> DataFrame:
@@ -92,7 +102,7 @@ def scan(
         out = distinct_documents(out)
     cap = limit_value(limit)
     if ordered and cursor is not None:
-        out = out.orderBy(F.col(cursor).asc() if rising else F.col(cursor).desc(), F.col(KEY).asc())
+        out = out.orderBy(*cursor_order(cursor, rising, row_order))
     if cap:
         out = out.limit(cap)
     return out

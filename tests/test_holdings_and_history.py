@@ -94,3 +94,12 @@ def test_forecast_band_holds_unseen_days(spark, sf001):
     rows = forecasting.forecast_backtest(spark, sf001).collect()
     inside = sum(r.yhat_lower <= r.y <= r.yhat_upper for r in rows) / len(rows)
     assert len(rows) > 200 and 0.7 <= inside <= 0.9
+
+
+def test_shares_are_matched_first_in_first_out(spark, tables):
+    folder = tables(trade_buckets=[
+        bucket(1, 7, [trade(ts(2014, 1, 1), 10, "buy", "abc", "1"), trade(ts(2014, 2, 1), 10, "buy", "abc", "2"), trade(ts(2015, 1, 1), 15, "sell", "abc", "3")]),
+        bucket(2, 8, [trade(ts(2014, 1, 1), 4, "sell", "abc", "5"), trade(ts(2016, 1, 1), 3, "buy", "abc", "2"), trade(ts(2016, 1, 2), 9, "buy", "xyz", "2")]),
+    ])
+    rows = {tuple(r) for r in holdings.realised_gains(spark, folder).collect()}
+    assert rows == {(7, "abc", 2015, 15, 20.0, 45.0, 25.0), (8, "abc", 2016, 3, 6.0, 15.0, 9.0)}

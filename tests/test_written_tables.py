@@ -1,6 +1,7 @@
 """Jobs that write tables: what they wrote reads back, and applying the same input again changes nothing."""
 
 import json
+import os
 
 from ledgerloom.operators.store import TableStore
 from ledgerloom.plans import requests
@@ -44,3 +45,27 @@ def test_request_feed_goes_on_from_the_last_listing(spark, tmp_path):
         seen = {poll for _, poll in polls[:upto]}
         requests.advance_feed(store, spark.createDataFrame([r for r in rows if r[0] in seen], INBOX_LISTINGS))
     assert sorted((r.poll_id, r.path) for r in store.read("fired").collect()) == EXPECTED
+
+
+def test_watched_folder_fires_for_new_and_rewritten_files_only(spark, tmp_path):
+    """Real files with invented content; one look after each step."""
+    folder = tmp_path / "desk"
+    (folder / "archive").mkdir(parents=True)
+
+    def write(name, text, second):
+        (folder / name).write_text(text)
+        os.utime(folder / name, ns=(second * 10**9 + 1000, second * 10**9 + 1000))
+
+    steps = [
+        lambda: (write("a.json", "{}", 10), write("b.txt", "x", 10), write("archive/c.json", "{}", 10)),
+        lambda: None,
+        lambda: (write("a.json", "{1", 5), write("d.json", "é", 11)),  # an older copy fires too
+        lambda: [f.unlink() for f in (folder / "a.json", folder / "d.json")],
+        lambda: write("a.json", "{1", 5),
+    ]
+    for look, step in enumerate(steps):
+        step()
+        store = TableStore(spark, str(tmp_path / "state"))  # a watcher that was stopped and started again
+        requests.watch_folders(store, spark.createDataFrame([("desk", str(folder), look)], "inbox string, folder string, poll_id bigint"))
+    fired = sorted((r.poll_id, r.file_name, r.content, r.modified_at.microsecond) for r in store.read("fired").collect())
+    assert fired == [(0, "a.json", "{}", 1), (2, "a.json", "{1", 1), (2, "d.json", "é", 1), (4, "a.json", "{1", 1)]
