@@ -16,34 +16,51 @@ SINGULAR = 1e-12
 MIN_ROWS = 3
 
 
+MOMENTS = ["n", "m1", "m2", "my", "s11", "s22", "s12", "s1y", "s2y", "syy"]
+
+
+def moments(y: str, x1: str, x2: str, part: Column | None = None) -> Column:
+    """Number, means and centred second moments of the rows in ``part`` (by default all), as one aggregate struct."""
+    part = F.lit(True) if part is None else part
+    a, b, c = (F.when(part, F.col(name)) for name in (x1, x2, y))
+    found = [
+        F.count_if(part), F.avg(a), F.avg(b), F.avg(c), F.var_pop(a), F.var_pop(b), F.covar_pop(a, b),
+        F.covar_pop(a, c), F.covar_pop(b, c), F.var_pop(c),
+    ]
+    return F.struct(*[value.alias(name) for name, value in zip(MOMENTS, found)])
+
+
+def with_fit(df: DataFrame, m: str) -> DataFrame:
+    """Add ``b1``, ``b2`` and ``b0`` from the moments in column ``m``; NULL where not identifiable."""
+    m = F.col(m)
+    det = m["s11"] * m["s22"] - m["s12"] * m["s12"]
+    ok = (m["n"] >= MIN_ROWS) & (det > F.lit(SINGULAR) * m["s11"] * m["s22"]) & (det > 0)
+    fitted = df.withColumns({
+        "b1": F.when(ok, (m["s1y"] * m["s22"] - m["s2y"] * m["s12"]) / det),
+        "b2": F.when(ok, (m["s2y"] * m["s11"] - m["s1y"] * m["s12"]) / det),
+    })
+    return fitted.withColumn("b0", m["my"] - F.col("b1") * m["m1"] - F.col("b2") * m["m2"])
+
+
 def fit_groups(df: DataFrame, groups: list[str], y: str, x1: str, x2: str) -> DataFrame:
     """Per group: ``b1``, ``b2``, ``b0``, in-sample ``r2`` and ``n``; NULL where not identifiable."""
-    m = df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"),
-        F.var_pop(x1).alias("s11"), F.var_pop(x2).alias("s22"), F.covar_pop(x1, x2).alias("s12"),
-        F.covar_pop(x1, y).alias("s1y"), F.covar_pop(x2, y).alias("s2y"), F.var_pop(y).alias("syy"),
-    )
-    det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    ok = (F.col("n") >= MIN_ROWS) & (det > F.lit(SINGULAR) * F.col("s11") * F.col("s22")) & (det > 0)
-    b1 = F.when(ok, (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det)
-    b2 = F.when(ok, (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det)
-    fitted = m.withColumn("b1", b1).withColumn("b2", b2)
-    b0 = F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")
-    r2 = F.when(F.col("syy") > 0, (F.col("b1") * F.col("s1y") + F.col("b2") * F.col("s2y")) / F.col("syy"))
-    return fitted.withColumn("b0", b0).withColumn("r2", r2)
+    fitted = with_fit(df.groupBy(*groups).agg(moments(y, x1, x2).alias("m")), "m")
+    r2 = F.when(F.col("m.syy") > 0, (F.col("b1") * F.col("m.s1y") + F.col("b2") * F.col("m.s2y")) / F.col("m.syy"))
+    return fitted.select(*groups, "b1", "b2", "b0", r2.alias("r2"), "m.n")
 
 
 def predict(b0: Column, b1: Column, b2: Column, x1: Column, x2: Column) -> Column:
     return b0 + b1 * x1 + b2 * x2
 
 
-def holdout_metrics(scored: DataFrame, groups: list[str], actual: str, predicted: str) -> DataFrame:
-    """Per group on held-out rows: mean squared error and ``1 - SSE/SST`` (SST about the held-out mean)."""
-    err = (F.col(actual) - F.col(predicted)) ** 2
-    m = scored.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(err).alias("mse"),
-        F.var_pop(actual).alias("var_y"),
+def squared_error(m: str) -> Column:
+    """Mean squared error of the fitted model on the rows whose moments are in ``m``, without reading them again.
+
+    The errors are ``y - b0 - b1 x1 - b2 x2``; the mean of their squares is
+    their variance plus their squared mean, and both follow from the moments.
+    """
+    m, b0, b1, b2 = F.col(m), F.col("b0"), F.col("b1"), F.col("b2")
+    variance = (
+        m["syy"] + b1 * b1 * m["s11"] + b2 * b2 * m["s22"] + 2 * (b1 * b2 * m["s12"] - b1 * m["s1y"] - b2 * m["s2y"])
     )
-    return m.withColumn("r2", F.when(F.col("var_y") > 0, 1 - F.col("mse") / F.col("var_y")))
+    return F.greatest(variance, F.lit(0.0)) + (m["my"] - predict(b0, b1, b2, m["m1"], m["m2"])) ** 2

@@ -1,22 +1,21 @@
 """Trade value regressions: value ~ volume + unit price, per side (and per stock).
 
-The models are fitted from grouped moments (see :mod:`ledgerloom.operators.least_squares`);
-scoring joins the per-side coefficients back to the rows. That coefficient
-table has one row per side (``buy`` and ``sell``); it is collected once and
-broadcast after its size is checked.
+The models and their errors on held-out rows follow from grouped moments (see
+:mod:`ledgerloom.operators.least_squares`), which take one pass over the rows.
+Only single predictions join the coefficients back to the rows: a table of one
+row per side (``buy`` and ``sell``), which is collected once and broadcast.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_decimal, utc_date
 from ledgerloom.operators.documents import trade_lines
-from ledgerloom.operators.least_squares import fit_groups, holdout_metrics, predict
+from ledgerloom.operators.least_squares import fit_groups, moments, predict, squared_error, with_fit
 from ledgerloom.plans.sql_common import TRADE_LINES_CTE, decimal_sql, utc_date_sql
 from ledgerloom.sources import read_table
 
@@ -71,10 +70,6 @@ def holdout_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COEF_SCHEMA = "type string, coef_volume double, coef_unit_price double, intercept double, n_train bigint"
-RESULT_SCHEMA = (
-    "type string, coef_volume double, coef_unit_price double, intercept double, mse double, r2 double, "
-    "n_train bigint, n_test bigint"
-)
 
 
 def side_coefficients(train: DataFrame) -> DataFrame:
@@ -93,34 +88,23 @@ def side_coefficients(train: DataFrame) -> DataFrame:
 
 
 def fit_and_score(rows: DataFrame) -> DataFrame:
-    """Fit per side on ``is_test = false`` rows and score the ``is_test = true`` rows.
+    """Fit per side on ``is_test = false`` rows and score the ``is_test = true`` rows, in one aggregation.
 
-    The rows are persisted for the two passes (fit, then score), so the
-    snapshot is scanned and de-duplicated once. The result has one row per
-    side and is returned as a small table.
+    Both the model and its error on held-out rows follow from moments of the
+    two sets, so no row is read twice. A side without rows has counts of 0.
     """
-    spark = rows.sparkSession
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        coef = side_coefficients(rows.where(~F.col("is_test")))
-        scored = rows.where(F.col("is_test")).join(coef, "type", "left").withColumn(
-            "predicted",
-            predict(F.col("intercept"), F.col("coef_volume"), F.col("coef_unit_price"), F.col("volume"), F.col("unit_price")),
-        )
-        metrics = {r["type"]: r for r in holdout_metrics(scored, ["type"], "total_value", "predicted").collect()}
-    finally:
-        rows.unpersist()
-    fitted = {r["type"]: r for r in coef.collect()}
-    out = []
-    for side in SIDES:
-        c, m = fitted.get(side), metrics.get(side)
-        out.append((
-            side,
-            c["coef_volume"] if c else None, c["coef_unit_price"] if c else None, c["intercept"] if c else None,
-            m["mse"] if m else None, m["r2"] if m else None,
-            c["n_train"] if c else 0, m["n_test"] if m else 0,
-        ))
-    return spark.createDataFrame(out, RESULT_SCHEMA)
+    sides = rows.sparkSession.createDataFrame([(s,) for s in SIDES], "type string")
+    sets = rows.select("type", "volume", "unit_price", "total_value", "is_test").unionByName(sides, allowMissingColumns=True)
+    inputs = ("total_value", "volume", "unit_price")
+    found = sets.groupBy("type").agg(
+        moments(*inputs, ~F.col("is_test")).alias("train"), moments(*inputs, F.col("is_test")).alias("test")
+    )
+    mse, spread = squared_error("test"), F.col("test.syy")
+    return with_fit(found, "train").select(
+        "type", F.col("b1").alias("coef_volume"), F.col("b2").alias("coef_unit_price"), F.col("b0").alias("intercept"),
+        mse.alias("mse"), F.when(spread > 0, 1 - mse / spread).alias("r2"),
+        F.col("train.n").alias("n_train"), F.col("test.n").alias("n_test"),
+    )
 
 
 def regression_time_holdout(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
