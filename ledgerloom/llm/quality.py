@@ -10,6 +10,7 @@ these probabilities on a sample and then scores every whole text.
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -29,18 +30,36 @@ KEEP = 0.5
 LABELLERS = ("marks", "capitals", "variety", "runs_of_marks", "bars", "sentences", "word_length")
 
 
+# Scripts that put no space between words: South-East Asian ones and Tibetan, then kana and Han characters.
+PHRASED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"  # a space ends a phrase here
+UNSPACED = PHRASED + "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# Punctuation and symbols by range, since vowel signs of many scripts are neither letters nor marks.
+MARK = (
+    r"[!-/:-@\[-^`{-~\xa1-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7\u060c\u061b\u061f\u0964\u0965"
+    "\u2010-\u2bff\u3001-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65\ufffd\U0001f000-\U0001faff]"
+)
+SENTENCE_END = re.compile(rf"[.!?](?=\s|$)|[\u061f\u0964\u3002\uff01\uff1f]|(?<=[{PHRASED}])\s")
+ONE_MARK, MARKS = re.compile(MARK), re.compile(MARK + "{2,}")
+HAS_UNSPACED, WORDS = re.compile(f"[{UNSPACED}]"), re.compile(rf"[{UNSPACED}]{{1,2}}|[^\s{UNSPACED}]+")
+
+
+def words_of(text: str) -> list[str]:
+    """Words by white space; in scripts that have none between words, pairs of characters stand for them."""
+    return WORDS.findall(text) if HAS_UNSPACED.search(text) else text.split()
+
+
 def measures(text: str) -> tuple[float, ...]:
     """What each labeller looks at, in their order; a text without words has none of it."""
-    words = text.split()
+    words = words_of(text)
     n = max(len(words), 1)
     letters = sum(map(len, re.findall(r"[^\W\d_]+", text)))
     return (
-        len(re.findall(r"[^\w\s]", text)) / max(len(text), 1),
+        len(ONE_MARK.findall(text)) / max(len(text), 1),
         sum(map(len, re.findall(r"[A-ZÀ-ÖØ-Þ]+", text))) / max(letters, 1),
         len(set(words)) / n**0.9,
-        len(re.findall(r"[^\w\s]{2,}", text)) / n,
+        len(MARKS.findall(text)) / n,
         text.count("|") / n,
-        n / max(len(re.findall(r"[.!?](?:\s|$)", text)), 1),
+        n / max(len(SENTENCE_END.findall(text)), 1),
         letters / n,
     )
 
@@ -75,14 +94,26 @@ def trust_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     return good
 
 
-_SHAPE = {i: "a" if chr(i).islower() else "A" if chr(i).isupper() else "0" for i in range(0x250) if chr(i).isalnum()}
+class Shapes(dict):
+    """What each character looks like: ``A`` and ``a`` for letters (``a`` too where there is no case), ``0`` for digits."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        shape = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isalnum() else "" if unicodedata.category(c)[0] == "M" else c
+        self[code] = shape
+        return shape
+
+
+SHAPES = Shapes()
 
 
 def features(text: str) -> tuple[list[int], list[float]]:
-    """Hashed word shapes with their shares, and the range that each measure falls into."""
-    shapes = Counter(re.sub(r"(.)\1+", r"\1\1", text.translate(_SHAPE)).split())
+    """Hashed word shapes with their shares, the range that each measure falls into, and the labellers' verdicts."""
+    shapes = Counter(re.sub(r"(.)\1+", r"\1\1", " ".join(words_of(text)).translate(SHAPES)).split())
     n = max(sum(shapes.values()), 1)
-    ranges = {f"{name} {round(8 * np.log1p(x))}": 0.5 for name, x in zip(LABELLERS, measures(text))}
+    seen = measures(text)
+    ranges = {f"{name} {round(8 * np.log1p(x))}": 0.5 for name, x in zip(LABELLERS, seen)}
+    ranges |= {f"{name} says {vote}": 0.5 for name, vote in zip(LABELLERS, verdicts(seen))}  # holds beyond the ranges learnt
     held = {k: (v / n) ** 0.5 for k, v in shapes.items()} | ranges
     return [zlib.crc32(k.encode("utf-8", "surrogatepass")) % SLOTS for k in held], list(held.values())
 

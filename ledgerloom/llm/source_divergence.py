@@ -15,22 +15,28 @@ All arithmetic is on whole numbers.
 
 from __future__ import annotations
 
-import string
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batching import use_small_batches
 from ledgerloom.operators.shipping import ship_by_value
 from ledgerloom.sources import read_table
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # runs of ASCII letters and of anything beyond ASCII
+TERM = rb"[a-z\x80-\xFF]+"  # runs of ASCII letters and of anything beyond ASCII, in lower-cased UTF-8
+COUNTS_HELD = 1 << 19
 LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 WHOLE = 1_000_000_000
 TOP_TERMS = 50
 POSTINGS_A_SLICE = 1 << 14  # at least; a slice gives a row for each pair of groups, so many groups make it larger
+COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("documents", pa.int64())])
 ROWS_A_BLOCK = 256  # groups that one task compares with all their peers
 
 
@@ -40,16 +46,33 @@ def share(count: str, total: str, terms: str) -> Column:
     return F.expr(f"1 + CAST({count} + {SMOOTHING} AS DECIMAL(20, 0)) * {WHOLE} DIV {most}")
 
 
+def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of :func:`term_counts` over the documents of one task, in parts of about :data:`COUNTS_HELD` terms."""
+    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+
+    def rows() -> pa.RecordBatch:
+        found = [(*group, t.decode(), n, docs[t]) for group, (counts, docs) in held.items() for t, n in counts.items()]
+        held.clear()
+        return pa.RecordBatch.from_pylist([dict(zip(COUNTED.names, r)) for r in found], COUNTED)
+
+    for batch in batches:
+        for lang, source, text in zip(*[c.to_pylist() for c in batch.columns]):
+            terms = re.findall(TERM, text.lower())  # of bytes, which lowers A to Z alone
+            counts, docs = held.setdefault((lang, source), (Counter(), Counter()))
+            counts.update(terms)
+            docs.update(set(terms))
+        if sum(len(counts) for counts, _ in held.values()) > COUNTS_HELD:
+            yield rows()
+    yield rows()
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, its occurrences ``n`` there, and the ``documents`` that hold it."""
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = F.sort_array(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)))
-    beside = F.arrays_zip(terms.alias("term"), F.concat(F.array(F.lit("")), terms).alias("before"))
-    return (
-        docs.select("lang", "source", F.inline(beside).alias("term", "before")).where("term IS NOT NULL")
-        .groupBy("lang", "source", "term")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("term") != F.col("before")).alias("documents"))
+    use_small_batches(docs.sparkSession)
+    parts = docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
+        count_terms, "lang string, source string, term string, n bigint, documents bigint"
     )
+    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def compare_slice(key: tuple, index: pd.DataFrame, peers: pd.DataFrame) -> pd.DataFrame:

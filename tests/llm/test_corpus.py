@@ -319,3 +319,28 @@ def test_quality_against_given_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").toPandas().set_index("doc_id").quality
     kept = found.kept.loc[labels.index]
     assert kept[labels == 1].mean() > 0.97 and kept[labels == 0].mean() < 0.5
+
+
+NEWS = {  # invented reports, the same in every language
+    "en": "The city council met on Monday to discuss the new bridge. Work will begin in spring, the mayor said. It should take two years.",
+    "zh": "市议会星期一开会讨论新桥的建设。市长说，工程将于春天开始。预计需要两年时间。居民对这个计划表示欢迎，但希望交通不会受到影响。",
+    "ja": "市議会は月曜日に新しい橋について話し合った。工事は春に始まると市長は述べた。完成までに二年かかる見込みだ。",
+    "th": "สภาเมืองประชุมเมื่อวันจันทร์เพื่อหารือเรื่องสะพานใหม่ นายกเทศมนตรีกล่าวว่างานจะเริ่มในฤดูใบไม้ผลิ คาดว่าจะใช้เวลาสองปี",
+    "hi": "नगर परिषद ने सोमवार को नए पुल पर चर्चा की। महापौर ने कहा कि काम वसंत में शुरू होगा। इसमें दो साल लगेंगे।",
+    "ar": "اجتمع مجلس المدينة يوم الاثنين لمناقشة الجسر الجديد. وقال رئيس البلدية إن العمل سيبدأ في الربيع. ومن المتوقع أن يستغرق عامين.",
+}
+
+
+def test_ordinary_text_is_kept_in_any_script(spark, sf001):
+    model = quality.fitted_scorer(spark.read.parquet(f"{sf001}/documents.parquet"))
+    scores = dict(zip(NEWS, model.score(list(NEWS.values()))))
+    assert min(scores.values()) > 0.5, scores
+    junk = ["|||| $$$$ 123 |||| @@@@ ### " * 20, "买买买！！！！ ||| ￥￥￥ *** ||| ！！！！ " * 20]
+    assert model.score(junk).max() < 0.5
+
+
+def test_quality_of_odd_texts(docs, none):
+    scored = docs.select("doc_id", quality.quality_of("text", quality.fitted_scorer(docs)).alias("score")).toPandas()
+    assert len(scored) == 15 and scored.score.between(0, 1).all()
+    assert scored[scored.doc_id == 6].score.nunique() == 1
+    assert none.select(quality.quality_of("text", quality.fitted_scorer(none))).count() == 0

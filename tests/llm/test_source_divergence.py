@@ -25,6 +25,7 @@ def rows():
 def test_comparison_equals_sql(spark, monkeypatch, slice_size, block):
     monkeypatch.setattr(source_divergence, "POSTINGS_A_SLICE", slice_size)
     monkeypatch.setattr(source_divergence, "ROWS_A_BLOCK", block)
+    monkeypatch.setattr(source_divergence, "COUNTS_HELD", slice_size)
     docs = spark.createDataFrame(rows(), SCHEMA).repartition(4)
     con = duckdb.connect()
     documents = docs.toPandas()
