@@ -56,10 +56,12 @@ def interleave(
 
 
 def write_shards(rows: DataFrame, path: str, **settings) -> None:
-    """Write interleaved rows as Parquet, a folder for each shard, in the order of their slots."""
-    interleave(rows, **settings).repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy(
-        "shard"
-    ).parquet(path)
+    """Write interleaved rows as Parquet, a folder for each shard, in the order of their slots.
+
+    Tasks take stretches of slots, so a shard may be larger than any one task can hold.
+    """
+    shards = interleave(rows, **settings).checkpoint()  # a range partitioning reads its input twice
+    shards.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

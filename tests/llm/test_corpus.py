@@ -344,3 +344,28 @@ def test_quality_of_odd_texts(docs, none):
     assert len(scored) == 15 and scored.score.between(0, 1).all()
     assert scored[scored.doc_id == 6].score.nunique() == 1
     assert none.select(quality.quality_of("text", quality.fitted_scorer(none))).count() == 0
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 1023, 1024, 5000])
+def test_filters_are_lossless_and_as_large_as_their_keys(n):
+    from ledgerloom.llm import quotient_filter
+
+    draw = np.random.Generator(np.random.PCG64(n))
+    keys = np.unique(draw.integers(0, 1 << quotient_filter.KEY_BITS, n, dtype=np.uint64))
+    counts = draw.integers(1, 4, len(keys))
+    row = quotient_filter.pack(7, keys, counts)
+    back = quotient_filter.unpack(*row[1:])
+    assert np.array_equal(back[0], keys) and np.array_equal(back[1], counts)
+    assert sum(map(len, row[1:3])) <= 5 * len(keys) + (n >= 1024) * quotient_filter.RUNS_BYTES
+
+
+def test_written_shards_are_in_order_and_shared_by_tasks(spark, tmp_path):
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # Spark joins the small partitions of this test into one
+    spark.conf.set(joined, "false")
+    try:
+        sharding.write_shards(spark.range(4000).selectExpr("id AS doc_id", "id % 5 AS source"), str(tmp_path / "s"), shards=2)
+    finally:
+        spark.conf.unset(joined)
+    files = spark.read.parquet(str(tmp_path / "s")).select("shard", "slot", F.input_file_name().alias("file")).toPandas()
+    assert len(files) == 4000 and files.groupby("shard").file.nunique().min() > 1
+    assert all(group.slot.is_monotonic_increasing for _, group in files.groupby("file"))
