@@ -1,8 +1,8 @@
 """Normalise nested documents into linked relational tables.
 
 A collection becomes a root table (one row per document, sub-document fields
-flattened to ``a__b`` columns) and one child table per array path, named
-``<root>__<path>``. Child rows carry lineage keys: ``_row_id`` (unique and
+flattened to ``a__b`` columns) and one child table per array path at any depth,
+named ``<root>__<path>``. Child rows carry lineage keys: ``_row_id`` (unique and
 stable), ``_parent_id`` (the row that holds the array), ``_root_id`` (the
 document's root row) and ``_list_idx`` (0-based position). Arrays of scalars
 land in a ``value`` column. All of it is narrow per-document work: no shuffle.
@@ -89,35 +89,49 @@ def root_table(docs: DataFrame, table: str, key: str = "_id", load_id: str | Non
     return out
 
 
-def child_table(docs: DataFrame, table: str, path: list[str], key: str = "_id") -> DataFrame:
-    """Rows of one array path, linked to the document's root row.
+def _elements(rows: DataFrame, parent: Column, root: Column, array: Column, path: list[str]) -> DataFrame:
+    """One row per array element, linked to the row that holds the array and to its document."""
+    return rows.select(
+        parent.alias("_parent_id"), root.alias("_root_id"), F.posexplode(array).alias("_list_idx", "_element")
+    ).select(
+        "_element", child_row_id("_parent_id", flat_name(path), "_list_idx").alias("_row_id"), "_parent_id", "_root_id",
+        F.col("_list_idx").cast("bigint").alias("_list_idx"),
+    )
+
+
+def _element_tables(elements: DataFrame, table: str) -> dict[str, DataFrame]:
+    """The child table of array elements, and those of the arrays that the elements hold in turn."""
+    kind = elements.schema["_element"].dataType
+    links = ["_row_id", "_parent_id", "_root_id", "_list_idx"]
+    if isinstance(kind, T.StructType):
+        fields = [_ref("_element", p).alias(flat_name(p)) for p, _ in flat_columns(kind)]
+        arrays = [(p, _ref("_element", p)) for p, _ in array_paths(kind)]
+    else:
+        nested = isinstance(kind, T.ArrayType)
+        fields = [] if nested else [F.col("_element").alias("value")]
+        arrays = [(["value"], F.col("_element"))] if nested else []
+    tables = {table: elements.select(*fields, *links)}
+    for path, array in arrays:
+        inner = _elements(elements, F.col("_row_id"), F.col("_root_id"), array, path)
+        tables |= _element_tables(inner, f"{table}{SEP}{flat_name(path)}")
+    return tables
+
+
+def child_tables(docs: DataFrame, table: str, path: list[str], key: str = "_id") -> dict[str, DataFrame]:
+    """Rows of one array path and of all arrays inside its elements, linked to their parent and the root row.
 
     Elements that are structs are flattened into columns; scalar elements go
     to ``value``. NULL or empty arrays give no rows, NULL elements still do.
     """
-    parent = root_row_id(table, F.col(key))
-    exploded = docs.select(
-        parent.alias("_parent_id"), F.posexplode(_ref(None, path)).alias("_list_idx", "_element")
-    ).withColumn("_list_idx", F.col("_list_idx").cast("bigint"))
-    element_type = exploded.schema["_element"].dataType
-    if isinstance(element_type, T.StructType):
-        fields = [_ref("_element", p).alias(flat_name(p)) for p, _ in flat_columns(element_type)]
-    else:
-        fields = [F.col("_element").alias("value")]
-    return exploded.select(
-        *fields,
-        child_row_id("_parent_id", flat_name(path), "_list_idx").alias("_row_id"),
-        F.col("_parent_id"),
-        F.col("_parent_id").alias("_root_id"),
-        "_list_idx",
-    )
+    root = root_row_id(table, F.col(key))
+    return _element_tables(_elements(docs, root, root, _ref(None, path), path), f"{table}{SEP}{flat_name(path)}")
 
 
 def normalize(docs: DataFrame, table: str, key: str = "_id", load_id: str | None = None) -> dict[str, DataFrame]:
     """Root and child tables of distinct documents, by table name."""
     tables = {table: root_table(docs, table, key, load_id)}
     for path, _ in array_paths(docs.schema):
-        tables[f"{table}{SEP}{flat_name(path)}"] = child_table(docs, table, path, key)
+        tables |= child_tables(docs, table, path, key)
     return tables
 
 

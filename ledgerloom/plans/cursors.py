@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions import parse_nano_text_timestamp
 from ledgerloom.operators.documents import distinct_documents, number_rows
-from ledgerloom.operators.incremental import CursorState, cursor_range, limit_value, next_state
+from ledgerloom.operators.incremental import CursorState, cursor_range, limit_value
 from ledgerloom.operators.normalize import normalize
 from ledgerloom.operators.store import TableStore, new_load_id
 from ledgerloom.plans.loads import merge_load
@@ -118,13 +118,15 @@ WHERE date >= TIMESTAMPTZ '2005-01-01 00:00:00+00' AND date < TIMESTAMPTZ '2005-
 
 def cursor_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next cursor value of each example collection after a full load, and the keys on it."""
-    rows = []
+    marks = []
     for collection, (docs, cursor) in cursor_sources(spark, data_dir).items():
-        batch = distinct_documents(cursor_range(docs.select("_id", cursor), cursor))
-        value, keys = next_state(batch, cursor)
-        ids = [] if keys is None else sorted(r[0] for r in keys.collect())
-        rows.append((collection, value, ids))
-    return spark.createDataFrame(rows, "collection string, last_value timestamp, boundary_ids array<string>")
+        batch = cursor_range(docs.select("_id", F.col(cursor).cast("timestamp").alias("value")), "value")
+        last = batch.agg(F.max("value")).first()[0]
+        marks.append(batch.where(F.col("value") == F.lit(last)).agg(
+            F.lit(collection).alias("collection"), F.lit(last).cast("timestamp").alias("last_value"),
+            F.sort_array(F.collect_set("_id")).alias("boundary_ids"),
+        ))
+    return functools.reduce(DataFrame.unionByName, marks)
 
 
 # Movies' text cursor read in SQL: the first 26 characters hold microseconds.

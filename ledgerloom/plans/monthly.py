@@ -42,8 +42,11 @@ def refresh_months(summary_source: DataFrame, table_path: str, start: dt.date, e
     partitions present in the new rows; every other month is left as it is.
     Months of the range that are in the table already get a row without a date,
     so that they are rewritten too when none of their trades is left;
-    :func:`read_months` leaves such rows out.
+    :func:`read_months` leaves such rows out. Both ends must be the first of a
+    month: half a month would replace the whole one.
     """
+    if start.day != 1 or end.day != 1:
+        raise ValueError(f"{start} to {end} does not consist of whole months")
     spark = summary_source.sparkSession
     clean = reports.clean_trades_from(summary_source).where(
         (F.col("transaction_date") >= F.lit(start)) & (F.col("transaction_date") < F.lit(end))

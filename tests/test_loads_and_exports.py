@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.normalize import normalize
 from ledgerloom.operators.store import TableStore
 from ledgerloom.plans import exports, loads, merged_collection
 from ledgerloom.plans.loads import account_tables, load_documents_into, merge_load, replace_load_tables
@@ -216,3 +217,26 @@ def test_sql_over_snapshot_and_loaded_tables(spark, sf001):
     ).first()[0]
     assert spark.sql("SELECT count(*) FROM loaded_transactions").first()[0] == direct
     assert joined == store.read("transactions__transactions").count()
+
+
+def test_arrays_inside_array_elements_get_tables_of_their_own(spark):
+    """A made-up document with arrays three levels deep, and one of arrays."""
+    schema = "_id string, desks array<struct<name: string, staff: array<struct<age: int, roles: array<string>>>>>, grid array<array<int>>"
+    docs = spark.createDataFrame([("a", [("d0", [(30, ["x", "y"]), (40, None)]), ("d1", [])], [[1, 2], [3]])], schema)
+    tables = {name: table.collect() for name, table in normalize(docs, "shops").items()}
+    assert {name: len(rows) for name, rows in tables.items()} == {
+        "shops": 1, "shops__desks": 2, "shops__desks__staff": 2, "shops__desks__staff__roles": 2, "shops__grid": 2, "shops__grid__value": 3
+    }
+    staff = {r["_row_id"]: r["age"] for r in tables["shops__desks__staff"]}
+    assert [(r["value"], staff[r["_parent_id"]], r["_list_idx"]) for r in tables["shops__desks__staff__roles"]] == [("x", 30, 0), ("y", 30, 1)]
+    assert [r["value"] for r in tables["shops__grid__value"]] == [1, 2, 3]
+    assert {r["_root_id"] for name, rows in tables.items() if name != "shops" for r in rows} == {tables["shops"][0]["_row_id"]}
+
+
+def test_normalised_roots_match_their_documents(spark, tables):
+    data = tables(
+        account_docs=[account(1, 7, 100, ["A", "B"]), account(1, 7, 100, ["A", "B"]), account(2, None, None, None)],
+        trade_buckets=[bucket(5, 7, [trade(ts(2016, 1, 1), 1, "buy", "abc")], count=3), bucket(6, 8, None)],
+    )
+    assert {(r._id, r.account_id, r.limit) for r in loads.normalize_accounts(spark, data).collect()} == {(oid(1), 7, 100), (oid(2), None, None)}
+    assert {(r._id, r.account_id, r.transaction_count) for r in loads.normalize_transactions(spark, data).collect()} == {(oid(5), 7, 3), (oid(6), 8, 0)}

@@ -10,7 +10,7 @@ from ledgerloom.operators.forecast import forecast_series
 from ledgerloom.operators.kmeans import best_runs, elbow, fit_many, nearest_center, ordered_centers, weighted_points
 from ledgerloom.operators.least_squares import fit_groups
 from ledgerloom.operators.scaling import standardize
-from ledgerloom.plans import regression, segments
+from ledgerloom.plans import forecasting, regression, segments
 from ledgerloom.plans.features import FEATURES
 
 
@@ -141,3 +141,28 @@ def test_fits_do_not_depend_on_partitions(spark):
         assert ra.iterations == rb.iterations
         assert np.allclose(ra.centers, rb.centers, rtol=1e-9, atol=1e-9)
         assert abs(ra.inertia - rb.inertia) <= 1e-9 * max(1.0, ra.inertia)
+
+
+def test_segment_profiles_are_means_of_their_segments(spark, sf001):
+    rows = segments.account_segments(spark, sf001).toPandas()
+    profiles = segments.segment_profiles(spark, sf001).toPandas()
+    assert profiles.set_index("cluster")["rows"].to_dict() == rows.groupby("cluster").size().to_dict()
+    assert profiles.set_index("cluster")["accounts"].to_dict() == rows.groupby("cluster").account_id.nunique().to_dict()
+
+
+def test_forecast_parts_add_up(spark, sf001):
+    parts = forecasting.forecast_components(spark, sf001).toPandas()
+    assert np.allclose(parts.trend + parts.yearly + parts.weekly, parts.yhat) and parts.is_future.sum() == 30
+    whole = forecasting.daily_trade_forecast(spark, sf001).toPandas()
+    assert np.allclose(whole.yhat, parts.yhat)
+    one = forecasting.symbol_daily_forecasts(spark, sf001).toPandas()
+    assert (one.yhat_lower <= one.yhat).all() and (one.yhat <= one.yhat_upper).all() and one.symbol.nunique() > 10
+
+
+def test_random_holdout_fits_about_a_fifth(spark, sf001):
+    rows = {r["type"]: r for r in regression.regression_random_holdout(spark, sf001).collect()}
+    flags = regression.holdout_assignment(spark, sf001).groupBy("type", "is_test").count().collect()
+    assert {(r["type"], r["is_test"]): r["count"] for r in flags} == {
+        (side, test): rows[side]["n_test" if test else "n_train"] for side in ("buy", "sell") for test in (False, True)
+    }
+    assert all(0.15 < r["n_test"] / (r["n_test"] + r["n_train"]) < 0.25 and r["r2"] <= 1 for r in rows.values())

@@ -1,5 +1,9 @@
 """The monthly run reads the loaded tables and gives the same reports as the snapshot jobs."""
 
+import datetime as dt
+
+import pytest
+
 from ledgerloom.operators.store import TableStore
 from ledgerloom.plans import features, monthly, regression, reports
 from ledgerloom.plans.loads import load_documents_into
@@ -64,3 +68,10 @@ def test_monthly_outputs_equal_the_single_jobs(spark, tables):
         "top_products": reports.top_products, "regression_features": regression.regression_features,
     }.items():
         assert sorted(map(str, outputs[name].collect())) == sorted(map(str, job(spark, folder).collect())) != []
+
+
+def test_refresh_takes_whole_months_only(spark, tables, tmp_path):
+    buckets = read_table(spark, tables(trade_buckets=[]), "trade_buckets")
+    for start, end in ((dt.date(2015, 1, 10), dt.date(2015, 3, 1)), (dt.date(2015, 1, 1), dt.date(2015, 2, 10))):
+        with pytest.raises(ValueError, match="whole months"):
+            monthly.refresh_months(buckets, str(tmp_path / "summary"), start, end)
