@@ -18,9 +18,13 @@ def run_merge_stream(
     source_dir: str,
     target: MergedCollection,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> None:
-    """Merge every export file available now, then stop; call again to resume."""
+    """Merge every export file available now, then stop; call again to resume.
+
+    A merge writes whole buckets anew, however small the file that touched them, so
+    the files that have gathered are merged together, up to ``files_per_batch`` at once.
+    """
     lines = spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
         lines.writeStream.foreachBatch(lambda df, epoch: target.merge_batch(df, batch_name(spark, checkpoint_dir, epoch)))

@@ -8,7 +8,7 @@ from ledgerloom.operators.store import Added, TableStore
 from ledgerloom.plans.document_store import QUARANTINE, load_feed, stored_values
 from ledgerloom.streaming.merges import MergedCollection, run_merge_stream
 from ledgerloom.streaming.store_feed import run_store_stream
-from tests.builders import DOC_EXPORTS, bucket, oid, trade, ts
+from tests.builders import DOC_EXPORTS, account, bucket, oid, trade, ts
 from tests.compare import rows_of_spark
 
 
@@ -125,3 +125,18 @@ def test_cursor_follows_the_written_rows(spark, tmp_path):
     assert state.last_value().day == 1
     cursors.incremental_merge(store, state, spark.read.parquet(path), "comments")
     assert {r._id for r in store.read("comments").collect()} == {"a", "b", "c"}
+
+
+def test_gathered_export_files_are_merged_together(spark, tables, tmp_path):
+    """Five small files, made up for the test, waiting for a stream that was stopped."""
+    from ledgerloom.sources import read_table
+
+    target = MergedCollection(spark, str(tmp_path / "state"), "accounts", buckets=2)
+    target.start_from_snapshot(read_table(spark, tables(account_docs=[account(1, 1, 9000, ["A"])]), "account_docs"))
+    landing = str(tmp_path / "in")
+    for n in range(1, 6):
+        sent = [(n, "accounts", ts(2017, 1, n), line(1 + n % 2, account_id=n))]
+        spark.createDataFrame(sent, DOC_EXPORTS).coalesce(1).write.mode("append").parquet(landing)
+    run_merge_stream(spark, landing, target, str(tmp_path / "ckpt"))
+    assert {r._id: r.account_id for r in target.documents().collect()} == {oid(1): 4, oid(2): 5}
+    assert target.store.commits().select("load_id").distinct().count() == 2  # the snapshot and one merge
