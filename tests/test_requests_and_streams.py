@@ -74,13 +74,23 @@ def test_stream_feed_equals_batch_across_restarts(spark, tables):
         os.replace(os.path.join(root, "scratch", str(i), src), target)
         os.utime(target, (1_000_000 + i, 1_000_000 + i))
         if i in (2, 5):
-            request_feed.run_request_feed(spark, landing, out, ckpt)
+            request_feed.run_request_feed(spark, landing, out, ckpt, files_per_batch=1)
     request_feed.run_request_feed(spark, landing, out, ckpt, files_per_batch=3)
     request_feed.run_request_feed(spark, landing, out, ckpt)
     got = sorted((r["poll_id"], r["path"]) for r in spark.read.parquet(out).collect())
     assert got == EXPECTED
 
 
+def test_gathered_listings_are_read_together(spark, tmp_path):
+    rows = scenario()
+    for poll in sorted({r[0] for r in rows}):
+        part = spark.createDataFrame([r for r in rows if r[0] == poll], INBOX_LISTINGS)
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    request_feed.run_request_feed(spark, *[str(tmp_path / d) for d in ("landing", "out", "ckpt")])
+    assert sorted((r["poll_id"], r["path"]) for r in spark.read.parquet(str(tmp_path / "out")).collect()) == EXPECTED
+    assert [f for f in os.listdir(tmp_path / "ckpt" / "commits") if f.isdigit()] == ["0"]
+
+
 def test_repeated_requests_store_one_forecast(spark, sf001):
     from ledgerloom.operators.store import TableStore
     from ledgerloom.plans.forecasting import daily_forecast_from
@@ -115,7 +125,7 @@ def test_stream_answers_each_request_once(spark, sf001):
         os.replace(os.path.join(root, "scratch", str(i), src), target)
         os.utime(target, (2_000_000 + i, 2_000_000 + i))
         if i == 3:
-            request_feed.run_request_forecasts(spark, landing, buckets, store, ckpt)
+            request_feed.run_request_forecasts(spark, landing, buckets, store, ckpt, files_per_batch=1)
     request_feed.run_request_forecasts(spark, landing, buckets, store, ckpt, files_per_batch=2)
     keys = {r["request_key"] for r in store.read("requests").collect()}
     assert keys == {"a.json@2016-01-01 00:00:00.000000", "d.json@2016-01-02 00:00:00.000000",
