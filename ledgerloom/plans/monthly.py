@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -132,35 +133,40 @@ def loaded_rows(store: TableStore) -> tuple[DataFrame, DataFrame]:
     return lines, products
 
 
-def monthly_outputs(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """Every report and model output of the monthly run, from loaded trade lines and product rows."""
-    summary = reports.summary_from_lines(lines)
-    feats = features.features_from_parts(products, features.totals_from_lines(lines))
-    rows = regression.rows_from_lines(lines)
-    held = reports.products_from_rows(products)
-    counts = reports.counts_from_products(held)
-    return {
-        "clean_trades": reports.clean_lines(lines),
-        "daily_stock_summary": summary,
-        "top_sold_stocks": reports.top_stocks_from_summary(summary, "sell"),
-        "top_bought_stocks": reports.top_stocks_from_summary(summary, "buy"),
-        "stock_volume_by_side": reports.volume_by_side_from_summary(summary),
-        "account_products": held,
-        "product_account_counts": counts,
-        "product_limit_stats": reports.limit_stats_from_products(held),
-        "top_products": reports.top_products_from_counts(counts),
-        "account_features": feats,
-        "scaled_account_features": features.scaled_account_features_from(feats),
-        "account_segments": segments.segment_rows_from(feats),
-        "elbow_curve": segments.elbow_from(feats),
-        "regression_features": rows.select(*regression.COLUMNS),
-        "regression_time_holdout": regression.fit_and_score(
-            rows.withColumn("is_test", F.col("transaction_date") > F.lit(regression.CUTOFF))
-        ),
-        "regression_random_holdout": regression.fit_and_score(rows.withColumn("is_test", regression.test_flag())),
-        "daily_trade_forecast": forecasting.daily_forecast_from_counts(reports.daily_counts_from_lines(lines))
-        .select(*forecasting.BAND),
-    }
+def monthly_outputs(
+    lines: DataFrame, products: DataFrame, keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows
+) -> dict[str, DataFrame]:
+    """Every report and model output of the monthly run, from loaded trade lines and product rows.
+
+    Each output goes through ``keep`` with its name, and those built on it start
+    from what that returns: a written table, for instance, instead of the work again.
+    """
+    outputs: dict[str, DataFrame] = {}
+
+    def add(name: str, rows: DataFrame) -> DataFrame:
+        outputs[name] = keep(name, rows)
+        return outputs[name]
+
+    clean = add("clean_trades", reports.clean_lines(lines))
+    summary = add("daily_stock_summary", reports.summarise_trades(clean))
+    add("top_sold_stocks", reports.top_stocks_from_summary(summary, "sell"))
+    add("top_bought_stocks", reports.top_stocks_from_summary(summary, "buy"))
+    add("stock_volume_by_side", reports.volume_by_side_from_summary(summary))
+    held = add("account_products", reports.products_from_rows(products))
+    counts = add("product_account_counts", reports.counts_from_products(held))
+    add("product_limit_stats", reports.limit_stats_from_products(held))
+    add("top_products", reports.top_products_from_counts(counts))
+    feats = add("account_features", features.features_from_parts(products, features.totals_from_lines(lines)))
+    add("scaled_account_features", features.scaled_account_features_from(feats))
+    add("account_segments", segments.segment_rows_from(feats))
+    add("elbow_curve", segments.elbow_from(feats))
+    rows = add("regression_features", regression.rows_from_lines(lines).select(*regression.COLUMNS))
+    late = F.col("transaction_date") > F.lit(regression.CUTOFF)
+    add("regression_time_holdout", regression.fit_and_score(rows.withColumn("is_test", late)))
+    add("regression_random_holdout", regression.fit_and_score(rows.withColumn("is_test", regression.test_flag())))
+    forecast = forecasting.daily_forecast_from_counts(reports.daily_counts_from_lines(lines))
+    add("daily_trade_forecast", forecast.select(*forecasting.BAND))
+    return outputs
 
 
 def run_monthly(store: TableStore, out_dir: str) -> DataFrame:
@@ -169,16 +175,18 @@ def run_monthly(store: TableStore, out_dir: str) -> DataFrame:
     Returns one row per output with its row count.
     """
     spark = store.spark
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     lines, products = loaded_rows(store)
-    # Every output starts from the loaded rows: read and join them once for the run.
+    # Several outputs start from the loaded rows: read and join them once for the run.
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     products = products.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
     try:
-        for name, df in monthly_outputs(lines, products).items():
-            path = os.path.join(out_dir, name)
-            df.write.mode("overwrite").parquet(path)
-            counts.append((name, spark.read.parquet(path).count()))
+        counts = [(name, rows.count()) for name, rows in monthly_outputs(lines, products, write).items()]
     finally:
         lines.unpersist()
         products.unpersist()

@@ -70,6 +70,20 @@ def test_monthly_outputs_equal_the_single_jobs(spark, tables):
         assert sorted(map(str, outputs[name].collect())) == sorted(map(str, job(spark, folder).collect())) != []
 
 
+def test_monthly_outputs_build_on_the_kept_ones(spark, tables):
+    """A kept summary without rows, made up for the test, shows in all that is built on it."""
+    folder = tables(
+        account_docs=[account(1, 7, 100, ["A"])], trade_buckets=[bucket(1, 7, [trade(ts(2016, 1, 5), 10, "sell", "abc")])]
+    )
+    store = TableStore(spark, folder + "/loaded")
+    load_documents_into(store, read_table(spark, folder, "account_docs"), read_table(spark, folder, "trade_buckets"))
+    outputs = monthly.monthly_outputs(
+        *monthly.loaded_rows(store), lambda name, rows: rows.limit(0) if name == "daily_stock_summary" else rows
+    )
+    assert outputs["clean_trades"].count() == 1
+    assert outputs["top_sold_stocks"].isEmpty() and outputs["stock_volume_by_side"].isEmpty()
+
+
 def test_refresh_takes_whole_months_only(spark, tables, tmp_path):
     buckets = read_table(spark, tables(trade_buckets=[]), "trade_buckets")
     for start, end in ((dt.date(2015, 1, 10), dt.date(2015, 3, 1)), (dt.date(2015, 1, 1), dt.date(2015, 2, 10))):
