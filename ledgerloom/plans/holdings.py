@@ -90,13 +90,18 @@ def portfolio_history_from(clean: DataFrame) -> DataFrame:
     to the next; these spans are spread over their months and valued at the
     stock's price of the month, or the latest one before it. A stock without any
     price so far counts as 0.
+
+    All monthly sums of an account go to one task, which adds up its months as
+    they are spread: a task holds the months of its own accounts only, and the
+    spread rows are never shuffled. For that every task gets all prices, one row
+    per stock and month.
     """
     trades = holding_trades(clean).withColumn("month", F.trunc("transaction_date", "month"))
     end = F.lit(trades.agg(F.add_months(F.max("month"), 1)).first()[0]).cast("date")
 
     monthly = trades.groupBy("account_id", "stock", "month").agg(
         F.sum("change").alias("change"), F.sum("cost").alias("cost"), F.count(F.lit(1)).alias("trades")
-    )
+    ).repartition("account_id")
     order = Window.partitionBy("account_id", "stock").orderBy("month")
     to_date = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = monthly.select(
@@ -112,7 +117,7 @@ def portfolio_history_from(clean: DataFrame) -> DataFrame:
     until = F.coalesce(F.lead("quoted").over(Window.partitionBy("stock").orderBy("quoted")), end)
     prices = quoted.withColumn("until", until).select("stock", "price", _each_month("quoted", "until"))
 
-    return states.join(prices, ["stock", "month"], "left").groupBy("account_id", "month").agg(
+    return states.join(F.broadcast(prices), ["stock", "month"], "left").groupBy("account_id", "month").agg(
         F.sum(F.when(F.col("month") == F.col("traded"), F.col("trades")).otherwise(0)).alias("trades"),
         F.sum("net_cost").alias("net_cost"),
         F.sum(F.col("held") * F.coalesce("price", F.lit(0.0))).alias("value"),

@@ -1,6 +1,7 @@
 """Holdings, document histories, nested projections, short forecasts and newest-first loads on small made-up rows."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -103,3 +104,10 @@ def test_shares_are_matched_first_in_first_out(spark, tables):
     ])
     rows = {tuple(r) for r in holdings.realised_gains(spark, folder).collect()}
     assert rows == {(7, "abc", 2015, 15, 20.0, 45.0, 25.0), (8, "abc", 2016, 3, 6.0, 15.0, 9.0)}
+
+
+def test_months_of_an_account_are_added_up_where_they_are_spread(spark, tables):
+    folder = tables(trade_buckets=[bucket(1, 7, [trade(ts(2016, 1, 5), 10, "buy", "abc")])])
+    plan = holdings.portfolio_history(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(account_id#\d+L?, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(account_id#\d+L?, month#\d+, \d+\)", plan)
