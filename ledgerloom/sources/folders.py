@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from ledgerloom.operators.shipping import ship_by_value
 
 
-def list_folders(folders: DataFrame) -> DataFrame:
+def list_folders(folders: DataFrame, before_look: Callable[[tuple], None] | None = None) -> DataFrame:
     """The ``.json`` files that lie directly in each folder, with their content as text.
 
     ``folders`` has ``inbox`` (its name), ``folder`` (where it is) and ``poll_id``
     (the number of this look). A folder without such files gives one row whose
     ``path`` is NULL, so that files that are gone are noticed. A file that is
     removed while it is read counts as gone.
+
+    There may be many looks at a folder. One task takes all those at an inbox, by
+    ``poll_id``, and calls ``before_look`` with the row of ``folders`` ahead of each,
+    for example to wait until it is due.
     """
 
     def files(inbox: str, folder: str, poll_id: int) -> Iterator[tuple]:
@@ -34,10 +38,13 @@ def list_folders(folders: DataFrame) -> DataFrame:
     def listed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                found = list(files(*row)) or [(row.inbox, row.poll_id, None, None, None)]
+                if before_look:
+                    before_look(row)
+                found = list(files(row.inbox, row.folder, row.poll_id)) or [(row.inbox, row.poll_id, None, None, None)]
                 yield pd.DataFrame(found, columns=["inbox", "poll_id", "path", "micros", "content"]).astype({"micros": "Int64"})
 
-    rows = folders.select("inbox", "folder", "poll_id").mapInPandas(
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    rows = folders.repartition(tasks, "inbox").sortWithinPartitions("poll_id", "inbox").mapInPandas(
         listed, "inbox string, poll_id bigint, path string, micros bigint, content string"
     )
     return rows.selectExpr("inbox", "poll_id", "path", "timestamp_micros(micros) AS modified_at", "content")

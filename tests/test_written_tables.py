@@ -69,3 +69,28 @@ def test_watched_folder_fires_for_new_and_rewritten_files_only(spark, tmp_path):
         requests.watch_folders(store, spark.createDataFrame([("desk", str(folder), look)], "inbox string, folder string, poll_id bigint"))
     fired = sorted((r.poll_id, r.file_name, r.content, r.modified_at.microsecond) for r in store.read("fired").collect())
     assert fired == [(0, "a.json", "{}", 1), (2, "a.json", "{1", 1), (2, "d.json", "é", 1), (4, "a.json", "{1", 1)]
+
+
+def test_a_series_of_looks_is_kept_in_one_commit(spark, tmp_path):
+    """Real files with invented content, changed just before each of seven looks by two watchers."""
+    (tmp_path / "desk").mkdir()
+    texts = {0: "{}", 1: "{}", 2: "{1", 3: None, 4: "{1", 5: "{1", 6: "é"}
+
+    def change(look):
+        with open(tmp_path / "looks", "a") as log:
+            log.write(f"{look.poll_id} ")
+        file = os.path.join(look.folder, "a.json")
+        if look.text is None:
+            os.remove(file)
+        else:
+            with open(file, "w", encoding="utf-8") as out:
+                out.write(look.text)
+            os.utime(file, (len(look.text.encode()) + ord(look.text[-1]),) * 2)
+
+    for polls in ([3, 1, 0, 2], [6, 5, 4]):
+        looks = [("desk", str(tmp_path / "desk"), n, texts[n]) for n in polls]
+        store = TableStore(spark, str(tmp_path / "state"))
+        requests.watch_folders(store, spark.createDataFrame(looks, "inbox string, folder string, poll_id bigint, text string"), change)
+    assert (tmp_path / "looks").read_text() == "0 1 2 3 4 5 6 "
+    assert sorted((r.poll_id, r.content) for r in store.read("fired").collect()) == [(0, "{}"), (2, "{1"), (4, "{1"), (6, "é")]
+    assert store.commits().select("load_id").distinct().count() == 2
