@@ -6,16 +6,17 @@ quarantine table), typed, and merged by keeping the newest version of every
 the lines were cut into loads, late lines included, and applying a batch twice
 changes nothing.
 
-Documents are stored in hash buckets of ``_id``. A load reads only the buckets
-its documents fall in and writes those anew, so its cost follows the batch, not
-the table. A second table holds the elements of the documents' arrays, in the
-same buckets: an array that shrank leaves no elements behind.
-
-For the trading reports each bucket has its own daily stock summary (volume,
-value sum, price sum and count, trade count per day, stock and side), worked
-out anew whenever the bucket is. Nothing is ever subtracted, so a replaced
-document's old trades leave no trace, not even a rounding error. The summary of
-all documents is the sum over the buckets.
+A load appends the document versions that win, with the elements of their arrays,
+and notes in table ``replaced`` which load holds each of these documents now. Rows
+of the same documents from other loads no longer count, so a merge writes as much as
+its batch brings, and an array that shrank leaves no elements behind. After
+``FOLD_AFTER`` loads the hash buckets of the documents that changed are written anew,
+without what no longer counts.
+
+For the trading reports each load also works out the daily stock summary (volume,
+value, mean price and trade count per day, stock and side) from the trades that count.
+Nothing is ever subtracted, so a replaced document's old trades leave no trace, not
+even a rounding error.
 
 Everything that a load writes becomes visible in one commit under the load's
 name. A run that stops before it has changed nothing; a load that is already
@@ -25,9 +26,8 @@ committed is skipped.
 from __future__ import annotations
 
 import os
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,7 @@ from ledgerloom.operators.store import Added, Revised, TableStore, new_load_id
 from ledgerloom.plans.exports import (
     ACCOUNT_COLUMNS,
     BUCKET_COLUMNS,
+    ORDER_COLUMNS,
     as_documents,
     change_versions,
     merged_trade_lines,
@@ -43,7 +44,7 @@ from ledgerloom.plans.exports import (
     snapshot_buckets_typed,
     snapshot_versions,
 )
-from ledgerloom.plans.reports import clean_lines
+from ledgerloom.plans.reports import summary_from_lines
 from ledgerloom.session import run_dir, shared_dir
 from ledgerloom.sources import read_table
 from ledgerloom.sources.extended_json import quarantine, typed_documents
@@ -64,34 +65,21 @@ ELEMENTS = {
     "products": lambda docs: unnest(docs, "products", ["_id"]).withColumnRenamed("_element", "value"),
     "transactions": merged_trade_lines,
 }
-SUMMARY_KEYS = ["transaction_date", "stock", "type"]
-SUMMARY_SUMS = ["total_volume", "value_sum", "price_sum", "price_n", "transactions"]
-
-
-def summary_sums(documents: DataFrame, bucket: Column) -> DataFrame:
-    """Sums of the daily summary for each ``bucket`` of the documents (price numbers count by value)."""
-    clean = clean_lines(merged_trade_lines(documents))
-    clean = clean.where(F.col("transaction_date").isNotNull() & F.col("stock").isNotNull() & F.col("type").isNotNull())
-    return clean.groupBy(bucket.alias("bucket"), *SUMMARY_KEYS).agg(
-        F.sum("volume").cast("bigint").alias("total_volume"),
-        F.coalesce(F.sum("total_value"), F.lit(0.0)).alias("value_sum"),
-        F.coalesce(F.sum("unit_price"), F.lit(0.0)).alias("price_sum"),
-        F.count("unit_price").alias("price_n"),
-        F.count(F.lit(1)).alias("transactions"),
-    )
+FOLD_AFTER = 16
+FEW_DOCUMENTS = 100_000  # keys that every task can hold
+LOAD = "_load"
 
 
-def daily_summary(parts: DataFrame) -> DataFrame:
-    """The daily stock summary of all documents from those of their buckets."""
-    sums = parts.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in SUMMARY_SUMS])
-    return sums.select(
-        *SUMMARY_KEYS, "total_volume", F.col("value_sum").alias("total_value"),
-        F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("avg_price"), "transactions",
-    )
+def still_counting(rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    """``rows`` of a table without those whose document a later load has replaced."""
+    if replaced is None:
+        return rows
+    held = rows.join(replaced.withColumnRenamed(LOAD, "_held_by"), "_id", "left")
+    return held.where(F.col("_held_by").isNull() | (F.col("_held_by") == F.col(LOAD))).drop("_held_by")
 
 
 class MergedCollection:
-    """Current documents of one collection, kept in hash buckets of ``_id``."""
+    """Current documents of one collection; ``buckets`` is the number of hash buckets of ``_id``."""
 
     def __init__(self, spark: SparkSession, root: str, collection: str, buckets: int = 64, summary: bool = False):
         self.spark = spark
@@ -101,55 +89,68 @@ class MergedCollection:
         self.store = TableStore(spark, root, buckets)
         shared_dir(spark)
 
+    @property
+    def _elements(self) -> str:
+        return f"{self.collection}__{ARRAYS[self.collection]}"
+
+    def _current(self, table: str) -> DataFrame:
+        return still_counting(self.store.read(table), self.store.read("replaced"))
+
     def documents(self) -> DataFrame:
-        return as_documents(self.store.read(self.collection), self.columns)
+        return as_documents(self._current(self.collection), self.columns)
 
     def elements(self) -> DataFrame:
         """The elements of all documents' arrays: products of accounts, trades of transactions."""
-        return self.store.read(f"{self.collection}__{ARRAYS[self.collection]}")
+        return self._current(self._elements).drop(LOAD)
 
     def start_from_snapshot(self, snapshot: DataFrame, exports: DataFrame | None = None) -> None:
         """Seed the tables with the snapshot documents, once, and with all ``exports`` that are there already."""
         if self.collection in self.store.tables():
             return
-        if exports is None:
-            exports = self.spark.createDataFrame([], EXPORT_SCHEMA)
         if self.collection == "transactions":
-            docs = snapshot_buckets_typed(snapshot.dropDuplicates(["_id"]))
+            docs = snapshot_buckets_typed(snapshot)
         else:
             docs = snapshot.select("_id", "account_id", "limit", "products").withColumn(
                 "limit__v_text", F.lit(None).cast("string")).withColumn("tier", F.lit(None).cast("string"))
-        both = snapshot_versions(docs, self.columns).unionByName(self._changes(exports))
-        self._commit(newest(both, self.columns), exports, "snapshot")
+        versions = snapshot_versions(docs, self.columns)
+        if exports is None:
+            exports = self.spark.createDataFrame([], EXPORT_SCHEMA)
+        else:
+            versions = newest(versions.unionByName(self._changes(exports)), self.columns)
+        versions = versions.withColumn(LOAD, F.lit("snapshot")).checkpoint()
+        elements = self._elements_of(versions, "snapshot")
+        tables = {self.collection: versions, self._elements: elements, **self._notes(exports)}
+        if self.summary:
+            tables["summary"] = summary_from_lines(elements)
+        self.store.commit(tables, "snapshot")
 
     def _changes(self, exports: DataFrame) -> DataFrame:
         return change_versions(typed_documents(exports).where(F.col("collection") == self.collection), self.columns)
 
-    def _commit(self, changes: DataFrame, batch: DataFrame, load_id: str) -> None:
-        touched = self.store.touched(changes, "_id") if self.collection in self.store.tables() else set()
-        merged = self.store.revise(
-            self.collection, "_id", touched,
-            lambda old: changes if old is None else newest(old.unionByName(changes), self.columns),
-        )
-        merged = replace(merged, rows=merged.rows.checkpoint())
-        array = ARRAYS[self.collection]
-        elements = f"{self.collection}__{array}"
-        tables: dict[str, DataFrame | Added | Revised] = {
-            self.collection: merged,
-            elements: self.store.revise(elements, "_id", touched, lambda _: ELEMENTS[array](merged.rows)),
-            "quarantine": Added(quarantine(batch)),
-        }
+    def _elements_of(self, documents: DataFrame, load_id: str) -> DataFrame:
+        return ELEMENTS[ARRAYS[self.collection]](documents).withColumn(LOAD, F.lit(load_id))
+
+    def _notes(self, batch: DataFrame) -> dict[str, DataFrame | Added]:
+        """The lines of ``batch`` that cannot be used, and the last batch applied."""
+        tables: dict[str, DataFrame | Added] = {"quarantine": Added(quarantine(batch))}
         last = batch.agg(F.max("batch_id").alias("batch_id")).first()["batch_id"]
         if last is not None:
             before = self.last_applied()
             last = last if before is None else max(before, last)
             tables["applied"] = self.spark.createDataFrame([(last,)], "batch_id bigint")
-        if self.summary:
-            bucket = self.store.bucket("_id")
-            sums = summary_sums(as_documents(merged.rows, self.columns), bucket)
-            changed = merged.rows.select(bucket.alias("bucket")).distinct().checkpoint()
-            tables["summary"] = self.store.merge("summary", sums, "bucket", changed, self.store.touched(changed, "bucket"))
-        self.store.commit(tables, load_id)
+        return tables
+
+    def _winners(self, batch: DataFrame, load_id: str) -> DataFrame:
+        """The newest version of each document in ``batch``, where it is newer than the one held."""
+        order = F.struct(*ORDER_COLUMNS)
+        new = newest(self._changes(batch), self.columns).checkpoint()
+        held = self._current(self.collection).select("_id", order.alias("_held"))
+        won = new.join(held, "_id", "left").where(F.col("_held").isNull() | (order > F.col("_held"))).drop("_held")
+        return won.withColumn(LOAD, F.lit(load_id)).checkpoint()
+
+    def _folded(self, table: str, won: DataFrame, replaced: DataFrame, touched: set[str]) -> Revised:
+        """The touched buckets of ``table`` with the rows that count, ``won`` among them."""
+        return self.store.revise(table, "_id", touched, lambda old: still_counting(old, replaced).unionByName(won))
 
     def last_applied(self) -> int | None:
         applied = self.store.read("applied")
@@ -166,10 +167,28 @@ class MergedCollection:
         """Merge one micro-batch, named ``load_id``; see the module notes for the replay rules."""
         if self.store.has_load(load_id):
             return
-        self._commit(self._changes(batch), batch, load_id)
+        won = self._winners(batch, load_id)
+        replaced = won.select("_id", LOAD)
+        before = self.store.read("replaced")
+        if before is not None:
+            replaced = before.join(replaced, "_id", "left_anti").unionByName(replaced).checkpoint()
+        elements = self._elements_of(won, load_id)
+        tables = {"replaced": replaced, **self._notes(batch)}
+        if self.store.added_parts(self.collection) < FOLD_AFTER:
+            tables |= {self.collection: Added(won), self._elements: Added(elements)}
+        else:
+            touched = self.store.touched(replaced, "_id")
+            tables |= {self.collection: self._folded(self.collection, won, replaced, touched),
+                       self._elements: self._folded(self._elements, elements, replaced, touched),
+                       "replaced": replaced.limit(0)}
+        if self.summary:
+            few = replaced.count() <= FEW_DOCUMENTS
+            kept = still_counting(self.store.read(self._elements), F.broadcast(replaced) if few else replaced)
+            tables["summary"] = summary_from_lines(kept.unionByName(elements))
+        self.store.commit(tables, load_id)
 
     def daily_summary(self) -> DataFrame:
-        return daily_summary(self.store.read("summary"))
+        return self.store.read("summary")
 
 
 def merged_collection(spark: SparkSession, data_dir: str, collection: str, job: str) -> MergedCollection:

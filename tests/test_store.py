@@ -9,7 +9,7 @@ from ledgerloom.plans.document_store import QUARANTINE, load_feed, stored_values
 from ledgerloom.streaming.merges import MergedCollection, run_merge_stream
 from ledgerloom.streaming.store_feed import run_store_stream
 from tests.builders import DOC_EXPORTS, account, bucket, oid, trade, ts
-from tests.compare import rows_of_spark
+from tests.compare import rows_of_spark, same_rows
 
 
 def test_merges_write_only_buckets_with_changed_keys(spark, tmp_path):
@@ -140,3 +140,31 @@ def test_gathered_export_files_are_merged_together(spark, tables, tmp_path):
     run_merge_stream(spark, landing, target, str(tmp_path / "ckpt"))
     assert {r._id: r.account_id for r in target.documents().collect()} == {oid(1): 4, oid(2): 5}
     assert target.store.commits().select("load_id").distinct().count() == 2  # the snapshot and one merge
+
+
+def test_merges_add_to_the_tables_and_fold_them_now_and_then(spark, tables, tmp_path, monkeypatch):
+    """Made-up batches: trades that shrink, a late line, a new document, and one replaced again and again."""
+    from ledgerloom.plans import merged_collection
+    from ledgerloom.plans.reports import summary_from_lines
+    from ledgerloom.sources import read_table
+
+    def sent(batch, n, amounts):
+        trades = [{"date": {"$date": "2016-01-02T00:00:00Z"}, "amount": a, "transaction_code": "buy", "symbol": "abc",
+                   "price": "0.1", "total": "0.7"} for a in amounts]
+        return batch, "transactions", ts(2017, 1, batch), line(n, account_id=n, transactions=trades)
+
+    monkeypatch.setattr(merged_collection, "FOLD_AFTER", 2)
+    data = tables(trade_buckets=[bucket(n, n, [trade(ts(2016, 1, n), n, "buy", "abc", "0.1")] * 3) for n in (1, 2, 3, 4)])
+    snapshot = read_table(spark, data, "trade_buckets")
+    target = MergedCollection(spark, str(tmp_path / "steps"), "transactions", buckets=4, summary=True)
+    target.start_from_snapshot(snapshot)
+    loads = [[sent(2, 1, [7, 8])], [sent(1, 1, [9]), sent(3, 2, [])], [sent(4, 5, [1])], [sent(5, 1, [2])], [sent(6, 1, [3]), sent(6, 5, [4, 4])]]
+    for n, rows in enumerate(loads):
+        before = set(target.store.read("transactions").inputFiles())
+        target.merge_batch(spark.createDataFrame(rows, DOC_EXPORTS), f"load-{n}")
+        assert (before < set(target.store.read("transactions").inputFiles())) == (n != 2)
+        whole = MergedCollection(spark, str(tmp_path / f"whole-{n}"), "transactions")
+        whole.start_from_snapshot(snapshot, spark.createDataFrame(sum(loads[: n + 1], []), DOC_EXPORTS))
+        assert rows_of_spark(target.documents()) == rows_of_spark(whole.documents())
+        assert rows_of_spark(target.elements()) == rows_of_spark(whole.elements())
+        assert same_rows(rows_of_spark(target.daily_summary()), rows_of_spark(summary_from_lines(whole.elements())))
