@@ -15,6 +15,7 @@ without what no longer counts.
 
 For the trading reports each load also works out the daily stock summary (volume,
 value, mean price and trade count per day, stock and side) from the trades that count.
+Their dates and decimal texts are parsed once, when a trade is written.
 Nothing is ever subtracted, so a replaced document's old trades leave no trace, not
 even a rounding error.
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.documents import unnest
-from ledgerloom.operators.store import Added, Revised, TableStore, new_load_id
+from ledgerloom.operators.store import Added, Derived, Revised, TableStore, new_load_id
 from ledgerloom.plans.exports import (
     ACCOUNT_COLUMNS,
     BUCKET_COLUMNS,
@@ -44,7 +45,7 @@ from ledgerloom.plans.exports import (
     snapshot_buckets_typed,
     snapshot_versions,
 )
-from ledgerloom.plans.reports import summary_from_lines
+from ledgerloom.plans.reports import TYPED_VALUES, summary_from_lines, with_typed_values
 from ledgerloom.session import run_dir, shared_dir
 from ledgerloom.sources import read_table
 from ledgerloom.sources.extended_json import quarantine, typed_documents
@@ -101,7 +102,7 @@ class MergedCollection:
 
     def elements(self) -> DataFrame:
         """The elements of all documents' arrays: products of accounts, trades of transactions."""
-        return self._current(self._elements).drop(LOAD)
+        return self._current(self._elements).drop(LOAD, *TYPED_VALUES)
 
     def start_from_snapshot(self, snapshot: DataFrame, exports: DataFrame | None = None) -> None:
         """Seed the tables with the snapshot documents, once, and with all ``exports`` that are there already."""
@@ -117,33 +118,38 @@ class MergedCollection:
             exports = self.spark.createDataFrame([], EXPORT_SCHEMA)
         else:
             versions = newest(versions.unionByName(self._changes(exports)), self.columns)
-        versions = versions.withColumn(LOAD, F.lit("snapshot")).checkpoint()
-        elements = self._elements_of(versions, "snapshot")
-        tables = {self.collection: versions, self._elements: elements, **self._notes(exports)}
+        tables = {
+            self.collection: versions.withColumn(LOAD, F.lit("snapshot")),
+            self._elements: Derived(self.collection, lambda documents: self._elements_of(documents, "snapshot")),
+            **self._notes(exports),
+        }
         if self.summary:
-            tables["summary"] = summary_from_lines(elements)
+            tables["summary"] = Derived(self._elements, summary_from_lines)
         self.store.commit(tables, "snapshot")
 
     def _changes(self, exports: DataFrame) -> DataFrame:
         return change_versions(typed_documents(exports).where(F.col("collection") == self.collection), self.columns)
 
     def _elements_of(self, documents: DataFrame, load_id: str) -> DataFrame:
-        return ELEMENTS[ARRAYS[self.collection]](documents).withColumn(LOAD, F.lit(load_id))
+        elements = ELEMENTS[ARRAYS[self.collection]](documents).withColumn(LOAD, F.lit(load_id))
+        return with_typed_values(elements) if self._typed() else elements
+
+    def _typed(self) -> bool:
+        """Whether the elements table has typed values; that is settled when it is made."""
+        if self._elements in self.store.tables():
+            return set(TYPED_VALUES) <= set(self.store.schema(self._elements).names)
+        return self.summary
 
     def _notes(self, batch: DataFrame) -> dict[str, DataFrame | Added]:
         """The lines of ``batch`` that cannot be used, and the last batch applied."""
-        tables: dict[str, DataFrame | Added] = {"quarantine": Added(quarantine(batch))}
-        last = batch.agg(F.max("batch_id").alias("batch_id")).first()["batch_id"]
-        if last is not None:
-            before = self.last_applied()
-            last = last if before is None else max(before, last)
-            tables["applied"] = self.spark.createDataFrame([(last,)], "batch_id bigint")
-        return tables
+        applied, before = batch.select("batch_id"), self.store.read("applied")
+        applied = applied if before is None else applied.unionByName(before)
+        return {"quarantine": Added(quarantine(batch)), "applied": applied.agg(F.max("batch_id").alias("batch_id"))}
 
     def _winners(self, batch: DataFrame, load_id: str) -> DataFrame:
         """The newest version of each document in ``batch``, where it is newer than the one held."""
         order = F.struct(*ORDER_COLUMNS)
-        new = newest(self._changes(batch), self.columns).checkpoint()
+        new = newest(self._changes(batch), self.columns)
         held = self._current(self.collection).select("_id", order.alias("_held"))
         won = new.join(held, "_id", "left").where(F.col("_held").isNull() | (order > F.col("_held"))).drop("_held")
         return won.withColumn(LOAD, F.lit(load_id)).checkpoint()
@@ -184,7 +190,7 @@ class MergedCollection:
         if self.summary:
             few = replaced.count() <= FEW_DOCUMENTS
             kept = still_counting(self.store.read(self._elements), F.broadcast(replaced) if few else replaced)
-            tables["summary"] = summary_from_lines(kept.unionByName(elements))
+            tables = {"summary": summary_from_lines(kept.unionByName(elements)), **tables}  # the longest starts first
         self.store.commit(tables, load_id)
 
     def daily_summary(self) -> DataFrame:

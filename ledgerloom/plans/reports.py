@@ -36,10 +36,15 @@ def clean_trades_from(buckets: DataFrame, fields: list[str] = CLEAN_FIELDS) -> D
     return clean_lines(trade_lines(buckets, fields))
 
 
-def clean_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Clean trade lines; a price sent as a JSON number (``price__v_double``) counts by its value.
+# What trade lines say as typed values, beside the fields as sent.
+TYPED_VALUES = ["_day", "_side", "_price", "_value"]
+
+
+def with_typed_values(lines: DataFrame) -> DataFrame:
+    """Trade lines with :data:`TYPED_VALUES`; kept in a table, they spare later reports the parsing.
 
-    Fields the lines do not carry come out NULL. ``keep`` names columns to pass on as they are.
+    A price sent as a JSON number (``price__v_double``) counts by its value, and
+    fields the lines do not carry come out NULL.
     """
     def text(name: str):
         return F.col(name) if name in lines.columns else F.lit(None).cast("string")
@@ -47,16 +52,23 @@ def clean_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     price = parse_decimal(text("price"))
     if "price__v_double" in lines.columns:
         price = F.coalesce(price, F.col("price__v_double"))
-    return lines.where(F.col("amount") > 0).select(
+    values = [utc_date("date"), F.lower("transaction_code"), price, parse_decimal(text("total"))]
+    return lines.withColumns(dict(zip(TYPED_VALUES, values)))
+
+
+def clean_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Clean trade lines, which may have their typed values already. ``keep`` names columns to pass on as they are."""
+    typed = lines if set(TYPED_VALUES) <= set(lines.columns) else with_typed_values(lines)
+    return typed.where(F.col("amount") > 0).select(
         "_id",
         "_list_idx",
         "account_id",
-        utc_date("date").alias("transaction_date"),
-        F.lower("transaction_code").alias("type"),
+        F.col("_day").alias("transaction_date"),
+        F.col("_side").alias("type"),
         F.col("symbol").alias("stock"),
         F.col("amount").alias("volume"),
-        price.alias("unit_price"),
-        parse_decimal(text("total")).alias("total_value"),
+        F.col("_price").alias("unit_price"),
+        F.col("_value").alias("total_value"),
         *(keep or []),
     )
 

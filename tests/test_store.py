@@ -168,3 +168,37 @@ def test_merges_add_to_the_tables_and_fold_them_now_and_then(spark, tables, tmp_
         assert rows_of_spark(target.documents()) == rows_of_spark(whole.documents())
         assert rows_of_spark(target.elements()) == rows_of_spark(whole.elements())
         assert same_rows(rows_of_spark(target.daily_summary()), rows_of_spark(summary_from_lines(whole.elements())))
+
+
+def test_summary_of_kept_trades_parses_no_texts(spark, tables, tmp_path):
+    from ledgerloom.plans.reports import summary_from_lines
+    from ledgerloom.sources import read_table
+
+    data = tables(trade_buckets=[bucket(1, 1, [trade(ts(2016, 1, 1), 10, "Buy", "abc", "0.1")])])
+    target = MergedCollection(spark, str(tmp_path / "state"), "transactions", buckets=2, summary=True)
+    target.start_from_snapshot(read_table(spark, data, "trade_buckets"))
+    summary = summary_from_lines(target.store.read("transactions__transactions"))
+    assert "regexp" not in summary._jdf.queryExecution().toString()
+    assert rows_of_spark(summary) == rows_of_spark(target.daily_summary())
+    assert target.elements().columns[-1] == "total"
+
+
+@pytest.mark.parametrize("made_with, opened_with", [(False, True), (True, False)])
+def test_summary_can_be_switched_on_and_off(spark, tables, tmp_path, made_with, opened_with):
+    """Made-up trades: one document is replaced under the other setting, then one more with the summary on."""
+    from ledgerloom.sources import read_table
+
+    def sent(batch, n, amount):
+        trades = [{"date": {"$date": "2016-01-02T00:00:00Z"}, "amount": amount, "transaction_code": "buy", "symbol": "abc",
+                   "price": "0.5", "total": "2.5"}]
+        rows = [(batch, "transactions", ts(2017, 1, batch), line(n, account_id=n, transactions=trades))]
+        return spark.createDataFrame(rows, DOC_EXPORTS)
+
+    data = tables(trade_buckets=[bucket(n, n, [trade(ts(2016, 1, n), n, "buy", "abc", "0.1", "0.3")]) for n in (1, 2, 3)])
+    first = MergedCollection(spark, str(tmp_path / "state"), "transactions", buckets=2, summary=made_with)
+    first.start_from_snapshot(read_table(spark, data, "trade_buckets"))
+    MergedCollection(spark, first.store.root, "transactions", buckets=2, summary=opened_with).merge_batch(sent(1, 1, 7), "one")
+    target = MergedCollection(spark, first.store.root, "transactions", buckets=2, summary=True)
+    target.merge_batch(sent(2, 2, 8), "two")
+    summary = {r.transaction_date.day: (r.total_volume, r.total_value, r.avg_price) for r in target.daily_summary().collect()}
+    assert summary == {2: (15, 5.0, 0.5), 3: (3, 0.3, 0.1)}
